@@ -30,13 +30,15 @@ def merge_latest(table: DataFrame, changes: DataFrame, key: str, version: Sequen
 def merge_keeping_keys(table: DataFrame, changes: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """Replace or insert one row per key in ``changes`` without renumbering the table.
 
-    Known keys keep their surrogate key. New ones continue after the greatest, without gaps, in key order.
+    Known keys keep their surrogate key. New ones continue after the greatest, without gaps, in key order. The added
+    ``load_action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
     """
     changes = materialize(lookup(changes, table, key, surrogate_key))
     greatest = table.agg(F.max(surrogate_key)).first()[0] or 0
     is_new = F.col(surrogate_key).isNull()
     inserted = number_rows(changes.where(is_new).drop(surrogate_key), surrogate_key, [key], start=greatest + 1)
-    return union_all([lacking_match(table, changes, key), changes.where(~is_new), inserted])
+    parts = {"kept": lacking_match(table, changes, key), "updated": changes.where(~is_new), "inserted": inserted}
+    return union_all(rows.withColumn("load_action", F.lit(action)) for action, rows in parts.items())
 
 
 def diff_tables(before: DataFrame, after: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

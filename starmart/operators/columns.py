@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,3 +116,10 @@ def stamp_load_time(rows: DataFrame, load_time: datetime | None = None) -> DataF
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], types: Mapping[str, str]) -> DataFrame:
+    """A few known rows, or none, as a DataFrame. Unlike ``createDataFrame``, this starts no Python workers."""
+    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    fields = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return spark.range(1, numPartitions=1).select(F.inline(structs.cast(f"array<struct<{fields}>>")))

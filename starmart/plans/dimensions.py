@@ -31,10 +31,15 @@ MERCHANT = Dimension("merchant_key", "merchant_id", {**address_cleaners("merchan
 PRODUCT = Dimension("product_key", "product_id", {"product_category_name": label_text})
 
 
+def payment_labels(payments: DataFrame) -> DataFrame:
+    """Each spelling of ``payment_type`` with its tidy ``label``, so that no text is tidied once per payment."""
+    spellings = require_columns(payments, ["payment_type"]).select("payment_type").distinct()
+    return spellings.withColumn("label", label_text("payment_type"))
+
+
 def payment_type_dimension(transactions: DataFrame) -> DataFrame:
-    """The tidy payment types that occur, keyed in sorted order. Only the distinct spellings are tidied."""
-    spellings = require_columns(transactions, ["payment_type"]).select("payment_type").distinct()
-    labels = spellings.select(label_text("payment_type").alias("payment_type")).distinct()
+    """The tidy payment types that occur, keyed in sorted order."""
+    labels = payment_labels(transactions).select(F.col("label").alias("payment_type")).distinct()
     return number_rows(labels, "payment_type_key")
 
 

@@ -18,7 +18,7 @@ from starmart.operators.dedupe import first_known
 from starmart.operators.joins import lookup, splittable_join
 from starmart.operators.ordering import number_rows
 from starmart.plans import tables
-from starmart.plans.dimensions import label_text
+from starmart.plans.dimensions import payment_labels
 from starmart.plans.staging import UNKNOWN
 from starmart.plans.tables import ORDER_DATE_KEYS, ORDER_TIMES, PURCHASED, SHIPPING_LIMIT
 
@@ -130,8 +130,7 @@ def item_fact(lines: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame)
 def payment_fact(lines: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """The payment fact. Transactions carry no payment sequence, so theirs is always 1."""
     lines = require_columns(lines, ["payment_type", "payment_value"]).fillna({"payment_type": UNKNOWN})
-    spellings = lines.select("payment_type").distinct().withColumn("label", label_text("payment_type"))
-    type_keys = spellings.join(dim_payment_type.withColumnRenamed("payment_type", "label"), "label")
+    type_keys = payment_labels(lines).join(dim_payment_type.withColumnRenamed("payment_type", "label"), "label")
     derived = {
         "fact_payment_key": F.col(_LINE_KEY),
         "purchase_date_key": date_key(PURCHASED),

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import empty_to_null
-from starmart.operators.columns import parse_timestamps
+from starmart.operators.columns import drop_null_rows, parse_timestamps
 from starmart.operators.joins import lookup, splittable_join
 from starmart.plans import facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
 from starmart.plans.tables import PURCHASED, SHIPPING_LIMIT
+from starmart.schema import TableSpec
 
 
 class Marketplace:
@@ -80,6 +81,12 @@ class Marketplace:
     def usable_payments(self) -> DataFrame:
         return staging.usable_payments(self.payments_clean)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        """One row per order id, with or without items and payments: the least known value of each attribute."""
+        order_rows = staging.classify_orders(drop_null_rows(self.orders_clean, ["order_id"]))
+        return order_rows.groupBy("order_id").agg(*facts.order_attributes())
+
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order that reaches the warehouse, with true counts and totals."""
@@ -111,10 +118,13 @@ class Marketplace:
         """The placed orders that were not cancelled."""
         return self.placed_orders.where(F.col("lifecycle_status") != "cancelled")
 
-    def staged(self, name: str) -> DataFrame:
-        """The rows of the staging table with this name."""
-        return getattr(self, name)
+    def sources(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """Several raw tables, by name."""
+        return {spec.name: self.table(spec.name) for spec in specs}
+
+    def staged(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """The rows of several staging tables, by name."""
+        return {spec.name: getattr(self, spec.name) for spec in specs}
 
     def _headers_having(self, details: DataFrame) -> DataFrame:
-        headers = staging.classify_orders(self.orders_clean).groupBy("order_id").agg(*facts.order_attributes())
-        return headers.join(details.select("order_id").distinct(), "order_id")
+        return self.order_headers.join(details.select("order_id").distinct(), "order_id")

@@ -20,6 +20,9 @@ from starmart.schema import TableSpec
 DEFAULT_COUNTRY = "Brazil"
 UNKNOWN = "unknown"
 
+# The order status of a cancelled order, as the source spells it.
+CANCELED = "canceled"
+
 # What each source must hold, under warehouse names. Further columns are allowed.
 REQUIRED_COLUMNS = {
     tables.RAW_CUSTOMERS.name: [*tables.RAW_CUSTOMERS.columns],
@@ -27,7 +30,7 @@ REQUIRED_COLUMNS = {
     tables.RAW_PRODUCTS.name: [*tables.PRODUCTS_CLEAN.columns],
     tables.RAW_ORDERS.name: [*tables.ORDERS_CLEAN.columns],
     tables.RAW_ITEMS.name: [*tables.ITEMS_CLEAN.columns],
-    tables.RAW_PAYMENTS.name: ["order_id", "payment_type", "payment_installments", "payment_value"],
+    tables.RAW_PAYMENTS.name: [*tables.PAYMENTS_CLEAN.columns],
 }
 
 # What a transaction takes from an item and from a payment, and the part of it that must not be null.
@@ -78,7 +81,7 @@ def clean_items(raw: DataFrame) -> DataFrame:
 def clean_payments(raw: DataFrame, also: Iterable[str] = ()) -> DataFrame:
     """Distinct payments, without their position in the order unless ``also`` names it and the source has it."""
     rows = distinct_source_rows(raw, tables.RAW_PAYMENTS)
-    return rows.select(*REQUIRED_COLUMNS[tables.RAW_PAYMENTS.name], *(name for name in also if name in rows.columns))
+    return rows.select(*tables.PAYMENTS_CLEAN.columns, *(name for name in also if name in rows.columns))
 
 
 def usable_items(items: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def lifecycle_status() -> Column:
     Apply it while the times are still text: a step counts as taken even if its time cannot be parsed.
     """
     return (
-        F.when(F.col("order_status") == "canceled", "cancelled")
+        F.when(F.col("order_status") == CANCELED, "cancelled")
         .when(F.col(DELIVERED).isNotNull(), "delivered")
         .when(F.col(SHIPPED).isNotNull(), "in_transit")
         .otherwise("pending")

@@ -124,6 +124,9 @@ ITEMS_CLEAN = TableSpec(
     "items_clean",
     {**_text("order_id", "merchant_id", "product_id", SHIPPING_LIMIT), "price": MONEY, "freight_value": MONEY},
 )
+PAYMENTS_CLEAN = TableSpec(
+    "payments_clean", {**_text("order_id", "payment_type"), "payment_installments": "int", "payment_value": MONEY}
+)
 TRANSACTIONS_CLEAN = TableSpec(
     "transactions_clean",
     {
@@ -139,6 +142,7 @@ TRANSACTIONS_CLEAN = TableSpec(
     },
 )
 
+# Payments reach staging inside the transactions. They get a table of their own only for facts at source grain.
 STAGING_TABLES = (CUSTOMERS_CLEAN, MERCHANTS_CLEAN, PRODUCTS_CLEAN, ORDERS_CLEAN, ITEMS_CLEAN, TRANSACTIONS_CLEAN)
 STAR_INPUTS = (CUSTOMERS_CLEAN, MERCHANTS_CLEAN, PRODUCTS_CLEAN, TRANSACTIONS_CLEAN)
 

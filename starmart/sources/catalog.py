@@ -25,6 +25,9 @@ class CatalogStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
+    def count(self, name: str) -> int:
+        return self.read(name).count()
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 

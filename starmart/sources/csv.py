@@ -35,6 +35,8 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     """
     options = {**CSV_DIALECT, "multiLine": multi_line}
     untyped = spark.read.options(**options).csv(path)
+    if not untyped.columns:
+        raise ValueError(f"{path} has no header")
     records = spark.read.options(**options).csv(
         path,
         schema=StructType([*untyped.schema]).add(_IRREGULAR, "string"),

@@ -6,7 +6,8 @@ next numbered subfolder, and an empty marker file beside it then makes it curren
     dim_product/v000001/    dim_product/v000001.published
     dim_product/v000002/    (no marker: unfinished or rejected, so never read)
 
-A table has one writer at a time. Nothing is ever deleted; ``superseded`` lists what a retention policy may remove.
+A table has one writer at a time. What an earlier run wrote is never deleted; ``superseded`` lists the folders that a
+retention policy may remove.
 """
 
 import re
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.columns import align_columns
 from starmart.sources.csv import CSV_DIALECT
 from starmart.sources.locations import Location
+from starmart.sources.scratch import scratch_path
 
 _ENTRY = re.compile(r"(?P<folder>v(?P<number>\d+))(?:\.(?P<state>published|dropped)(?:\.(?P<label>[\w-]+))?)?")
 
@@ -44,6 +46,7 @@ class FolderStore:
         self._root = Location(spark, root)
         self._format = file_format
         self._options = CSV_DIALECT if file_format == "csv" else {}
+        self._written: dict[str, list[str]] = {}
 
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
@@ -68,6 +71,7 @@ class FolderStore:
         """Write the table's next version without making it current. A label is letters, digits and hyphens."""
         folder = self._next_folder(name)
         rows.write.save(folder, self._format, partitionBy=list(partition_by) or None, **self._options)
+        self._written.setdefault(name, []).append(folder)
         stored = self._load(folder, rows.schema)
         if partition_by and stored.isEmpty():
             # Without rows there are no partitions, and so no file from which a later reader learns the schema.
@@ -96,6 +100,17 @@ class FolderStore:
         old = [entry["folder"] for entry in entries if not entry["state"] and int(entry["number"]) < newest]
         return [(self._root / f"{name}/{folder}").path for folder in old]
 
+    def discard_own_versions(self, name: str, spare: int = 10) -> None:
+        """Remove superseded versions that this very object wrote, as a stream must that replaces a table all day.
+
+        Its last ``spare`` versions stay, for readers that are still at work on them.
+        """
+        if old := self._written.get(name, [])[:-spare]:
+            for folder in set(old).intersection(self.superseded(name)):
+                Location(self.spark, f"{folder}.published").remove()
+                Location(self.spark, folder).remove()
+                self._written[name].remove(folder)
+
     def _entries(self, name: str) -> list[re.Match]:
         entries = filter(None, map(_ENTRY.fullmatch, (self._root / name).children()))
         return sorted(entries, key=lambda entry: int(entry["number"]))
@@ -110,3 +125,8 @@ class FolderStore:
 
     def _load(self, folder: str, schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load(folder, self._format, schema, **self._options)
+
+
+def scratch_store(spark: SparkSession, purpose: str, file_format: str = "parquet") -> FolderStore:
+    """A new, empty store in scratch space."""
+    return FolderStore(spark, scratch_path(spark, purpose), file_format)

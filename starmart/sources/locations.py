@@ -17,6 +17,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, URL-encoded as in Spark's own file listings."""
+        return self._files.makeQualified(self._hadoop_path).toUri().toString().rstrip("/")
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -36,3 +41,7 @@ class Location:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Delete this file or folder. Only for what the same run created."""
+        self._files.delete(self._hadoop_path, True)

@@ -1,13 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
-from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.locations import Location
 
+_RUN_FOLDER = f"starmart-{uuid4().hex}"
+_creation = Lock()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks see this machine's disk and memory."""
@@ -16,7 +19,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``. It goes away when the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    folder = Location(spark, _shared_folder(spark)) / _RUN_FOLDER
+    with _creation:
+        if not folder.exists():
+            folder.create_temporary_folder()
+    return f"{folder.path}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +45,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if runs_in_one_process(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-
-
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Location(spark, shared_folder) / f"starmart-{uuid4().hex}"
-    folder.create_temporary_folder()
-    return folder.path

@@ -2,7 +2,7 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import TableSpec
 
@@ -10,6 +10,8 @@ from starmart.schema import TableSpec
 class TableStore(Protocol):
     """Named tables: a folder, a catalog database or a schema of a relational database."""
 
+    spark: SparkSession
+
     def exists(self, name: str) -> bool:
         """Whether the table can be read."""
 
@@ -34,3 +36,6 @@ class Database(TableStore, Protocol):
 
     def truncate(self, name: str) -> None:
         """Empty the table and keep its definition."""
+
+    def count(self, name: str) -> int:
+        """The number of rows in the table."""
