@@ -1,6 +1,6 @@
 """Zoneless timestamps and calendar attributes.
 
-The sources record wall-clock times. Several Spark functions, ``date_trunc`` and ``timestampdiff`` among them,
+The sources record wall-clock times. Several Spark functions, ``date_trunc`` and ``date_format`` among them,
 send such a value through the session's zone and shift it when it falls in a clock change. These do not.
 """
 
@@ -17,6 +17,10 @@ SECONDS_PER_DAY = 86_400
 
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# English names, whatever the locale.
+_MONTHS = "January February March April May June July August September October November December".split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def parse_timestamp(value: ColumnOrName, time_format: str | None = TIME_FORMAT) -> Column:
     """Parse text that is exactly a real time in ``time_format``; anything else gives null.
@@ -93,11 +97,11 @@ def calendar_attributes(value: ColumnOrName) -> dict[str, Column]:
         "full_date": day,
         "day_of_month": F.dayofmonth(day),
         "month_number": F.month(day),
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": F.element_at(F.lit(_MONTHS), F.month(day)),
         "quarter_number": F.quarter(day),
         "year_number": F.year(day),
         "week_of_year": F.weekofyear(day),
         "day_of_week_number": weekday,
-        "day_of_week_name": F.date_format(day, "EEEE"),
+        "day_of_week_name": F.element_at(F.lit(_WEEKDAYS), weekday),
         "is_weekend": weekday >= 6,
     }

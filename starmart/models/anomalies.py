@@ -1,8 +1,9 @@
 """Ranking orders by how unusual they are, with a histogram-based outlier score (Goldstein and Dengel, 2012).
 
-Normal is learned as one histogram per feature, over bins that double in width. A value's surprise is how much rarer its
-bin is than the feature's most common one, and an order's score is the sum of its surprises. Unlike a distance from the
-mean, this is not distorted by the very outliers that it looks for, and it can name the feature that stands out.
+Normal is learned as one histogram per feature, over bins that double in width. A value's surprise grows with the rarity
+of its bin and with its distance from the usual ones. An order's score is the length of its vector of surprises, so one
+gross oddity outweighs many mild ones. Unlike a distance from the mean, this is not distorted by the very outliers that
+it looks for, and it can name the feature that stands out.
 """
 
 from math import log
@@ -16,6 +17,9 @@ from starmart.operators.ordering import number_rows
 from starmart.plans.tables import APPROVED, DELIVERED, PURCHASED, SHIPPED
 from starmart.sources.scratch import materialize
 
+# A bin is usual if it holds at least this share of what the feature's fullest bin holds.
+_USUAL_SHARE = 0.05
+
 
 def order_features(order_headers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order's amounts, basket size, payment split and timing. What is not known is null."""
@@ -62,19 +66,27 @@ def rank_unusual(features: DataFrame, key: str) -> DataFrame:
     surprises = {}
     for name in names:
         counts = {row.bin: row["count"] for row in histograms if row.feature == name} or {0: 1}
-        lowest, commonest = min(counts), max(counts.values())
-        by_bin = [log(commonest / counts.get(index, 1)) for index in range(lowest, max(counts) + 1)]
-        surprises[name] = F.coalesce(F.get(F.lit(by_bin), _bin(name) - lowest), F.lit(0.0))
+        surprises[name] = F.coalesce(F.get(F.lit(_surprise_by_bin(counts)), _bin(name) - min(counts)), F.lit(0.0))
     greatest = F.greatest(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()))
     scored = features.select(
         key,
-        sum(surprises.values()).alias("anomaly_score"),
+        F.sqrt(sum(value**2 for value in surprises.values())).alias("anomaly_score"),
         F.when(greatest["size"] > 0, greatest["name"]).alias("main_reason"),
         *names,
     )
     return number_rows(scored, "position", [F.desc("anomaly_score"), key])
 
 
+def _surprise_by_bin(counts: dict[int, int]) -> list[float]:
+    """From the lowest bin to the highest: the logarithm of its rarity, plus its distance from the usual bins."""
+    commonest = max(counts.values())
+    usual = [index for index, count in counts.items() if count >= _USUAL_SHARE * commonest]
+    return [
+        log(commonest / counts.get(index, 1)) + max(min(usual) - index, index - max(usual), 0)
+        for index in range(min(counts), max(counts) + 1)
+    ]
+
+
 def _bin(name: str) -> Column:
     """0 for zero, then 1 up to one, 2 up to three, 3 up to seven and so on, with the value's sign."""
     value = F.col(name).cast("double")

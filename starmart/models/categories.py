@@ -26,9 +26,9 @@ def suggest_categories(
 ) -> DataFrame:
     """Each product's ``known_category``, if any, and the one predicted for it by Gaussian naive Bayes.
 
-    Products are dealt into folds, and each fold is predicted by a model of the others. So for a categorised product
-    the prediction is an honest second opinion, and their agreement is held-out accuracy. A model tells apart the
-    ``model_classes`` most frequent categories, which bounds its size.
+    Categorised products are dealt into folds, and each fold is predicted by a model of the others. So the prediction
+    is an honest second opinion, and their agreement is held-out accuracy. The rest are predicted by a model of all
+    folds. A model tells apart the ``model_classes`` most frequent categories, which bounds its size.
     """
     category = F.col("product_category_name")
     known = F.when(~category.isin(UNKNOWN_LABEL, ""), category).alias("known_category")
@@ -37,9 +37,10 @@ def suggest_categories(
     dealt = number_rows(measured, "turn", ["known_category", "product_id"])
     typical = dealt.agg(*map(F.avg, PRODUCT_MEASURES)).first()
     filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(PRODUCT_MEASURES, typical)]
-    dealt = dealt.withColumns({"fold": F.col("turn") % folds, "features": array_to_vector(F.array(*filled))})
+    own_fold = F.when(F.col("known_category").isNotNull(), F.col("turn") % folds).otherwise(folds)
+    dealt = dealt.withColumns({"fold": own_fold, "features": array_to_vector(F.array(*filled))})
 
-    tasks = [partial(_predict_fold, dealt, fold, model_classes) for fold in range(folds)]
+    tasks = [partial(_predict_fold, dealt, fold, model_classes) for fold in range(folds + 1)]
     predicted = union_all(concurrently(products.sparkSession, tasks))
     predicted = materialize(predicted.select("product_id", "known_category", "predicted_category"))
     accuracy = predicted.agg(F.avg((F.col("known_category") == F.col("predicted_category")).cast("int"))).first()[0]

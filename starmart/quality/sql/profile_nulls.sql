@@ -1,5 +1,6 @@
 WITH readings AS (
-    SELECT * REPLACE (nullif(geolocation_lat, 'NaN') AS geolocation_lat, nullif(geolocation_lng, 'NaN') AS geolocation_lng)
+    SELECT * REPLACE (if(isnan(geolocation_lat), NULL, geolocation_lat) AS geolocation_lat,
+                      if(isnan(geolocation_lng), NULL, geolocation_lng) AS geolocation_lng)
     FROM raw_geolocation)
 SELECT table_name, column_name, ordinal_position::INT AS position,
        replace(replace(lower(data_type), 'varchar', 'string'), 'integer', 'int') AS data_type,

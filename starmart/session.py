@@ -11,13 +11,21 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A refresh generates far more than the 100 classes that Spark keeps compiled by default, and uses many again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Noting the Python call site of every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session without a web page. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("starmart").config("spark.ui.enabled", "false")
+    """Return a session that suits the jobs, which work on any other too. Under ``spark-submit`` give no ``master``."""
+    builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
