@@ -79,11 +79,12 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def period_labels(key: ColumnOrName) -> dict[str, Column]:
     """The periods that hold a yyyyMM month, written like ``2017-03``, ``2017-Q1``, ``2017`` and ``all``."""
-    year, month = F.floor(column(key) / 100), column(key) % 100
+    digits = F.lpad(column(key).cast("string"), 6, "0")
+    year, quarter = F.substring(digits, 1, 4), F.ceil(column(key) % 100 / 3).cast("string")
     return {
-        "month": F.format_string("%04d-%02d", year, month),
-        "quarter": F.format_string("%04d-Q%d", year, F.ceil(month / 3)),
-        "year": F.format_string("%04d", year),
+        "month": F.concat(year, F.lit("-"), F.substring(digits, 5, 2)),
+        "quarter": F.concat(year, F.lit("-Q"), quarter),
+        "year": year,
         "all": F.lit("all"),
     }
 

@@ -61,14 +61,11 @@ def merge_order_fact(store: FolderStore, feed: DataFrame, market: Marketplace, d
     ``updated`` or ``kept`` a row. The fact does not remember messages, so the feed must hold each order's newest.
     """
     newest = materialize(keep_latest(drop_null_rows(feed, ["order_id"]), ["order_id"], FEED_VERSION))
-    named = {
-        name: having_match(rows, newest, "order_id")
-        for name, rows in market.sources([tables.RAW_ITEMS, tables.RAW_PAYMENTS]).items()
-    }
-    named[tables.RAW_ORDERS.name] = newest.select(*tables.RAW_ORDERS.columns)
+    items, payments = (having_match(market.table(source.name), newest, "order_id") for source in tables.ORDER_SOURCES[1:])
+    summary = facts.summarize_sources(newest, staging.clean_items(items), staging.clean_payments(payments))
     key = tables.FACT_ORDERS.primary_key
     types = {name: kind for name, kind in tables.FACT_ORDERS.columns.items() if name != key}
-    revised = conform(facts.resolve_order_keys(Marketplace(named.__getitem__).orders, dim_customer), types)
+    revised = conform(facts.resolve_order_keys(summary, dim_customer), types)
     merged = merge_keeping_keys(store.read(tables.FACT_ORDERS.name), revised, "order_id", key)
     return store.replace(tables.FACT_ORDERS.name, merged)
 

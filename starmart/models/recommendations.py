@@ -47,33 +47,52 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """Each buyer's ``count`` best unowned products, by ``position``; fewer only if no other product ever sold."""
     purchases = materialize(purchases.select(BUYER, "order_id", "product_id", "category"))
     owned = materialize(purchases.drop("order_id").distinct())
-    rankings, companions = concurrently(owned.sparkSession, [lambda: _rankings(owned), lambda: _companions(purchases)])
-    tastes = materialize(_in_both_rankings(owned).groupBy(BUYER, "ranking").agg(F.count("*").alias("bought")))
-
-    suggested = splittable_join(owned, companions, "product_id").select(BUYER, F.col("other").alias("product_id"), "share")
-    candidates = (
-        union_all([_best_sellers(owned, tastes, rankings, count), suggested, owned.withColumn("is_owned", F.lit(True))])
+    rankings, tastes, companions = concurrently(
+        owned.sparkSession, [lambda: _rankings(owned), lambda: _tastes(owned), lambda: _companions(purchases)]
+    )
+    # An overall best seller is scored here without its category's part. If that part matters, the product also comes
+    # up in its category's ranking, and the greater liking counts.
+    offers = [_best_sellers(owned, tastes, rankings, count), _accompanying(owned, tastes, rankings, companions)]
+    liking = F.coalesce(F.col("bought") * F.col("category_share"), F.lit(0)) + PRIOR_PURCHASES * F.col("market_share")
+    companionship = COMPANION_WEIGHT * F.coalesce(F.sum("share"), F.lit(0))
+    scored = (
+        union_all([*offers, owned.withColumn("is_owned", F.lit(True))])
         .groupBy(BUYER, "product_id")
-        .agg(F.sum("share").alias("companionship"), F.max("is_owned").alias("is_owned"))
+        .agg(
+            (F.max(liking / (F.col("all_bought") + PRIOR_PURCHASES)) + companionship).alias("score"),
+            F.max("is_owned").alias("is_owned"),
+        )
         .where(F.col("is_owned").isNull())
     )
-    scored = _scores(candidates, tastes, rankings)
     best = top_per_group(scored, [BUYER], [F.desc("score"), "product_id"], count, "position")
-    return best.select(BUYER, "position", "product_id", "category", "score")
+    return best.select(BUYER, "position", "product_id", "score")
 
 
 def _in_both_rankings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ranking", F.explode(F.array("category", F.lit(_ALL))))
 
 
+def _tastes(owned: DataFrame) -> DataFrame:
+    """How many products each buyer ``bought`` from each ranking, beside the number of all that they bought."""
+    counts = _in_both_rankings(owned).groupBy(BUYER, "ranking").agg(F.count("*").alias("bought"))
+    totals = owned.groupBy(BUYER).agg(F.count("*").alias("all_bought"))
+    return materialize(lookup(counts, totals, BUYER, "all_bought"))
+
+
 def _rankings(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers, and its ``share`` of them, in its category's ranking and in that of all."""
+    """Each product's ``rank`` by buyers, in its category's ranking and in that of all, with its shares of sales."""
     products = _in_both_rankings(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
     ordered = number_rows(products, "place", ["ranking", F.desc("buyers"), "product_id"])
     totals = ordered.groupBy("ranking").agg(F.min("place").alias("first_place"), F.sum("buyers").alias("all_buyers"))
-    rank, share = F.col("place") - F.col("first_place") + 1, F.col("buyers") / F.col("all_buyers")
-    ranked = lookup(ordered, totals, *totals.columns)
-    return materialize(ranked.select("ranking", rank.alias("rank"), "product_id", "category", share.alias("share")))
+    return materialize(
+        lookup(ordered, totals, *totals.columns).select(
+            "ranking",
+            (F.col("place") - F.col("first_place") + 1).alias("rank"),
+            "product_id",
+            F.when(F.col("ranking") != _ALL, F.col("buyers") / F.col("all_buyers")).alias("category_share"),
+            (F.col("buyers") / max(owned.count(), 1)).alias("market_share"),
+        )
+    )
 
 
 def _companions(purchases: DataFrame) -> DataFrame:
@@ -93,19 +112,14 @@ def _best_sellers(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, coun
     starts = union_all([tastes.withColumn("rank", F.lit(0)), passed.select(*tastes.columns, "rank")])
     deepest = F.col("bought") + count
     following = F.explode(F.sequence(F.col("rank") + 1, F.least(F.col("rank") + count, deepest)))
-    wanted = starts.where(F.col("rank") < deepest).select(BUYER, "ranking", following.alias("rank"))
-    return splittable_join(wanted, rankings, ["ranking", "rank"]).select(BUYER, "product_id")
+    wanted = starts.where(F.col("rank") < deepest).select(*tastes.columns, following.alias("rank"))
+    return splittable_join(wanted, rankings, ["ranking", "rank"])
 
 
-def _scores(candidates: DataFrame, tastes: DataFrame, rankings: DataFrame) -> DataFrame:
-    is_overall = F.col("ranking") == _ALL
-    shares = rankings.groupBy("product_id", "category").agg(
-        F.max(F.when(is_overall, F.col("share"))).alias("market_share"),
-        F.max(F.when(~is_overall, F.col("share"))).alias("category_share"),
-    )
-    rows = lookup(candidates, shares, *shares.columns)
-    rows = splittable_join(rows, tastes.toDF(BUYER, "category", "bought_in_category"), [BUYER, "category"], "left")
-    rows = lookup(rows, tastes.where(is_overall), BUYER, "bought").fillna(0, ["bought_in_category", "companionship"])
-    liking = F.col("bought_in_category") * F.col("category_share") + PRIOR_PURCHASES * F.col("market_share")
-    score = liking / (F.col("bought") + PRIOR_PURCHASES) + COMPANION_WEIGHT * F.col("companionship")
-    return rows.withColumn("score", score)
+def _accompanying(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, companions: DataFrame) -> DataFrame:
+    """The companions of each owned product, with the buyer's taste for their category."""
+    by_category = rankings.where(F.col("ranking") != _ALL).withColumnRenamed("product_id", "other")
+    offers = splittable_join(owned, splittable_join(companions, by_category, "other"), "product_id")
+    offers = splittable_join(offers, tastes.drop("all_bought"), [BUYER, "ranking"], "left")
+    offers = lookup(offers, tastes.where(F.col("ranking") == _ALL), BUYER, "all_bought")
+    return offers.withColumn("product_id", F.col("other"))

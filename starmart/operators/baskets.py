@@ -5,6 +5,7 @@ are exact for baskets of any size, and none is reached by listing all the pairs
 """
 
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.joins import having_match, lookup, splittable_join
+from starmart.session import concurrently
 from starmart.sources.scratch import materialize
 
 # The number of items of one basket that a task pairs with the basket's other items.
@@ -31,22 +33,7 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     largest basket before candidates are formed, and one lookup per candidate restores the exact count. A huge basket
     thus forms no pairs at all, except among the items that it has in common with still larger ones.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    placed = materialize(splittable_join(contents, sizes, "basket"))
-    largest = placed.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    remaining = splittable_join(placed, largest, "item").where(F.col("basket") != F.col("largest.basket"))
-    candidates = _candidate_pairs(materialize(remaining.select("basket", "item", "largest")))
-
-    # The greater of the two withdrawn baskets cannot hold the other item, unless both are the same basket.
-    to_check = candidates.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(F.col("largest_a") < F.col("largest_b"), F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
-    checked = splittable_join(to_check, placed, ["basket", "item"], "left")
-    shared = F.col("shared") + F.col("size").isNotNull().cast("bigint")
-    return checked.select("item_a", "item_b", shared.alias("shared")).where(F.col("shared") > 1)
+    return _repeated_pairs(materialize(splittable_join(contents, _shared_baskets(contents), "basket")))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -62,9 +49,8 @@ def rank_items(contents: DataFrame, iterations: int = 10, damping: float = 0.85)
     The graph's edges are never listed. What an item gets from its neighbours is the total of each of its baskets,
     less its own part in them, less the surplus from those few neighbours that it meets in more than one basket.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(splittable_join(contents, sizes, "basket"))
-    repeats = both_directions(repeated_pairs(contents)).select("item", "other", (F.col("shared") - 1).alias("times"))
+    members, names = _with_short_ids(contents)
+    repeats = both_directions(_repeated_pairs(members)).select("item", "other", (F.col("shared") - 1).alias("times"))
     itself = members.groupBy("item").agg(F.count("*").alias("times")).withColumn("other", F.col("item"))
     surplus = materialize(repeats.unionByName(itself))
 
@@ -86,7 +72,7 @@ def rank_items(contents: DataFrame, iterations: int = 10, damping: float = 0.85)
                 ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),
             )
         )
-    return scores
+    return scores.join(names, "item").select(F.col("name").alias("item"), "neighbour_count", "score")
 
 
 def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) -> DataFrame:
@@ -112,6 +98,38 @@ def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) ->
     )
 
 
+def _shared_baskets(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+
+
+def _with_short_ids(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The contents of shared baskets under numbers, which iterations shuffle far faster, and each item's ``name``."""
+    distinct = [_shared_baskets(contents), contents.select("item").distinct()]
+    tasks = [partial(materialize, rows.withColumn("number", F.monotonically_increasing_id())) for rows in distinct]
+    baskets, items = concurrently(contents.sparkSession, tasks)
+    for key, numbers in [("basket", baskets), ("item", items)]:
+        contents = splittable_join(contents, numbers, key).drop(key).withColumnRenamed("number", key)
+    return materialize(contents), items.toDF("name", "item")
+
+
+def _repeated_pairs(placed: DataFrame) -> DataFrame:
+    """``repeated_pairs`` for contents that carry their basket's ``size``."""
+    largest = placed.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
+    remaining = splittable_join(placed, largest, "item").where(F.col("basket") != F.col("largest.basket"))
+    candidates = _candidate_pairs(materialize(remaining.select("basket", "item", "largest")))
+
+    # The greater of the two withdrawn baskets cannot hold the other item, unless both are the same basket.
+    to_check = candidates.withColumns(
+        {
+            "basket": F.least("largest_a", "largest_b")["basket"],
+            "item": F.when(F.col("largest_a") < F.col("largest_b"), F.col("item_b")).otherwise(F.col("item_a")),
+        }
+    )
+    checked = splittable_join(to_check, placed, ["basket", "item"], "left")
+    shared = F.col("shared") + F.col("size").isNotNull().cast("bigint")
+    return checked.select("item_a", "item_b", shared.alias("shared")).where(F.col("shared") > 1)
+
+
 def _candidate_pairs(remaining: DataFrame) -> DataFrame:
     """Count the pairs that still meet in a basket. A basket that is still large is cut into blocks for many tasks."""
     blocks = remaining.groupBy("basket").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("blocks"))

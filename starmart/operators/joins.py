@@ -5,6 +5,7 @@ both, in which case adaptive execution cuts an oversized partition into many tas
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]
     conditions. An inner join is split on either side; left, semi and anti joins on the left.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    alike = all(left.schema[key].dataType == right.schema[key].dataType for key in keys)
+    digest = F.hash(*(key if alike else F.col(key).cast("string") for key in keys))
     return left.withColumn(_DIGEST, digest).join(right.withColumn(_DIGEST, digest), [_DIGEST, *keys], how).drop(_DIGEST)
 
 
@@ -42,15 +44,18 @@ def lacking_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return splittable_join(rows, others.select(key).distinct(), key, "left_anti").select(*rows.columns)
 
 
-def left_join_details(parents: DataFrame, details: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join each detail table in turn, where one parent may own most of a detail table.
+def join_details(
+    parents: DataFrame, details: Sequence[DataFrame], key: str, how: str = "inner", hot: bool = True
+) -> DataFrame:
+    """Join each detail table in turn, ``inner`` or ``left``. Turn ``hot`` off if no key has very many rows.
 
-    The right side of a left join cannot be split. So each detail table gets an empty row for every parent that it
-    lacks, after which inner joins give the same result.
+    The right side of a left join cannot be split. So for hot keys each detail table gets an empty row for every parent
+    that it lacks, after which inner joins give the same result.
     """
-    joined = parents.where(F.col(key).isNotNull())
-    parent_keys = joined.select(key).distinct()
-    for detail in details:
-        childless = parent_keys.join(detail.select(key).distinct(), key, "left_anti")
-        joined = splittable_join(joined, union_all([detail, childless]), key)
-    return union_all([joined, parents.where(F.col(key).isNull())])
+    if not hot:
+        return reduce(lambda joined, detail: joined.join(detail, key, how), details, parents)
+    if how == "inner":
+        return reduce(lambda joined, detail: splittable_join(joined, detail, key), details, parents)
+    parent_keys = parents.select(key).distinct()
+    padded = [union_all([rows, parent_keys.join(rows.select(key).distinct(), key, "left_anti")]) for rows in details]
+    return union_all([join_details(parents, padded, key), parents.where(F.col(key).isNull())])

@@ -19,8 +19,9 @@ from starmart.operators.joins import lookup, splittable_join
 from starmart.operators.ordering import number_rows
 from starmart.plans import tables
 from starmart.plans.dimensions import payment_labels
-from starmart.plans.staging import UNKNOWN
+from starmart.plans.staging import UNKNOWN, classify_orders, usable_items, usable_payments
 from starmart.plans.tables import ORDER_DATE_KEYS, ORDER_TIMES, PURCHASED, SHIPPING_LIMIT
+from starmart.sources.scratch import materialize
 
 ORDER_ATTRIBUTES = ("customer_id", "order_status", "lifecycle_status", *ORDER_TIMES)
 
@@ -34,41 +35,27 @@ class Grain(Enum):
     SOURCE = "source"
 
 
-def order_attributes() -> list[Column]:
-    """Aggregates that settle an order whose rows disagree: each attribute's least non-null value."""
-    return [first_known(name) for name in ORDER_ATTRIBUTES]
-
-
-def item_measures() -> list[Column]:
-    """Aggregates over an order's items."""
-    return [
-        F.count("product_id").alias("item_count"),
-        F.count_distinct("product_id").alias("distinct_product_count"),
-        total("price").alias("total_item_value"),
-    ]
+def order_headers(orders: DataFrame) -> DataFrame:
+    """One row per cleaned order. Where its ``order_rows`` disagree, each attribute takes its least non-null value."""
+    by_order = classify_orders(drop_null_rows(orders, ["order_id"])).groupBy("order_id")
+    return by_order.agg(*map(first_known, ORDER_ATTRIBUTES), F.count("*").alias("order_rows"))
 
 
 def summarize_transactions(transactions: DataFrame) -> DataFrame:
     """One row per order of the staged transactions, with its attributes and its measures at transaction grain."""
     require_columns(transactions, ["order_id", *ORDER_ATTRIBUTES, "product_id", "price", "payment_value"])
-    return (
-        drop_null_rows(transactions, ["order_id"])
-        .groupBy("order_id")
-        .agg(*order_attributes(), *item_measures(), total("payment_value").alias("total_payment_value"))
-    )
+    by_order = drop_null_rows(transactions, ["order_id"]).groupBy("order_id")
+    return by_order.agg(*map(first_known, ORDER_ATTRIBUTES), *_item_measures(), *_payment_measures())
 
 
 def summarize_sources(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order that has usable items and payments, with its attributes and its measures at source grain.
 
-    Each source is reduced to one row per order before the joins, which then need no further shuffle.
+    Each cleaned source is reduced to one row per order before the joins, which then need no further shuffle.
     """
-    headers = orders.groupBy("order_id").agg(*order_attributes(), F.count("*").alias("order_rows"))
-    baskets = items.groupBy("order_id").agg(*item_measures())
-    takings = payments.groupBy("order_id").agg(
-        F.count("*").alias("payment_count"), total("payment_value").alias("total_payment_value")
-    )
-    return headers.join(baskets, "order_id").join(takings, "order_id")
+    baskets = usable_items(items).groupBy("order_id").agg(*_item_measures())
+    takings = usable_payments(payments).groupBy("order_id").agg(*_payment_measures())
+    return order_headers(orders).join(baskets, "order_id").join(takings, "order_id")
 
 
 def multiplied_measures() -> dict[str, Column]:
@@ -83,8 +70,11 @@ def multiplied_measures() -> dict[str, Column]:
 
 
 def key_orders(summary: DataFrame) -> DataFrame:
-    """Number one-row-per-order data 1..N in the order of ``order_id``."""
-    return number_rows(summary, "fact_order_key", ["order_id"])
+    """Number one-row-per-order data 1..N in the order of ``order_id``.
+
+    A sort reads its input twice, first for a sample. The summary is costly and small, so it is stored beforehand.
+    """
+    return number_rows(materialize(summary), "fact_order_key", ["order_id"])
 
 
 def resolve_order_keys(summary: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -138,3 +128,15 @@ def payment_fact(lines: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     }
     lines = lookup(lines, type_keys, "payment_type", "payment_type_key")
     return conform(lines.withColumns(derived), tables.FACT_PAYMENTS.columns)
+
+
+def _item_measures() -> list[Column]:
+    return [
+        F.count("product_id").alias("item_count"),
+        F.count_distinct("product_id").alias("distinct_product_count"),
+        total("price").alias("total_item_value"),
+    ]
+
+
+def _payment_measures() -> list[Column]:
+    return [F.count("*").alias("payment_count"), total("payment_value").alias("total_payment_value")]

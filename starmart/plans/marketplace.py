@@ -4,21 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cache, cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import empty_to_null
-from starmart.operators.columns import drop_null_rows, parse_timestamps
-from starmart.operators.joins import lookup, splittable_join
+from starmart.operators.columns import parse_timestamps, union_all
+from starmart.operators.joins import join_details, lookup
+from starmart.operators.skew import separate_hot_keys
 from starmart.plans import facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
 from starmart.plans.tables import PURCHASED, SHIPPING_LIMIT
 from starmart.schema import TableSpec
 
+_SEQUENCE = ["payment_sequential"]
+
+
+class OrderBook(NamedTuple):
+    """All cleaned rows of some orders, and whether those are hot: orders with too many rows for one task."""
+
+    orders: DataFrame
+    items: DataFrame
+    payments: DataFrame
+    hot: bool
+
+    def with_headers(self, details: DataFrame, also_in: DataFrame) -> DataFrame:
+        """The details with their order's attributes, if the order exists and also has a row in ``also_in``."""
+        headers = facts.order_headers(self.orders).join(also_in.select("order_id").distinct(), "order_id")
+        return join_details(headers, [details], "order_id", hot=self.hot)
+
 
 class Marketplace:
-    """Lazy views over the raw tables that queries, reports and models share.
+    """Views over the raw tables that queries, reports and models share.
 
     The views hold the same rows as the staging tables, dimensions and source-grain facts, but are joined on natural
     ids. Nothing is numbered or stored, so Spark prunes each down to what its user selects.
@@ -32,6 +50,21 @@ class Marketplace:
         """Read each raw table from ``<data_dir>/<name>.parquet`` when it is first needed."""
         return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
+    def sources(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """Several raw tables, by name."""
+        return {spec.name: self.table(spec.name) for spec in specs}
+
+    def staged(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+        """The rows of several staging tables, by name."""
+        return {spec.name: getattr(self, spec.name) for spec in specs}
+
+    def per_order(self, build: Callable[[OrderBook], DataFrame]) -> DataFrame:
+        """Apply work that treats each order on its own to the ordinary orders and to the hot ones, and stack both.
+
+        For ordinary orders, however many steps the work has, each source is shuffled only once.
+        """
+        return union_all(map(build, self._order_books))
+
     @cached_property
     def customers_clean(self) -> DataFrame:
         return staging.clean_customers(self.table(tables.RAW_CUSTOMERS.name))
@@ -55,11 +88,11 @@ class Marketplace:
     @cached_property
     def payments_clean(self) -> DataFrame:
         """Cleaned payments that still have their sequence number."""
-        return staging.clean_payments(self.table(tables.RAW_PAYMENTS.name), also=["payment_sequential"])
+        return staging.clean_payments(self.table(tables.RAW_PAYMENTS.name), _SEQUENCE)
 
     @cached_property
     def transactions_clean(self) -> DataFrame:
-        return staging.clean_transactions(self.orders_clean, self.items_clean, self.payments_clean)
+        return self.per_order(lambda book: staging.clean_transactions(*book))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -73,35 +106,30 @@ class Marketplace:
     def products(self) -> DataFrame:
         return PRODUCT.members(self.products_clean)
 
-    @cached_property
-    def usable_items(self) -> DataFrame:
-        return parse_timestamps(staging.usable_items(self.items_clean), [SHIPPING_LIMIT])
-
-    @cached_property
-    def usable_payments(self) -> DataFrame:
-        return staging.usable_payments(self.payments_clean)
-
     @cached_property
     def order_headers(self) -> DataFrame:
-        """One row per order id, with or without items and payments: the least known value of each attribute."""
-        order_rows = staging.classify_orders(drop_null_rows(self.orders_clean, ["order_id"]))
-        return order_rows.groupBy("order_id").agg(*facts.order_attributes())
+        """One row per order, with or without items and payments."""
+        return facts.order_headers(self.orders_clean)
 
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order that reaches the warehouse, with true counts and totals."""
-        order_rows = staging.classify_orders(self.orders_clean)
-        return facts.summarize_sources(order_rows, self.usable_items, self.usable_payments)
+        return self.per_order(lambda book: facts.summarize_sources(book.orders, book.items, book.payments))
 
     @cached_property
     def units(self) -> DataFrame:
         """One row per unit sold in those orders, with its order's attributes."""
-        return splittable_join(self.usable_items, self._headers_having(self.usable_payments), "order_id")
+        units = self.per_order(
+            lambda book: book.with_headers(staging.usable_items(book.items), staging.usable_payments(book.payments))
+        )
+        return parse_timestamps(units, [SHIPPING_LIMIT])
 
     @cached_property
     def payments(self) -> DataFrame:
         """One row per payment of those orders, with its order's attributes."""
-        return splittable_join(self.usable_payments, self._headers_having(self.usable_items), "order_id")
+        return self.per_order(
+            lambda book: book.with_headers(staging.usable_payments(book.payments), staging.usable_items(book.items))
+        )
 
     @cached_property
     def placed_orders(self) -> DataFrame:
@@ -118,13 +146,10 @@ class Marketplace:
         """The placed orders that were not cancelled."""
         return self.placed_orders.where(F.col("lifecycle_status") != "cancelled")
 
-    def sources(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
-        """Several raw tables, by name."""
-        return {spec.name: self.table(spec.name) for spec in specs}
-
-    def staged(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
-        """The rows of several staging tables, by name."""
-        return {spec.name: getattr(self, spec.name) for spec in specs}
-
-    def _headers_having(self, details: DataFrame) -> DataFrame:
-        return self.order_headers.join(details.select("order_id").distinct(), "order_id")
+    @cached_property
+    def _order_books(self) -> list[OrderBook]:
+        sources = [staging.checked_source(self.table(source.name), source) for source in tables.ORDER_SOURCES]
+        return [
+            OrderBook(staging.clean_orders(orders), staging.clean_items(items), staging.clean_payments(paid, _SEQUENCE), hot)
+            for (orders, items, paid), hot in separate_hot_keys(sources, "order_id")
+        ]

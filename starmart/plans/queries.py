@@ -1,12 +1,13 @@
 """Each staging table, dimension and fact on its own, computed from a folder of raw Parquet tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.columns import union_all
-from starmart.operators.joins import having_match
+from starmart.operators.joins import join_details, lookup
 from starmart.plans import dimensions, facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
-from starmart.plans.marketplace import Marketplace
+from starmart.plans.marketplace import Marketplace, OrderBook
 from starmart.plans.staging import ITEM_PART, PAYMENT_PART
 from starmart.session import concurrently
 
@@ -43,8 +44,7 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row with each of its items and payments, also if it has none."""
-    market = Marketplace.from_folder(spark, data_dir)
-    return staging.merge_transactions(market.orders_clean, market.items_clean, market.payments_clean)
+    return Marketplace.from_folder(spark, data_dir).per_order(lambda book: staging.merge_transactions(*book))
 
 
 def transactions_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +73,20 @@ def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One calendar row per day that occurs in a transaction, found without multiplying the transactions out."""
-    market = Marketplace.from_folder(spark, data_dir)
-    times = union_all([staging.classify_orders(market.orders_clean), market.usable_items])
-    return dimensions.transaction_calendar(having_match(times, market.orders, "order_id"))
+    """One calendar row per day that occurs in a transaction."""
+
+    def times(book: OrderBook) -> DataFrame:
+        paid = staging.usable_payments(book.payments).select("order_id").distinct()
+        deadlines = staging.usable_items(book.items).select("order_id", tables.SHIPPING_LIMIT).distinct()
+        return join_details(book.orders, [paid, deadlines], "order_id", hot=book.hot)
+
+    return dimensions.transaction_calendar(Marketplace.from_folder(spark, data_dir).per_order(times))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with counts and totals over its transactions: each item counts once per payment."""
     market = Marketplace.from_folder(spark, data_dir)
-    return _order_fact(market, market.orders.withColumns(facts.multiplied_measures()))
+    return facts.order_fact(*_with_keys(market, market.orders.withColumns(facts.multiplied_measures())))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,40 +104,40 @@ def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_grain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact with true totals, in which each item and payment counts once."""
     market = Marketplace.from_folder(spark, data_dir)
-    return _order_fact(market, market.orders)
+    return facts.order_fact(*_with_keys(market, market.orders))
 
 
 def source_grain_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fact with one row per unit sold, so that revenue adds up."""
     market = Marketplace.from_folder(spark, data_dir)
-    items = market.usable_items.select("order_id", *ITEM_PART)
-    return _item_fact(spark, market, lambda: facts.source_lines(items, _order_fact(market, market.orders)))
+    return _item_fact(spark, market, lambda: _source_lines(market, staging.item_details(market.items_clean)))
 
 
 def source_grain_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact with one row per payment and its real sequence number, so that takings add up."""
     market = Marketplace.from_folder(spark, data_dir)
-    payments = market.usable_payments.drop("payment_installments")
-    lines = facts.source_lines(payments, _order_fact(market, market.orders))
+    lines = _source_lines(market, staging.payment_details(market.payments_clean))
     return facts.payment_fact(lines, dimensions.payment_type_dimension(lines))
 
 
-def _order_fact(market: Marketplace, summary: DataFrame) -> DataFrame:
-    keyed, customers = concurrently(
-        summary.sparkSession, [lambda: facts.key_orders(summary), lambda: CUSTOMER.keys(market.customers_clean)]
-    )
-    return facts.order_fact(keyed, customers)
+def _with_keys(market: Marketplace, orders: DataFrame) -> list[DataFrame]:
+    """The orders with their keys, and the keys of the customers."""
+    tasks = [lambda: facts.key_orders(orders), lambda: CUSTOMER.keys(market.customers_clean)]
+    return concurrently(orders.sparkSession, tasks)
 
 
 def _transaction_lines(market: Marketplace, without: tuple[str, ...]) -> DataFrame:
-    order_ids = market.orders.select("order_id")
-    orders, customers = concurrently(
-        order_ids.sparkSession, [lambda: facts.key_orders(order_ids), lambda: CUSTOMER.keys(market.customers_clean)]
-    )
+    orders, customers = _with_keys(market, market.orders.select("order_id"))
     return facts.transaction_lines(market.transactions_clean.drop(*without), orders, customers)
 
 
-def _item_fact(spark: SparkSession, market: Marketplace, build_lines) -> DataFrame:
+def _source_lines(market: Marketplace, details: DataFrame) -> DataFrame:
+    headers = market.orders.select("order_id", "customer_id", "order_status", tables.PURCHASED)
+    orders, customers = _with_keys(market, headers)
+    return facts.source_lines(details, lookup(orders, customers, "customer_id", "customer_key"))
+
+
+def _item_fact(spark: SparkSession, market: Marketplace, build_lines: Callable[[], DataFrame]) -> DataFrame:
     lines, merchants, products = concurrently(
         spark,
         [build_lines, lambda: MERCHANT.keys(market.merchants_clean), lambda: PRODUCT.keys(market.products_clean)],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_text
 from starmart.operators.columns import all_present, normalize_columns, parse_timestamps, require_columns
-from starmart.operators.joins import left_join_details, splittable_join
+from starmart.operators.joins import join_details
 from starmart.plans import tables
 from starmart.plans.tables import DELIVERED, ORDER_TIMES, SHIPPED, SHIPPING_LIMIT
 from starmart.schema import TableSpec
@@ -45,9 +45,14 @@ def with_warehouse_names(raw: DataFrame) -> DataFrame:
     return normalize_columns(raw, tables.MERCHANT_NAMES)
 
 
+def checked_source(raw: DataFrame, source: TableSpec) -> DataFrame:
+    """A source under warehouse names. Fails listing every required column that is missing."""
+    return require_columns(with_warehouse_names(raw), REQUIRED_COLUMNS[source.name], source.name)
+
+
 def distinct_source_rows(raw: DataFrame, source: TableSpec) -> DataFrame:
-    """A source's distinct rows with all their columns. Fails listing every required column that is missing."""
-    return require_columns(with_warehouse_names(raw), REQUIRED_COLUMNS[source.name], source.name).distinct()
+    """A checked source's distinct rows, with all their columns."""
+    return checked_source(raw, source).distinct()
 
 
 def clean_customers(raw: DataFrame, country: str = DEFAULT_COUNTRY, numeric_zip: bool = False) -> DataFrame:
@@ -94,6 +99,16 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return payments.where(all_present(PAYMENT_ESSENTIALS)).fillna({"payment_type": UNKNOWN})
 
 
+def item_details(items: DataFrame) -> DataFrame:
+    """What transactions and facts take from the usable items, with the shipping limit parsed."""
+    return parse_timestamps(usable_items(items).select("order_id", *ITEM_PART), [SHIPPING_LIMIT])
+
+
+def payment_details(payments: DataFrame) -> DataFrame:
+    """What transactions and facts take from the usable payments."""
+    return usable_payments(payments).drop("payment_installments")
+
+
 def lifecycle_status() -> Column:
     """How far an order row has come: cancelled, delivered, in_transit or pending.
 
@@ -112,29 +127,24 @@ def classify_orders(orders: DataFrame) -> DataFrame:
     return parse_timestamps(orders.withColumn("lifecycle_status", lifecycle_status()), ORDER_TIMES)
 
 
-def merge_transactions(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pair every order row with each of its items and each of its payments, keeping orders that lack either."""
-    details = [items.select("order_id", *ITEM_PART), payments.select("order_id", *PAYMENT_PART)]
-    return left_join_details(orders, details, "order_id")
-
+def merge_transactions(orders: DataFrame, items: DataFrame, payments: DataFrame, hot: bool = True) -> DataFrame:
+    """Pair every order row with each of its items and each of its payments, keeping orders that lack either.
 
-def transaction_parts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> tuple[DataFrame, ...]:
-    """The three cleaned sources as they enter transactions: filtered and parsed before any join multiplies them."""
-    return (
-        classify_orders(orders),
-        parse_timestamps(usable_items(items).select("order_id", *ITEM_PART), [SHIPPING_LIMIT]),
-        usable_payments(payments).select("order_id", *PAYMENT_PART),
-    )
+    A null ``order_id`` matches nothing. Turn ``hot`` off if no order has very many rows.
+    """
+    details = [items.select("order_id", *ITEM_PART), payments.select("order_id", *PAYMENT_PART)]
+    return join_details(orders, details, "order_id", "left", hot)
 
 
-def clean_transactions(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def clean_transactions(orders: DataFrame, items: DataFrame, payments: DataFrame, hot: bool = True) -> DataFrame:
     """The complete rows of ``merge_transactions``, with a lifecycle status and parsed times.
 
-    Rows are dropped for missing values, never for their status: a complete cancelled order stays.
+    Rows are dropped for missing values, never for their status: a complete cancelled order stays. Each source is
+    filtered and parsed before the joins multiply it.
     """
-    orders, items, payments = transaction_parts(orders, items, payments)
-    paid = splittable_join(orders, payments, "order_id")
-    return splittable_join(paid, items, "order_id").select(*tables.TRANSACTIONS_CLEAN.columns)
+    details = [payment_details(payments), item_details(items)]
+    joined = join_details(classify_orders(orders), details, "order_id", hot=hot)
+    return joined.select(*tables.TRANSACTIONS_CLEAN.columns)
 
 
 def _with_address(rows: DataFrame, owner: str, country: str, numeric_zip: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.columns import parse_timestamps, require_all_columns
+from starmart.operators.columns import require_all_columns
 from starmart.plans import dimensions, facts, staging, tables
 from starmart.plans.facts import Grain
 from starmart.schema import TableSpec
@@ -56,14 +56,9 @@ def build_star(
     return {spec.name: star[spec.name] for spec in tables.STAR_TABLES}
 
 
-def _usable_details(staged: Tables) -> list[DataFrame]:
-    items = parse_timestamps(staging.usable_items(staged["items_clean"]), [tables.SHIPPING_LIMIT])
-    return [items.drop("freight_value"), staging.usable_payments(staged["payments_clean"]).drop("payment_installments")]
-
-
 def _order_summary(staged: Tables, grain: Grain) -> DataFrame:
     if grain is Grain.SOURCE:
-        return facts.summarize_sources(staging.classify_orders(staged["orders_clean"]), *_usable_details(staged))
+        return facts.summarize_sources(staged["orders_clean"], staged["items_clean"], staged["payments_clean"])
     return facts.summarize_transactions(staged["transactions_clean"])
 
 
@@ -71,6 +66,6 @@ def _detail_lines(staged: Tables, star: Tables, grain: Grain) -> list[DataFrame]
     """The lines of the item fact and of the payment fact. At transaction grain both share one sort."""
     orders = star["fact_orders"]
     if grain is Grain.SOURCE:
-        tasks = [partial(facts.source_lines, details, orders) for details in _usable_details(staged)]
-        return concurrently(orders.sparkSession, tasks)
+        details = staging.item_details(staged["items_clean"]), staging.payment_details(staged["payments_clean"])
+        return concurrently(orders.sparkSession, [partial(facts.source_lines, rows, orders) for rows in details])
     return [facts.transaction_lines(staged["transactions_clean"], orders, star["dim_customer"])] * 2

@@ -91,7 +91,8 @@ RAW_GEOLOCATION = TableSpec(
 )
 RAW_CATEGORIES = TableSpec("raw_categories", _text("product_category_name", "product_category_name_english"))
 
-WAREHOUSE_SOURCES = (RAW_CUSTOMERS, RAW_SELLERS, RAW_PRODUCTS, RAW_ORDERS, RAW_ITEMS, RAW_PAYMENTS)
+ORDER_SOURCES = (RAW_ORDERS, RAW_ITEMS, RAW_PAYMENTS)
+WAREHOUSE_SOURCES = (RAW_CUSTOMERS, RAW_SELLERS, RAW_PRODUCTS, *ORDER_SOURCES)
 ALL_SOURCES = (*WAREHOUSE_SOURCES, RAW_REVIEWS, RAW_GEOLOCATION, RAW_CATEGORIES)
 
 # The feed that sends an order's whole row on each change. Of two messages, the one greater in FEED_VERSION is newer.
@@ -142,6 +143,8 @@ TRANSACTIONS_CLEAN = TableSpec(
     },
 )
 
+CLEANED_SOURCES = (CUSTOMERS_CLEAN, MERCHANTS_CLEAN, PRODUCTS_CLEAN, ORDERS_CLEAN, ITEMS_CLEAN, PAYMENTS_CLEAN)
+
 # Payments reach staging inside the transactions. They get a table of their own only for facts at source grain.
 STAGING_TABLES = (CUSTOMERS_CLEAN, MERCHANTS_CLEAN, PRODUCTS_CLEAN, ORDERS_CLEAN, ITEMS_CLEAN, TRANSACTIONS_CLEAN)
 STAR_INPUTS = (CUSTOMERS_CLEAN, MERCHANTS_CLEAN, PRODUCTS_CLEAN, TRANSACTIONS_CLEAN)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import tables
 from starmart.plans.dimensions import payment_labels
 from starmart.plans.marketplace import Marketplace
+from starmart.plans.staging import usable_payments
 from starmart.reports import buyers, cross_selling, logistics, sales
 from starmart.sources.folders import scratch_store
 
@@ -47,7 +48,7 @@ def merchant_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's takings divide among payment types."""
     market = Marketplace.from_folder(spark, data_dir)
-    return sales.payment_mix(market.payments, payment_labels(market.usable_payments))
+    return sales.payment_mix(market.payments, payment_labels(usable_payments(market.payments_clean)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

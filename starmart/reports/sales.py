@@ -35,23 +35,21 @@ def with_subtotals(monthly: DataFrame, periods: Sequence[str]) -> DataFrame:
 def revenue_rollup(purchases: DataFrame) -> DataFrame:
     """Orders, distinct buyers and revenue by month, quarter, year and state, with all subtotals.
 
-    Rows are placed by buyer before they are repeated for the subtotals, so the eightfold copy is never shuffled.
+    Sums are rolled up from the months. Buyers cannot be, so their rows are placed by buyer before they are repeated for
+    the subtotals, and the eightfold copy is never shuffled.
     """
-    monthly = purchases.groupBy(month_key(PURCHASED).alias("purchase_month"), "customer_state", "customer_unique_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("total_item_value").alias("items"),
-        F.sum("total_payment_value").alias("payments"),
+    cell, periods = ["period", "customer_state"], ["month", "quarter", "year", "all"]
+    month, buyer = month_key(PURCHASED).alias("purchase_month"), "customer_unique_id"
+    purchases = materialize(purchases.select(month, "customer_state", buyer, "total_item_value", "total_payment_value"))
+    monthly = purchases.groupBy("purchase_month", "customer_state").agg(
+        F.count("*").alias("orders"), F.sum("total_item_value").alias("items"), F.sum("total_payment_value").alias("paid")
     )
-    return (
-        with_subtotals(monthly.repartition("customer_unique_id"), ["month", "quarter", "year", "all"])
-        .groupBy("period", "customer_state")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.count_distinct("customer_unique_id").alias("buyer_count"),
-            total("items").alias("item_value"),
-            total("payments").alias("payment_value"),
-        )
+    sums = with_subtotals(monthly, periods).groupBy(*cell).agg(
+        F.sum("orders").alias("order_count"), total("items").alias("item_value"), total("paid").alias("payment_value")
     )
+    visits = purchases.select("purchase_month", "customer_state", buyer).distinct().repartition(buyer)
+    buyers = with_subtotals(visits, periods).groupBy(*cell).agg(F.count_distinct(buyer).alias("buyer_count"))
+    return sums.join(buyers, cell).select(*cell, "order_count", "buyer_count", "item_value", "payment_value")
 
 
 def category_monthly_revenue(units: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:

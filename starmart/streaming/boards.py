@@ -14,7 +14,7 @@ from starmart.plans import staging
 from starmart.plans.tables import FEED_VERSION, PROMISED, SHIPPING_LIMIT
 from starmart.sources.folders import FolderStore
 from starmart.streaming.live_table import LiveTable
-from starmart.streaming.runner import StreamRun
+from starmart.streaming.runner import Inbox, StreamRun
 
 LATE_AFTER_SECONDS = 3600
 
@@ -25,11 +25,11 @@ class MerchantWorkload:
     def __init__(self, store: FolderStore):
         self._table = LiveTable(store, "merchant_workload", ["merchant_id", "shipping_limit_date_key"])
 
-    def start(self, items: DataFrame, dim_merchant: DataFrame, run: StreamRun) -> StreamingQuery:
+    def start(self, items: Inbox, dim_merchant: DataFrame, run: StreamRun) -> StreamingQuery:
         """Merchant keys are looked up after the totals are formed, when even the busiest merchant has few rows."""
         deadline = date_key(parse_timestamp(SHIPPING_LIMIT)).alias("shipping_limit_date_key")
         totals = (
-            staging.usable_items(staging.clean_items(items))
+            staging.usable_items(staging.clean_items(items.stream()))
             .groupBy("merchant_id", deadline)
             .agg(F.count("*").alias("units"), total("price").alias("item_value"))
         )
@@ -51,11 +51,12 @@ class HourlyStatus:
     def __init__(self, store: FolderStore):
         self._table = LiveTable(store, "hourly_status", ["hour_start", "status"])
 
-    def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
+    def start(self, feed: Inbox, run: StreamRun) -> StreamingQuery:
         status = F.coalesce(lower_text("order_status"), F.lit(staging.UNKNOWN))
         lag = seconds_between("changed_at", "received_at")
         hours = (
-            feed.dropDuplicates(["update_id"])
+            feed.stream()
+            .dropDuplicates(["update_id"])
             .groupBy(hour_start("changed_at").alias("hour_start"), status.alias("status"))
             .agg(
                 F.count("*").alias("message_count"),
@@ -75,10 +76,10 @@ class OrderLifecycle:
     def __init__(self, store: FolderStore):
         self._table = LiveTable(store, "order_lifecycle", ["order_id"])
 
-    def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
+    def start(self, feed: Inbox, run: StreamRun) -> StreamingQuery:
         newest = F.max(F.struct(*FEED_VERSION, "order_status", staging.lifecycle_status().alias("lifecycle_status")))
         orders = (
-            drop_null_rows(feed, ["order_id"])
+            drop_null_rows(feed.stream(), ["order_id"])
             .dropDuplicates(["update_id"])
             .groupBy("order_id")
             .agg(newest.alias("newest"), F.count("*").alias("message_count"))
@@ -103,11 +104,11 @@ class OverdueOrders:
     def __init__(self, store: FolderStore):
         self._store = store
 
-    def start(self, feed: DataFrame, run: StreamRun) -> StreamingQuery:
+    def start(self, feed: Inbox, run: StreamRun) -> StreamingQuery:
         status = staging.lifecycle_status().alias("lifecycle_status")
         newest = F.max(F.struct(*FEED_VERSION, status, day_of(parse_timestamp(PROMISED)).alias("promised_date")))
         # Messages without an order stay, as one group, because they too move the clock.
-        orders = feed.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+        orders = feed.stream().groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
         return run.on_changes(self._revise, orders)
 
     def read(self) -> DataFrame:

@@ -15,15 +15,31 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: TableSpec, batch_bytes: int = 16 << 30) -> DataFrame:
-    """Stream the Parquet files that appear in a folder, with the table's declared schema.
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files of one table arrive, read with the table's declared schema.
 
     A backlog is worked off ``batch_bytes`` at a time, which also bounds what one key can send to one task in a batch.
     """
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+
+    spark: SparkSession
+    folder: str
+    table: TableSpec
+    batch_bytes: int = 4 << 30
+
+    def stream(self) -> DataFrame:
+        """Each file's rows once, as it arrives."""
+        reader = self.spark.readStream.schema(self.table.schema)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder)
+
+    def backlog(self) -> DataFrame:
+        """All rows that have arrived so far."""
+        return self.spark.read.schema(self.table.schema).parquet(self.folder)
 
 
 @dataclass(frozen=True)

@@ -1,29 +1,43 @@
-"""Staging items and transactions continuously, with the same cleaners as the batch job."""
+"""Staging items and transactions continuously, by the same rules as the batch job."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.columns import literal_rows, parse_timestamps
+from starmart.operators.skew import find_hot_keys, salt_hot_keys
 from starmart.plans import staging, tables
-from starmart.streaming.runner import StreamRun
+from starmart.sources.folders import FolderStore
+from starmart.streaming.runner import Inbox, StreamRun
 
+_HOT_ORDERS = "hot_orders"
+_SALTS = 256
 
-def stream_clean_items(items: DataFrame, target: str, run: StreamRun) -> StreamingQuery:
+
+def stream_clean_items(items: Inbox, target: str, run: StreamRun) -> StreamingQuery:
     """Append each item to the target folder the first time that it arrives."""
-    return run.append_to(target, staging.clean_items(items))
+    return run.append_to(target, staging.clean_items(items.stream()))
 
 
-def stream_transactions(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, target: str, run: StreamRun, lanes: int = 4
-) -> StreamingQuery:
+def stream_transactions(orders: Inbox, items: Inbox, payments: Inbox, target: str, run: StreamRun) -> StreamingQuery:
     """Append each transaction to the target folder as soon as the last of its three rows has arrived.
 
-    Spark cannot split a hot key of a streaming join as it goes. So each order's items are dealt over ``lanes`` state
-    partitions, and its paid rows are offered to all of them. The number must stay the same for a checkpoint.
+    Spark cannot split a hot key of a streaming join as it goes, so hot orders are salted.
     """
-    orders, items, payments = staging.transaction_parts(
-        staging.clean_orders(orders), staging.clean_items(items), staging.clean_payments(payments)
+    inboxes = [orders, items, payments]
+    distinct = [staging.distinct_source_rows(inbox.stream(), inbox.table) for inbox in inboxes]
+    order_rows, item_rows, payment_rows = salt_hot_keys(distinct, "order_id", _hot_orders(inboxes, run), _SALTS)
+    transactions = (
+        staging.classify_orders(order_rows)
+        .join(staging.usable_payments(payment_rows), ["order_id", "salt"])
+        .join(parse_timestamps(staging.usable_items(item_rows), [tables.SHIPPING_LIMIT]), ["order_id", "salt"])
     )
-    paid = orders.join(payments, "order_id").withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    dealt = items.withColumn("lane", F.pmod(F.hash(*items.columns), F.lit(lanes)))
-    return run.append_to(target, paid.join(dealt, ["order_id", "lane"]).select(*tables.TRANSACTIONS_CLEAN.columns))
+    return run.append_to(target, transactions.select(*tables.TRANSACTIONS_CLEAN.columns))
+
+
+def _hot_orders(inboxes: list[Inbox], run: StreamRun) -> dict[str, int]:
+    """The orders that were hot at the first start. The join's state depends on them, so they stay with the checkpoint."""
+    store = FolderStore(inboxes[0].spark, run.checkpoint)
+    if store.exists(_HOT_ORDERS):
+        return dict(store.read(_HOT_ORDERS).collect())
+    hot = find_hot_keys([inbox.backlog() for inbox in inboxes], "order_id")
+    store.replace(_HOT_ORDERS, literal_rows(store.spark, hot.items(), {"order_id": "string", "source": "int"}))
+    return hot

@@ -127,7 +127,7 @@ def test_recommendations_equal_scoring_every_product(spark, data_root):
         return liking * buyers[product] / (len(mine) + prior) + recommendations.COMPANION_WEIGHT * companionship
 
     found = defaultdict(list)
-    for buyer, _, product, _, given in rows_of(recommendations.recommend(purchases)):
+    for buyer, _, product, given in rows_of(recommendations.recommend(purchases)):
         assert product not in owned[buyer] and given == pytest.approx(score(owned[buyer], product))
         found[buyer].append(given)
     for buyer, mine in owned.items():

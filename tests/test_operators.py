@@ -102,7 +102,7 @@ def test_detail_joins_equal_plain_left_joins(spark):
     first = spark.createDataFrame([(1, 10), (1, 10), (2, None), (9, 90), (None, 0)], "id bigint, x int")
     second = spark.createDataFrame([(1, 5), (1, 6), (3, 7)], "id int, y int")
     expected = parents.join(first, "id", "left").join(second, "id", "left")
-    assert rows_of(joins.left_join_details(parents, [first, second], "id")) == rows_of(expected)
+    assert rows_of(joins.join_details(parents, [first, second], "id", "left")) == rows_of(expected)
 
 
 def test_every_kind_of_violation_is_counted(spark):

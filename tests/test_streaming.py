@@ -10,19 +10,20 @@ from starmart.plans import staging, tables
 from starmart.sources.folders import FolderStore
 from starmart.streaming import boards
 from starmart.streaming.live_table import LiveTable
-from starmart.streaming.runner import StreamRun, read_arrivals
+from starmart.streaming.runner import Inbox, StreamRun
 from starmart.streaming.staging import stream_clean_items, stream_transactions
 from tests.compare import rows_of
 
 
-class Inbox:
+class Sender:
     def __init__(self, spark, folder, table):
-        self._spark, self._folder, self._table = spark, str(folder / table.name), table
+        self._inbox = Inbox(spark, str(folder / table.name), table)
 
     def deliver(self, rows):
-        """Add a file of these rows, and return the stream of everything delivered."""
-        self._spark.createDataFrame(rows, self._table.schema).coalesce(1).write.parquet(self._folder, "append")
-        return read_arrivals(self._spark, self._folder, self._table)
+        """Add a file of these rows to the inbox, and return that."""
+        inbox = self._inbox
+        inbox.spark.createDataFrame(rows, inbox.table.schema).coalesce(1).write.parquet(inbox.folder, "append")
+        return inbox
 
 
 def message(number, order, changed, status="shipped", delivered=None, promised=None, received=None):
@@ -46,11 +47,11 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return Inbox(spark, tmp_path, tables.ORDER_UPDATES)
+    return Sender(spark, tmp_path, tables.ORDER_UPDATES)
 
 
 def test_repeats_are_dropped_across_restarts(spark, tmp_path, run):
-    inbox, target = Inbox(spark, tmp_path, tables.RAW_ITEMS), str(tmp_path / "items")
+    inbox, target = Sender(spark, tmp_path, tables.RAW_ITEMS), str(tmp_path / "items")
     for rows in ([item(1), item(1), (None,) * 7], [item(1), item(2), (None,) * 7]):
         stream_clean_items(inbox.deliver(rows), target, run).awaitTermination()
     assert rows_of(spark.read.parquet(target), "order_id") == [("o1",), ("o1",), (None,)]
@@ -60,10 +61,10 @@ def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run,
     sources = [tables.RAW_ORDERS, tables.RAW_ITEMS, tables.RAW_PAYMENTS]
     raw = list(tiny_delivery.read(sources).values())
     orders, items, payments = (rows.collect() for rows in raw)
-    inboxes, target = [Inbox(spark, tmp_path, source) for source in sources], str(tmp_path / "transactions")
+    inboxes, target = [Sender(spark, tmp_path, source) for source in sources], str(tmp_path / "transactions")
     counts = []
     for delivery in ([orders[:2], items[1:], payments[:2]], [orders, items[:2], payments[1:]]):
-        stream_transactions(*map(Inbox.deliver, inboxes, delivery), target, run).awaitTermination()
+        stream_transactions(*map(Sender.deliver, inboxes, delivery), target, run).awaitTermination()
         counts.append(spark.read.parquet(target).count())
     cleaners = [staging.clean_orders, staging.clean_items, staging.clean_payments]
     expected = staging.clean_transactions(*(clean(rows) for clean, rows in zip(cleaners, raw)))
@@ -71,7 +72,7 @@ def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run,
 
 
 def test_workload_counts_late_rows_and_pools_unknown_sellers(spark, tmp_path, run, store):
-    inbox, board = Inbox(spark, tmp_path, tables.RAW_ITEMS), boards.MerchantWorkload(store)
+    inbox, board = Sender(spark, tmp_path, tables.RAW_ITEMS), boards.MerchantWorkload(store)
     merchants = spark.createDataFrame([(7, "s1")], "merchant_key bigint, merchant_id string")
     first = [item(1), item(2, deadline="2099-01-01 00:00:00"), item(3, " s1"), item(4, price=None)]
     for rows in (first, [item(1), item(5), item(6, "s9"), item(7, deadline="soon")]):
