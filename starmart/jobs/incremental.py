@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import TIMESTAMP
 from starmart.operators.changes import diff_tables, merge_keeping_keys, merge_latest
-from starmart.operators.columns import conform, drop_null_rows, union_all, with_optional_columns
+from starmart.operators.columns import conform, drop_null_rows, stamp_load_time, union_all, with_optional_columns
 from starmart.operators.dedupe import first_known, keep_first, keep_latest
 from starmart.operators.history import build_versions, lookup_as_of
 from starmart.operators.joins import having_match, lookup
@@ -61,13 +61,14 @@ def merge_order_fact(store: FolderStore, feed: DataFrame, market: Marketplace, d
     ``updated`` or ``kept`` a row. The fact does not remember messages, so the feed must hold each order's newest.
     """
     newest = materialize(keep_latest(drop_null_rows(feed, ["order_id"]), ["order_id"], FEED_VERSION))
-    items, payments = (having_match(market.table(source.name), newest, "order_id") for source in tables.ORDER_SOURCES[1:])
-    summary = facts.summarize_sources(newest, staging.clean_items(items), staging.clean_payments(payments))
-    key = tables.FACT_ORDERS.primary_key
-    types = {name: kind for name, kind in tables.FACT_ORDERS.columns.items() if name != key}
-    revised = conform(facts.resolve_order_keys(summary, dim_customer), types)
-    merged = merge_keeping_keys(store.read(tables.FACT_ORDERS.name), revised, "order_id", key)
-    return store.replace(tables.FACT_ORDERS.name, merged)
+    items = staging.clean_items(having_match(market.table(tables.RAW_ITEMS.name), newest, "order_id"))
+    payments = staging.clean_payments(having_match(market.table(tables.RAW_PAYMENTS.name), newest, "order_id"))
+    revised = facts.resolve_order_keys(facts.summarize_sources(newest, items, payments), dim_customer)
+
+    name, key = tables.FACT_ORDERS.name, tables.FACT_ORDERS.primary_key
+    stored = store.read(name)
+    revised = conform(stamp_load_time(revised), dict(stored.drop(key, "load_action").dtypes))
+    return store.replace(name, merge_keeping_keys(stored, revised, "order_id", key))
 
 
 def merge_merchant_updates(store: FolderStore, feed: DataFrame, country: str = staging.DEFAULT_COUNTRY) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ways of loading one table: stamped appends, loads under declared constraints, and layouts for lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import stamp_load_time
 from starmart.operators.constraints import LOADED, screen_rows
+from starmart.plans import tables
 from starmart.schema import TableSpec
-from starmart.session import concurrently
+from starmart.session import concurrently, map_concurrently
 from starmart.sources.folders import FolderStore
 from starmart.sources.scratch import materialize
 from starmart.sources.stores import Database, TableStore
@@ -48,3 +49,15 @@ def store_clustered(
     order = [month_column, *lookup_columns]
     laid_out = rows.withColumn(month_column, month).repartitionByRange(*order).sortWithinPartitions(*order)
     return store.draft(name, laid_out, partition_by=[month_column]).publish()
+
+
+def cluster_facts(
+    star: Mapping[str, DataFrame], store: FolderStore, lookup_columns: Sequence[str] = ("customer_key",)
+) -> dict[str, DataFrame]:
+    """Store the three facts by ``purchase_month`` and the lookup columns, and return them as stored."""
+    orders = {fact.name: [*lookup_columns, fact.primary_key] for fact in tables.FACTS}
+
+    def lay_out(name: str) -> DataFrame:
+        return store_clustered(store, name, star[name], "purchase_date_key", orders[name], "purchase_month")
+
+    return map_concurrently(store.spark, lay_out, orders)

@@ -12,9 +12,11 @@ from starmart.operators.columns import union_all
 from starmart.operators.constraints import LOADED
 from starmart.operators.profiling import for_each_table, profile_table, row_counts
 from starmart.plans import facts, staging, tables
-from starmart.plans.dimensions import CUSTOMER, MERCHANT
+from starmart.plans.dimensions import MERCHANT
+from starmart.plans.facts import Grain
 from starmart.plans.marketplace import Marketplace
-from starmart.plans.star import build_star
+from starmart.plans.queries import orders_and_customer_keys
+from starmart.plans.star import build_star, star_inputs
 from starmart.session import concurrently, map_concurrently
 from starmart.sources.catalog import scratch_catalog
 from starmart.sources.folders import scratch_store
@@ -51,8 +53,8 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
         def load(schema: str, deliver, rows: dict[str, DataFrame]) -> DataFrame:
             target = JdbcStore(spark, url, schema)
             deliver(rows, target)
-            profile = for_each_table({name: target.read(name) for name in rows}, profile_table)
-            return materialize(profile.select(F.lit(schema).alias("schema_name"), "table_name", "row_count", "null_cells"))
+            profile = for_each_table(map_concurrently(spark, target.read, rows), profile_table)
+            return materialize(profile.select(F.lit(schema).alias("schema_name"), "*").drop("column_count"))
 
         schemas = [
             lambda: load("staging", database.deliver_staging, staged),
@@ -61,17 +63,18 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return union_all(concurrently(spark, schemas))
 
 
+def catalog_source_grain_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star with true totals and deliver it to the Spark catalog. Returns the control totals found there."""
+    stored = star.load_star(staged_warehouse(spark, data_dir, Grain.SOURCE), Grain.SOURCE)
+    with scratch_catalog(spark) as catalog:
+        database.deliver_star(stored, catalog)
+        return materialize(star_totals({name: catalog.read(name) for name in stored}))
+
+
 def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts for lookups by purchase month and customer. Returns each month's rows and customer key range."""
-    staged = Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS)
     warehouse = Warehouse.scratch(spark)
-    built = build_star(store_tables(warehouse.staging, staged))
-    lookups = {fact.name: ["customer_key", fact.primary_key] for fact in tables.FACTS}
-
-    def store(name: str) -> DataFrame:
-        return loads.store_clustered(
-            warehouse.analytics, name, built[name], "purchase_date_key", lookups[name], "purchase_month"
-        )
+    staged = store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS))
 
     def by_month(rows: DataFrame) -> DataFrame:
         return rows.groupBy("purchase_month").agg(
@@ -80,7 +83,7 @@ def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("customer_key").alias("max_customer_key"),
         )
 
-    return for_each_table(map_concurrently(spark, store, lookups), by_month)
+    return for_each_table(loads.cluster_facts(build_star(staged), warehouse.clustered), by_month)
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +119,7 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source-grain order fact after the change feed revised known orders and appended late ones."""
     market, store = Marketplace.from_folder(spark, data_dir), scratch_store(spark, "analytics")
-    keyed, customers = concurrently(
-        spark, [lambda: facts.key_orders(market.orders), lambda: CUSTOMER.keys(market.customers_clean)]
-    )
+    keyed, customers = orders_and_customer_keys(market, market.orders)
     store.replace(tables.FACT_ORDERS.name, facts.order_fact(keyed, customers))
     return incremental.merge_order_fact(store, market.table("order_updates"), market, customers).select(
         "fact_order_key",
@@ -155,8 +156,8 @@ def items_with_merchant_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.items_with_merchant_as_of(items, market.order_headers, merchant_history(spark, data_dir))
 
 
-def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that holds the four staging tables from which the star is built."""
+def staged_warehouse(spark: SparkSession, data_dir: str, grain: Grain = Grain.TRANSACTION) -> Warehouse:
+    """A scratch warehouse that holds the staging tables from which the star is built."""
     warehouse = Warehouse.scratch(spark)
-    store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS))
+    store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(star_inputs(grain)))
     return warehouse

@@ -28,7 +28,10 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 
 def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty records after each header, split into ``fields``, with their file's columns of ``headers``."""
+    """The non-empty records after each header, split into ``fields``, with their file's columns of ``headers``.
+
+    Pass stored headers: Spark then knows their size, and while that is small it leaves the records where they are.
+    """
     return (
         splittable_join(records.where(F.col("record_text") != ""), headers, "file_name")
         .where(F.col("record_no") > F.col("header_no"))

@@ -21,7 +21,7 @@ def measure_files(records: DataFrame) -> DataFrame:
     """One row per file: its header's number and width, its rows and filled cells, and any ``skip_reason``."""
     text, number = F.col("record_text"), F.col("record_no")
     header_candidate = F.when(~text.isin("", BYTE_ORDER_MARK), number)
-    headers = records.groupBy("file_name").agg(F.min(header_candidate).alias("header_no"))
+    headers = materialize(records.groupBy("file_name").agg(F.min(header_candidate).alias("header_no")))
     is_header, is_data = number == F.col("header_no"), (number > F.col("header_no")) & (text != "")
     unmarked = F.when(is_header, F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")).otherwise(text)
     filled = F.array_size(F.filter("fields", lambda field: missing_to_null(field).isNotNull()))
@@ -62,7 +62,7 @@ def profile_files(records: DataFrame, reports: TableStore) -> DataFrame:
 
 def profile_file_columns(records: DataFrame) -> DataFrame:
     """The inferred type and the missing cells of each column of each readable file."""
-    headers = file_headers(records)
+    headers = materialize(file_headers(records))
     cells = data_records(records, headers).select("file_name", "width", F.posexplode("fields").alias("index", "field"))
     cell = missing_to_null("field")
     # All fields beyond the header fall into one extra position, which marks the file as unreadable.

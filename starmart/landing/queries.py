@@ -1,12 +1,13 @@
-"""Questions about the landing folder whose records are in ``<data_dir>/landing_records.parquet``."""
+"""Questions about landed files: those whose records are in ``landing_records.parquet``, or else the folder's own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.landing import files, profile, scan
 from starmart.plans import tables
-from starmart.plans.marketplace import Marketplace
 from starmart.plans.staging import REQUIRED_COLUMNS
 from starmart.sources.folders import scratch_store
+from starmart.sources.locations import Location
+from starmart.sources.records import RECORDS, read_records
 
 # The source that a delivered file belongs to, by the start of its name.
 FILE_SOURCES = {
@@ -51,6 +52,13 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.scan_files(_records(spark, data_dir, "items_"), tables.RAW_ITEMS.columns, quarantine)
 
 
+def rejected_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that ``csv_scan`` sets aside, with the reason, to be sent back to whoever delivered them."""
+    quarantine = scratch_store(spark, "quarantine")
+    scan.scan_files(_records(spark, data_dir, "items_"), tables.RAW_ITEMS.columns, quarantine)
+    return quarantine.read(scan.REJECTED)
+
+
 def keep_first_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first record in the customer files, with its position in the delivery."""
     key, *attributes = tables.RAW_CUSTOMERS.columns
@@ -58,4 +66,5 @@ def keep_first_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
-    return files.csv_files(Marketplace.from_folder(spark, data_dir).table("landing_records"), prefix)
+    table = Location(spark, f"{data_dir}/{RECORDS.name}.parquet")
+    return files.csv_files(spark.read.parquet(table.path) if table.exists() else read_records(spark, data_dir), prefix)

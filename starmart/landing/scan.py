@@ -17,6 +17,8 @@ from starmart.session import concurrently
 from starmart.sources.scratch import materialize
 from starmart.sources.stores import TableStore
 
+REJECTED, INCOMPLETE = "rejected_records", "incomplete_files"
+
 # What a number must look like. A cast alone would also take padding and exponents, and cut off excess digits.
 _NUMBER_SHAPES = {"int": r"\A-?\d{1,9}\z", MONEY: r"\A-?\d{1,9}(?:\.\d{1,2})?\z"}
 
@@ -60,8 +62,8 @@ def scan_files(records: DataFrame, types: Mapping[str, str], quarantine: TableSt
     concurrently(
         records.sparkSession,
         [
-            lambda: quarantine.replace("rejected_records", rejected),
-            lambda: report(lacking, quarantine, "incomplete_files", "{file_name} lacks the columns {missing_columns}"),
+            lambda: quarantine.replace(REJECTED, rejected),
+            lambda: report(lacking, quarantine, INCOMPLETE, "{file_name} lacks the columns {missing_columns}"),
         ],
     )
     return judged.where(~is_rejected).select(*_ORIGIN, *types)
@@ -72,7 +74,7 @@ def first_record_per_key(records: DataFrame, key: str, attributes: Sequence[str]
 
     Files count in the order of their names. Records with too many fields are dropped before the others are numbered.
     """
-    bound = bind_columns(records, file_headers(records), [key, *attributes]).where(~F.col("overlong"))
+    bound = bind_columns(records, materialize(file_headers(records)), [key, *attributes]).where(~F.col("overlong"))
     numbered = number_rows(bound.select(*_ORIGIN, key, *attributes), "source_position", _ORIGIN)
     keyed = drop_null_rows(numbered, [key]).select(strip_text(key).alias(key), "source_position", *attributes)
     return keep_first(keyed, [key], ["source_position"])

@@ -67,7 +67,8 @@ def rank_unusual(features: DataFrame, key: str) -> DataFrame:
     for name in names:
         counts = {row.bin: row["count"] for row in histograms if row.feature == name} or {0: 1}
         surprises[name] = F.coalesce(F.get(F.lit(_surprise_by_bin(counts)), _bin(name) - min(counts)), F.lit(0.0))
-    greatest = F.greatest(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    named = [F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()]
+    greatest = F.array_max(F.array(*named))
     scored = features.select(
         key,
         F.sqrt(sum(value**2 for value in surprises.values())).alias("anomaly_score"),

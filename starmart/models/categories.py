@@ -22,25 +22,22 @@ log = logging.getLogger(__name__)
 
 
 def suggest_categories(
-    products: DataFrame, raw_products: DataFrame, folds: int = 4, model_classes: int = 5000
+    products: DataFrame, raw_products: DataFrame, folds: int = 5, model_classes: int = 5000
 ) -> DataFrame:
     """Each product's ``known_category``, if any, and the one predicted for it by Gaussian naive Bayes.
 
-    Categorised products are dealt into folds, and each fold is predicted by a model of the others. So the prediction
-    is an honest second opinion, and their agreement is held-out accuracy. The rest are predicted by a model of all
-    folds. A model tells apart the ``model_classes`` most frequent categories, which bounds its size.
+    Products are divided into three or more folds, and each fold is predicted by a model of the others. So for a
+    categorised product the prediction is an honest second opinion, and their agreement is held-out accuracy. A model
+    tells apart the ``model_classes`` most frequent categories, which bounds its size.
     """
     category = F.col("product_category_name")
     known = F.when(~category.isin(UNKNOWN_LABEL, ""), category).alias("known_category")
-    measured = products.select("product_id", known).join(_log_measures(raw_products), "product_id", "left")
-    # Dealing in category order gives every fold its share of each category.
-    dealt = number_rows(measured, "turn", ["known_category", "product_id"])
-    typical = dealt.agg(*map(F.avg, PRODUCT_MEASURES)).first()
+    measured = materialize(products.select("product_id", known).join(_log_measures(raw_products), "product_id", "left"))
+    typical = measured.agg(*map(F.avg, PRODUCT_MEASURES)).first()
     filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(PRODUCT_MEASURES, typical)]
-    own_fold = F.when(F.col("known_category").isNotNull(), F.col("turn") % folds).otherwise(folds)
-    dealt = dealt.withColumns({"fold": own_fold, "features": array_to_vector(F.array(*filled))})
+    divided = _with_folds(measured, folds).withColumn("features", array_to_vector(F.array(*filled)))
 
-    tasks = [partial(_predict_fold, dealt, fold, model_classes) for fold in range(folds + 1)]
+    tasks = [partial(_predict_fold, divided, fold, model_classes) for fold in range(folds)]
     predicted = union_all(concurrently(products.sparkSession, tasks))
     predicted = materialize(predicted.select("product_id", "known_category", "predicted_category"))
     accuracy = predicted.agg(F.avg((F.col("known_category") == F.col("predicted_category")).cast("int"))).first()[0]
@@ -54,6 +51,16 @@ def _log_measures(raw_products: DataFrame) -> DataFrame:
     return by_product.agg(*(F.log(F.max(name)).alias(name) for name in PRODUCT_MEASURES))
 
 
+def _with_folds(products: DataFrame, folds: int) -> DataFrame:
+    """Folds follow from the id alone, unless that puts the few categorised products all in one."""
+    is_known = F.col("known_category").isNotNull()
+    by_id = products.withColumn("fold", F.pmod(F.hash("product_id"), F.lit(folds)))
+    if by_id.where(is_known).select("fold").distinct().count() != 1:
+        return by_id
+    dealt = number_rows(products, "turn", ["known_category", "product_id"])
+    return dealt.withColumn("fold", F.when(is_known, F.col("turn") % (folds - 1)).otherwise(folds - 1))
+
+
 def _predict_fold(products: DataFrame, fold: int, model_classes: int) -> DataFrame:
     held_out = products.where(F.col("fold") == fold)
     examples = products.where((F.col("fold") != fold) & F.col("known_category").isNotNull())

@@ -21,8 +21,8 @@ from starmart.functions.times import SECONDS_PER_DAY, days_between, seconds_betw
 from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.joins import lookup
 from starmart.plans.marketplace import Marketplace
-from starmart.plans.staging import UNKNOWN
-from starmart.plans.tables import DELIVERED, PROMISED, PURCHASED
+from starmart.plans.staging import UNKNOWN, distinct_source_rows
+from starmart.plans.tables import DELIVERED, PROMISED, PURCHASED, RAW_ITEMS
 from starmart.sources.folders import FolderStore
 from starmart.sources.scratch import materialize
 
@@ -50,14 +50,15 @@ class DeliveryModel:
         records = records.agg(F.sum("slowness").alias("total"), F.count("*").alias("orders"))
         records = FolderStore(orders.sparkSession, self.folder).replace("track_records", records)
 
-        examples = self._with_features(orders, records, F.col("slowness"), 1)
+        examples = self._with_features(orders, records, own_part=F.col("slowness"), own_orders=1)
         examples = materialize(examples.select("features", label.cast("double").alias("label")))
         estimator.fit(union_all([examples, self._neutral_examples(orders)])).save(f"{self.folder}/weights")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Apply the stored model."""
         records = FolderStore(orders.sparkSession, self.folder).read("track_records")
-        return self.model_type.load(f"{self.folder}/weights").transform(self._with_features(orders, records, F.lit(0), 0))
+        weights = self.model_type.load(f"{self.folder}/weights")
+        return weights.transform(self._with_features(orders, records, own_part=F.lit(0), own_orders=0))
 
     def _order_features(self) -> list[Column]:
         features = [
@@ -88,9 +89,10 @@ class DeliveryModel:
 
 def delivered_orders(market: Marketplace) -> DataFrame:
     """One row per order with a purchase and a delivery time. It ships from the merchant of its first item."""
-    items = market.table("raw_order_items").distinct()
+    items = distinct_source_rows(market.table(RAW_ITEMS.name), RAW_ITEMS)
+    first_item = F.min(F.when(F.col("merchant_id").isNotNull(), F.struct("order_item_id", "merchant_id")))
     shipments = items.groupBy("order_id").agg(
-        F.min(F.when(F.col("seller_id").isNotNull(), F.struct("order_item_id", "seller_id")))["seller_id"].alias("merchant_id"),
+        first_item["merchant_id"].alias("merchant_id"),
         F.avg("freight_value").cast("double").alias("freight"),
     )
     orders = drop_null_rows(market.order_headers, [PURCHASED, DELIVERED]).join(shipments, "order_id", "left")

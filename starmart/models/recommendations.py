@@ -108,7 +108,7 @@ def _best_sellers(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, coun
 
     Those lie at the top of the ranking or closely after an owned product, so no buyer needs one long list.
     """
-    passed = splittable_join(splittable_join(owned.drop("category"), rankings, "product_id"), tastes, [BUYER, "ranking"])
+    passed = splittable_join(splittable_join(owned, rankings, "product_id"), tastes, [BUYER, "ranking"])
     starts = union_all([tastes.withColumn("rank", F.lit(0)), passed.select(*tastes.columns, "rank")])
     deepest = F.col("bought") + count
     following = F.explode(F.sequence(F.col("rank") + 1, F.least(F.col("rank") + count, deepest)))

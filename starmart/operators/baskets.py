@@ -83,7 +83,7 @@ def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) ->
     """
     basket_count = contents.select("basket").distinct().count()
     needed = max(min_baskets, ceil(min_share * basket_count))
-    frequent = contents.groupBy("item").count().where(F.col("count") >= needed)
+    frequent = materialize(contents.groupBy("item").count().where(F.col("count") >= needed))
     baskets = having_match(contents, frequent, "item").groupBy("basket").agg(F.collect_list("item").alias("items"))
     baskets = materialize(baskets.select("items"))
 

@@ -41,6 +41,22 @@ class Dimension:
         """Only the two key columns of ``build``, which is all that a fact needs and far cheaper."""
         return number_rows(self.tidy(rows).select(self.natural_key).distinct(), self.surrogate_key)
 
+    def conflicts(self, rows: DataFrame) -> DataFrame:
+        """The natural keys whose tidy rows disagree, so that ``members`` discards some, and the columns concerned."""
+
+        def if_disputed(name: str) -> Column:
+            sometimes_null = F.count(name).between(1, F.count("*") - 1)
+            return F.when(sometimes_null | (F.min(name) != F.max(name)), name)
+
+        disputed = F.array_compact(F.array(*map(if_disputed, self.attributes)))
+        return (
+            self.tidy(rows)
+            .distinct()
+            .groupBy(F.col(self.natural_key).alias("natural_key"))
+            .agg(F.count("*").alias("variants"), disputed.alias("disputed_columns"))
+            .where(F.col("variants") > 1)
+        )
+
 
 def distinct_days(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The days that occur in any of the time columns, as ``full_date``, from one scan."""

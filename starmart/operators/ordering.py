@@ -69,7 +69,8 @@ def group_medians(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
     ordered = number_rows(values, "_position")
     runs = ordered.groupBy(*keys, "_measure").agg((F.min("_position") + F.max("_position")).alias("_ends"))
     middles = F.array(F.shiftright("_ends", 1), F.shiftright(F.col("_ends") + 1, 1))
-    middle_rows = ordered.join(runs.select(F.explode(middles).alias("_position")), "_position", "left_semi")
+    wanted = materialize(runs.select(F.explode(middles).alias("_position")))
+    middle_rows = ordered.join(wanted, "_position", "left_semi")
     medians = [F.avg(F.when(F.col("_measure") == name, F.col("_value"))).alias(name) for name in names]
     return middle_rows.groupBy(*keys).agg(*medians)
 

@@ -64,6 +64,16 @@ def profile_table(rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_repeats(rows: DataFrame) -> DataFrame:
+    """One row with the table's ``row_count``, its ``repeated_rows``, and the ``most_copies`` of any row."""
+    copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    return copies.agg(
+        F.sum("_copies").alias("row_count"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.max("_copies").alias("most_copies"),
+    ).fillna(0)
+
+
 def audit_timestamps(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each text column of times: how many values parsing keeps or turns to null, and the range of the former.
 

@@ -126,7 +126,7 @@ def payment_fact(lines: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
         "purchase_date_key": date_key(PURCHASED),
         "payment_sequential": F.col("payment_sequential") if "payment_sequential" in lines.columns else F.lit(1),
     }
-    lines = lookup(lines, type_keys, "payment_type", "payment_type_key")
+    lines = lookup(lines, materialize(type_keys), "payment_type", "payment_type_key")
     return conform(lines.withColumns(derived), tables.FACT_PAYMENTS.columns)
 
 

@@ -149,7 +149,8 @@ class Marketplace:
     @cached_property
     def _order_books(self) -> list[OrderBook]:
         sources = [staging.checked_source(self.table(source.name), source) for source in tables.ORDER_SOURCES]
-        return [
-            OrderBook(staging.clean_orders(orders), staging.clean_items(items), staging.clean_payments(paid, _SEQUENCE), hot)
-            for (orders, items, paid), hot in separate_hot_keys(sources, "order_id")
-        ]
+        books = []
+        for (orders, items, payments), hot in separate_hot_keys(sources, "order_id"):
+            payments = staging.clean_payments(payments, _SEQUENCE)
+            books.append(OrderBook(staging.clean_orders(orders), staging.clean_items(items), payments, hot))
+        return books

@@ -86,7 +86,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with counts and totals over its transactions: each item counts once per payment."""
     market = Marketplace.from_folder(spark, data_dir)
-    return facts.order_fact(*_with_keys(market, market.orders.withColumns(facts.multiplied_measures())))
+    summary = market.orders.withColumns(facts.multiplied_measures())
+    return facts.order_fact(*orders_and_customer_keys(market, summary))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_grain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact with true totals, in which each item and payment counts once."""
     market = Marketplace.from_folder(spark, data_dir)
-    return facts.order_fact(*_with_keys(market, market.orders))
+    return facts.order_fact(*orders_and_customer_keys(market, market.orders))
 
 
 def source_grain_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,20 +121,20 @@ def source_grain_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.payment_fact(lines, dimensions.payment_type_dimension(lines))
 
 
-def _with_keys(market: Marketplace, orders: DataFrame) -> list[DataFrame]:
+def orders_and_customer_keys(market: Marketplace, orders: DataFrame) -> list[DataFrame]:
     """The orders with their keys, and the keys of the customers."""
     tasks = [lambda: facts.key_orders(orders), lambda: CUSTOMER.keys(market.customers_clean)]
     return concurrently(orders.sparkSession, tasks)
 
 
 def _transaction_lines(market: Marketplace, without: tuple[str, ...]) -> DataFrame:
-    orders, customers = _with_keys(market, market.orders.select("order_id"))
+    orders, customers = orders_and_customer_keys(market, market.orders.select("order_id"))
     return facts.transaction_lines(market.transactions_clean.drop(*without), orders, customers)
 
 
 def _source_lines(market: Marketplace, details: DataFrame) -> DataFrame:
     headers = market.orders.select("order_id", "customer_id", "order_status", tables.PURCHASED)
-    orders, customers = _with_keys(market, headers)
+    orders, customers = orders_and_customer_keys(market, headers)
     return facts.source_lines(details, lookup(orders, customers, "customer_id", "customer_key"))
 
 

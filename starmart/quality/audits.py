@@ -1,11 +1,13 @@
-"""Order-by-order audits of the cleaned sources. None of them joins items to payments."""
+"""Audits of the cleaned sources. None of them joins items to payments."""
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import as_total, total
+from starmart.functions.text import strip_text
 from starmart.functions.times import seconds_between
 from starmart.operators.columns import all_present, drop_null_rows, union_all
 from starmart.plans.facts import multiplied_measures
@@ -93,6 +95,22 @@ def join_fanout(order_summary: DataFrame) -> DataFrame:
     )
 
 
+def unresolved_ids(units: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids of sold units that find no dimension row, with the units and revenue that get a null key for it.
+
+    ``members`` maps each id column to its dimension's rows. Dimensions strip their ids and facts do not, so an id may
+    be merely ``padded`` rather than ``unknown``.
+    """
+    key = ["column_name", "id_value"]
+    known = union_all(rows.select(F.lit(name), name).toDF(*key) for name, rows in members.items())
+    used = drop_null_rows(units.unpivot("price", list(members), *key), key)
+    sales = used.groupBy(*key).agg(F.count("*").alias("units"), total("price").alias("revenue"))
+    missed = sales.join(known, key, "left_anti").withColumn("stripped", strip_text("id_value"))
+    stripped = known.withColumnRenamed("id_value", "stripped").withColumn("cause", F.lit("padded"))
+    explained = missed.join(stripped, ["column_name", "stripped"], "left")
+    return explained.select(*key, "cause", "units", "revenue").fillna({"cause": "unknown"})
+
+
 def milestones_out_of_sequence(order_times: DataFrame) -> DataFrame:
     """One row per order and pair of milestones of which the later step has the earlier time."""
     steps = [

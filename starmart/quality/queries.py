@@ -7,6 +7,7 @@ from starmart.operators import constraints, profiling, sketches
 from starmart.operators.columns import union_all
 from starmart.operators.dimensions import resolve_date_keys
 from starmart.plans import tables
+from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
 from starmart.plans.marketplace import Marketplace
 from starmart.plans.queries import dim_date
 from starmart.plans.star import build_star
@@ -35,6 +36,12 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.for_each_table(sources, profiling.profile_columns)
 
 
+def profile_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each source are exact repeats, which cleaning removes."""
+    sources = Marketplace.from_folder(spark, data_dir).sources(tables.WAREHOUSE_SOURCES)
+    return profiling.for_each_table(sources, profiling.profile_repeats)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct values of each column that the warehouse reads, to spot candidate keys cheaply."""
     sources = Marketplace.from_folder(spark, data_dir).sources(tables.WAREHOUSE_SOURCES)
@@ -90,6 +97,24 @@ def resolve_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("review_id", "order_id", "review_score", *keys, missed.alias("missed_days"))
 
 
+def dimension_conflicts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, merchants and products whose rows disagree, of which their dimension silently keeps one."""
+    market = Marketplace.from_folder(spark, data_dir)
+    conflicts = {
+        tables.DIM_CUSTOMER.name: CUSTOMER.conflicts(market.customers_clean),
+        tables.DIM_MERCHANT.name: MERCHANT.conflicts(market.merchants_clean),
+        tables.DIM_PRODUCT.name: PRODUCT.conflicts(market.products_clean),
+    }
+    return profiling.for_each_table(conflicts, lambda found: found)
+
+
+def unresolved_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids behind the null keys of the item fact, why they miss, and the revenue that they leave unattributed."""
+    market = Marketplace.from_folder(spark, data_dir)
+    members = {"customer_id": market.customers, "merchant_id": market.merchants, "product_id": market.products}
+    return audits.unresolved_ids(market.units, members)
+
+
 def dropped_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each order that the sources mention is missing from the warehouse, and the money left out."""
     market = Marketplace.from_folder(spark, data_dir)

@@ -5,8 +5,11 @@ FROM (SELECT 'raw_orders' AS child_table, 'customer_id' AS child_column, custome
       SELECT 'raw_order_items', 'product_id', product_id FROM raw_order_items ANTI JOIN raw_products USING (product_id)
       UNION ALL
       SELECT 'raw_order_items', 'seller_id', seller_id FROM raw_order_items ANTI JOIN raw_sellers USING (seller_id)
-      UNION ALL SELECT 'raw_order_items', 'order_id', order_id FROM raw_order_items ANTI JOIN raw_orders USING (order_id)
-      UNION ALL SELECT 'raw_payments', 'order_id', order_id FROM raw_payments ANTI JOIN raw_orders USING (order_id)
-      UNION ALL SELECT 'raw_reviews', 'order_id', order_id FROM raw_reviews ANTI JOIN raw_orders USING (order_id))
+      UNION ALL
+      SELECT 'raw_order_items', 'order_id', order_id FROM raw_order_items ANTI JOIN raw_orders USING (order_id)
+      UNION ALL
+      SELECT 'raw_payments', 'order_id', order_id FROM raw_payments ANTI JOIN raw_orders USING (order_id)
+      UNION ALL
+      SELECT 'raw_reviews', 'order_id', order_id FROM raw_reviews ANTI JOIN raw_orders USING (order_id))
 WHERE missing_value IS NOT NULL
 GROUP BY ALL

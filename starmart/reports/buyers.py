@@ -20,15 +20,15 @@ SCORE_LEVELS = 5
 
 
 def buyer_measures(purchases: DataFrame) -> DataFrame:
-    """Each buyer's orders and spending, and the days from their last purchase to the last purchase of anyone."""
-    buyers = purchases.groupBy(BUYER).agg(
+    """Each buyer's orders and spending, and the days from their last purchase to the last purchase of any buyer."""
+    buyers = drop_null_rows(purchases, [BUYER]).groupBy(BUYER).agg(
         F.max(day_of(PURCHASED)).alias("last_day"),
         F.count("*").alias("order_count"),
         total("total_payment_value").alias("total_spent"),
     )
     buyers = materialize(buyers)
     recency = F.datediff(buyers.agg(F.max("last_day")).scalar(), "last_day")
-    return drop_null_rows(buyers, [BUYER]).select(BUYER, recency.alias("recency_days"), "order_count", "total_spent")
+    return buyers.select(BUYER, recency.alias("recency_days"), "order_count", "total_spent")
 
 
 def rfm_scores(buyers: DataFrame) -> DataFrame:

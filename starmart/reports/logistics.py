@@ -44,7 +44,8 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     """
     status, paid = F.col("lifecycle_status"), F.col("total_payment_value")
     has_arrived = F.col(DELIVERED).isNotNull()
-    tracked = drop_null_rows(orders, [PURCHASED]).where((status != "cancelled") & ((status != "delivered") | has_arrived))
+    has_known_end = (status != "delivered") | has_arrived
+    tracked = drop_null_rows(orders, [PURCHASED]).where((status != "cancelled") & has_known_end)
     closing_day = F.when(has_arrived, day_of(F.greatest(PURCHASED, DELIVERED)))
     events = [
         F.struct(day.alias("snapshot_date"), F.lit(step).alias("step"))
@@ -105,8 +106,8 @@ def zip_points(readings: DataFrame) -> DataFrame:
 def zip_locations(readings: DataFrame) -> DataFrame:
     """A geography dimension: each zip prefix's median point, and its most frequent city and state."""
     readings = materialize(readings)
-    names = readings.unpivot(ZIP, ["city", "state"], "part", "name")
-    places = most_frequent(names, [ZIP, "part"], "name").groupBy(ZIP).pivot("part", ["city", "state"]).agg(F.min("name"))
+    names = most_frequent(readings.unpivot(ZIP, ["city", "state"], "part", "name"), [ZIP, "part"], "name")
+    places = names.groupBy(ZIP).pivot("part", ["city", "state"]).agg(F.min("name"))
     counts = readings.groupBy(ZIP).agg(F.count("*").alias("reading_count"))
     return counts.join(zip_points(readings), ZIP).join(places, ZIP, "left")
 

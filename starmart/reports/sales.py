@@ -26,7 +26,7 @@ PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def with_subtotals(monthly: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Repeat rows of a ``purchase_month`` and ``customer_state`` under each kind of ``period``, and under all states."""
+    """Repeat rows of a ``purchase_month`` and ``customer_state`` under each kind of ``period`` and state ``all``."""
     labels = period_labels("purchase_month")
     by_period = monthly.withColumn("period", F.explode(F.array(*(labels[kind] for kind in periods))))
     return by_period.withColumn("customer_state", F.explode(F.array("customer_state", F.lit("all"))))
@@ -42,7 +42,9 @@ def revenue_rollup(purchases: DataFrame) -> DataFrame:
     month, buyer = month_key(PURCHASED).alias("purchase_month"), "customer_unique_id"
     purchases = materialize(purchases.select(month, "customer_state", buyer, "total_item_value", "total_payment_value"))
     monthly = purchases.groupBy("purchase_month", "customer_state").agg(
-        F.count("*").alias("orders"), F.sum("total_item_value").alias("items"), F.sum("total_payment_value").alias("paid")
+        F.count("*").alias("orders"),
+        F.sum("total_item_value").alias("items"),
+        F.sum("total_payment_value").alias("paid"),
     )
     sums = with_subtotals(monthly, periods).groupBy(*cell).agg(
         F.sum("orders").alias("order_count"), total("items").alias("item_value"), total("paid").alias("payment_value")
@@ -139,7 +141,7 @@ def merchant_rolling_revenue(units: DataFrame, merchants: DataFrame) -> DataFram
 def payment_mix(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """How each month's takings divide among payment types. ``labels`` maps spellings of types to tidy ones."""
     monthly = (
-        lookup(drop_null_rows(payments, [PURCHASED]), labels, "payment_type", "label")
+        lookup(drop_null_rows(payments, [PURCHASED]), materialize(labels), "payment_type", "label")
         .groupBy(month_key(PURCHASED).alias("purchase_month"), F.col("label").alias("payment_type"))
         .agg(
             F.count("*").alias("payment_count"),

@@ -12,11 +12,12 @@ from starmart.functions.times import TIME_FORMAT
 from starmart.operators.columns import normalize_columns
 
 # UTF-8 with a header, doubled quotes, line breaks allowed inside quotes, and no trimming. Spark's defaults would
-# escape with backslashes, trim text on writing and put a T in timestamps.
+# escape with backslashes, misread a NUL beside a quote, trim text on writing and put a T in timestamps.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,5 +1,6 @@
 """Reading a folder of CSV files of unknown and differing layouts as one table of raw records."""
 
+import logging
 import re
 from urllib.parse import unquote
 
@@ -7,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import BYTE_ORDER_MARK, QUOTED_TEXT
-from starmart.operators.columns import union_all
+from starmart.operators.columns import literal_rows, union_all
 from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import running_totals
+from starmart.schema import TableSpec
 from starmart.sources.locations import Location
 
-RECORD_SCHEMA = "file_name string, record_no bigint, record_text string"
+log = logging.getLogger(__name__)
+
+RECORDS = TableSpec("landing_records", {"file_name": "string", "record_no": "bigint", "record_text": "string"})
 
 _OPENS_FIELD = rf'(?:\A{BYTE_ORDER_MARK}?|,)"{QUOTED_TEXT}\z'
 _CLOSES_FIELD = rf'\A{QUOTED_TEXT}"(?:,|\r?\z)'
@@ -27,7 +31,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     location = Location(spark, folder)
     if not location.exists():
-        return spark.createDataFrame([], RECORD_SCHEMA)
+        log.warning("There is no folder %s", folder)
+        return literal_rows(spark, [], RECORDS.columns)
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = len(re.split("/+", location.uri)) + 1
     names = [unquote(steps[-1]) for path in text.inputFiles() if len(steps := re.split("/+", path)) == depth]
@@ -37,7 +42,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    return union_all([_join_lines(lines), spark.createDataFrame([(name, 0, "") for name in names], RECORD_SCHEMA)])
+    return union_all([_join_lines(lines), spark.createDataFrame([(name, 0, "") for name in names], RECORDS.schema)])
 
 
 def _is_boundary(line: Column) -> Column:

@@ -29,8 +29,8 @@ class SqlSpecs:
     """The SQL files of the library's packages, and of those under ``more_roots``."""
 
     def __init__(self, more_roots: Iterable[Path] = ()):
-        roots = [Path(__file__).parent, *more_roots]
-        self._texts = {path.stem: path.read_text("utf-8") for root in roots for path in sorted(root.glob("*/sql/*.sql"))}
+        files = [path for root in [Path(__file__).parent, *more_roots] for path in root.glob("*/sql/*.sql")]
+        self._texts = {path.stem: path.read_text("utf-8") for path in files}
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts

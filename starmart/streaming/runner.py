@@ -46,11 +46,13 @@ class Inbox:
 class StreamRun:
     """How a stream runs. Starting it again with the same ``checkpoint``, on shared storage, resumes it.
 
-    With an ``interval``, such as ``"1 minute"``, it keeps looking for files. Without one it stops when it has caught up.
+    With an ``interval``, such as ``"1 minute"``, it keeps looking for files; without one it stops once caught up.
+    The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append_to(self, folder: str, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder, which ``spark.read.parquet`` reads consistently."""
@@ -62,5 +64,6 @@ class StreamRun:
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(rows.sparkSession, _STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(rows.sparkSession, _STATE_ON_DISK | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

@@ -34,7 +34,7 @@ def stream_transactions(orders: Inbox, items: Inbox, payments: Inbox, target: st
 
 
 def _hot_orders(inboxes: list[Inbox], run: StreamRun) -> dict[str, int]:
-    """The orders that were hot at the first start. The join's state depends on them, so they stay with the checkpoint."""
+    """The orders that were hot at the first start. The join's state depends on them, so the checkpoint keeps them."""
     store = FolderStore(inboxes[0].spark, run.checkpoint)
     if store.exists(_HOT_ORDERS):
         return dict(store.read(_HOT_ORDERS).collect())

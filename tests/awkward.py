@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starmart.plans import tables
+from starmart.sources.records import RECORDS
 
 _FEED_TIMES = {"changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
-COLUMNS = {spec.name: spec.columns for spec in (*tables.ALL_SOURCES, tables.ORDER_UPDATES)} | {
+COLUMNS = {spec.name: spec.columns for spec in (*tables.ALL_SOURCES, tables.ORDER_UPDATES, RECORDS)} | {
     "seller_updates": {"update_id": "bigint", **tables.RAW_SELLERS.columns, **_FEED_TIMES},
-    "landing_records": {"file_name": "string", "record_no": "bigint", "record_text": "string"},
 }
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -36,7 +36,8 @@ _GOOD_TIMES = [f"{day} {time}" for day in _DAYS for time in ("00:00:00", "00:30:
 _BAD_TIMES = ["", " ", "soon", "2017-02-30 10:00:00", "2017-10-15", " 2017-10-15 00:30:00", "2017-10-15T00:30:00"]
 _TIMES = _GOOD_TIMES + _BAD_TIMES + ["2017-10-15 00:30:00\n", "2018-12-20 08:00:00"] + [None] * 6
 _AMOUNTS = [None, *map(Decimal, ["0.00", "-5.00", "5.00", "10.00", "10.00", "19.99", "0.01", "250000.75"])]
-_CITIES = [None, "", " ", "d'ora-mirim 2o", "SÃO  joão", " são  joão\t", "sa\u0303o joa\u0303o", 'a,"b"\r\nc', "x" * 120]
+_SPELLINGS = ["SÃO  joão", " são  joão\t", "sa\u0303o joa\u0303o"]
+_CITIES = [None, "", " ", "d'ora-mirim 2o", *_SPELLINGS, 'a,"b"\r\nc', "x" * 120]
 _POOLS = {
     "order_id": _ids("o", 50),
     "customer_id": _ids("c", 25),
@@ -44,7 +45,7 @@ _POOLS = {
     "seller_id": _ids("s", 8),
     "product_id": _ids("p", 14),
     "review_id": _ids("r", 40),
-    "zip_code_prefix": [None, "", " ", "01001", "01001", " 01001\xa0", "20040", "99999", "13023 (by the old market hall)"],
+    "zip_code_prefix": [None, "", " ", "01001", "01001", " 01001\xa0", "20040", "99999", "13023 (by the market hall)"],
     "city": _CITIES,
     "state": [None, "", "vu", "VU", " tu", "ke"],
     "product_category_name": [None, "", "unknown", "lune_e_3d", " LUNE_E_3D", "méfima", "tasa da", "bora"],

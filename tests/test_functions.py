@@ -1,3 +1,5 @@
+"""Column expressions against Python's own functions. The garbled texts are made up for the tests."""
+
 import csv
 import io
 import math
@@ -54,7 +56,8 @@ def test_other_time_formats(spark):
 def test_time_arithmetic_ignores_clock_changes(spark):
     start = times.timestamp_literal(datetime(2017, 10, 15, 0, 30, 1))
     values = [datetime(2017, 10, 15, 0, 30, 0, 500_000), datetime(2017, 10, 15, 2, 30, 1)]
-    found = evaluate(spark, values, times.hour_start("value"), times.seconds_between(start, "value"), kind=times.TIMESTAMP)
+    expressions = times.hour_start("value"), times.seconds_between(start, "value")
+    found = evaluate(spark, values, *expressions, kind=times.TIMESTAMP)
     assert found == [(datetime(2017, 10, 15, 0), -1), (datetime(2017, 10, 15, 2), 7200)]
 
 

@@ -1,4 +1,4 @@
-"""The warehouse jobs on the hand-made delivery."""
+"""The warehouse jobs on the hand-made delivery. The broken files and failures are made up for the tests too."""
 
 import logging
 from datetime import datetime, timedelta, timezone
@@ -127,7 +127,11 @@ def test_the_star_lists_all_missing_staging_columns(staged):
 
 @pytest.mark.parametrize(
     "text, complaint",
-    [(None, "Missing .* raw_orders"), ("", "raw_orders cannot be read"), ("a,b\n1\n1,2,3\n", "raw_orders has 1 record")],
+    [
+        (None, "Missing .* raw_orders"),
+        ("", "raw_orders cannot be read"),
+        ("a,b\n1\n1,2,3\n", "raw_orders has 1 record"),
+    ],
 )
 def test_validation_names_the_bad_source(spark, tmp_path, text, complaint):
     delivery = Delivery(spark, tiny.write_sources(tmp_path / "sources", raw_orders=text))
@@ -185,8 +189,15 @@ def test_an_interrupted_load_resumes_unless_staging_changed(warehouse, staged, s
     assert load_star(warehouse, resume=True)["dim_product"].count() == 2
 
 
+def test_staging_tables_of_different_loads_are_not_combined(warehouse, staged):
+    store_tables(warehouse.staging, {"products_clean": staged["products_clean"]})
+    with pytest.raises(ValueError, match="different loads"):
+        load_star(warehouse)
+
+
 def test_publishing_quarantines_orders_and_keeps_old_tables_on_failure(warehouse, staged, monkeypatch):
-    store_tables(warehouse.staging, {**staged, "customers_clean": staged["customers_clean"].where("customer_id <> 'c3'")})
+    fewer_customers = staged["customers_clean"].where("customer_id <> 'c3'")
+    store_tables(warehouse.staging, {**staged, "customers_clean": fewer_customers})
     published, quarantined = publish_checked_star(warehouse)
     assert rows_of(published["fact_orders"], "fact_order_key") == [(1,), (2,), (4,), (5,)]
     assert [rows_of(rows, "order_id", "reason") for rows in quarantined.values()] == [
@@ -241,7 +252,8 @@ def test_clustered_files_hold_one_month_and_one_run_of_keys(spark, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stored = loads.store_clustered(store, "facts", rows, "day", ["customer", "id"], "month")
     assert rows_of(stored.drop("month")) == rows_of(rows)
-    assert {path.name for path in Path(store.path("facts")).glob("month=*")} == {"month=0", "month=201701", "month=201702"}
+    folders = {path.name for path in Path(store.path("facts")).glob("month=*")}
+    assert folders == {"month=0", "month=201701", "month=201702"}
     files = stored.where("month = 201702").groupBy(F.input_file_name()).agg(F.min("customer"), F.max("customer"))
     bounds = [bound for _, *ends in sorted(files.collect(), key=lambda row: row[1:]) for bound in ends]
     assert len(bounds) > 2 and bounds == sorted(bounds)

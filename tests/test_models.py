@@ -162,7 +162,13 @@ def test_planted_oddities_rank_near_the_top(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.impute_product_category, queries.customer_segments, queries.forecast_daily_orders, queries.score_unusual_orders],
+    [
+        queries.impute_product_category,
+        queries.customer_segments,
+        queries.forecast_daily_orders,
+        queries.recommend_products,
+        queries.score_unusual_orders,
+    ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
     assert query(spark, awkward_dir).collect()

@@ -47,14 +47,16 @@ def test_rows_are_counted_across_tables(spark):
 
 
 def test_whole_rows_are_chosen_by_explicit_order(spark):
-    rows = spark.createDataFrame([("k", None, 1), ("k", "b", 3), ("k", "a", 2), (None, "z", None)], "key string, v string, at int")
+    values = [("k", None, 1), ("k", "b", 3), ("k", "a", 2), (None, "z", None)]
+    rows = spark.createDataFrame(values, "key string, v string, at int")
     assert rows_of(dedupe.keep_first(rows, ["key"])) == [("k", "a", 2), (None, "z", None)]
     assert rows_of(dedupe.keep_first(rows, ["key"], ["at"])) == [("k", None, 1), (None, "z", None)]
     assert rows_of(dedupe.keep_latest(rows, ["key"], ["at"])) == [("k", "b", 3), (None, "z", None)]
 
 
 def test_a_dimension_can_follow_source_order(spark):
-    rows = spark.createDataFrame([(" b", "zinc", 1), ("b", "alum", 2), ("a", None, 3), (None, "x", 4)], ["id", "name", "line"])
+    values = [(" b", "zinc", 1), ("b", "alum", 2), ("a", None, 3), (None, "x", 4)]
+    rows = spark.createDataFrame(values, ["id", "name", "line"])
     dimension = dimensions.Dimension("key", "id", {"name": title_text})
     assert rows_of(dimension.build(rows)) == [(1, "a", None), (2, "b", "Alum")]
     assert rows_of(dimension.build(rows, order_by=["line"])) == [(1, "a", None), (2, "b", "Zinc")]
@@ -64,7 +66,8 @@ def test_a_dimension_can_follow_source_order(spark):
 def test_days_outside_the_calendar_get_no_key(spark):
     calendar = dimensions.date_dimension(spark.createDataFrame([(date(2017, 1, 1),)], ["day"]), ["day"])
     rows = spark.createDataFrame([("2017-01-01 23:59:59",), ("2017-01-02 00:00:00",), ("never",)], ["at"])
-    assert rows_of(dimensions.resolve_date_keys(rows, calendar, {"key": "at"}), "key") == [(20170101,), (None,), (None,)]
+    resolved = dimensions.resolve_date_keys(rows, calendar, {"key": "at"})
+    assert rows_of(resolved, "key") == [(20170101,), (None,), (None,)]
 
 
 def test_sorting_is_by_code_point_with_nulls_last(spark):
@@ -137,7 +140,8 @@ def test_time_batches_hold_each_row_once(spark):
 def test_history_of_a_key_that_spans_ranges(spark, many_ranges):
     chance = random.Random(0)
     states = [("hot", at, chance.choice(["x", "y", None])) for at in [None, *range(0, 600, 2)]] + [("new", 50, None)]
-    versions = history.build_versions(spark.createDataFrame(states, "key string, valid_from int, v string"), "key", ["v"])
+    observed = spark.createDataFrame(states, "key string, valid_from int, v string")
+    versions = history.build_versions(observed, "key", ["v"])
 
     openings = [now for before, now in zip([None, *states], states) if before is None or before[::2] != now[::2]]
     numbers, expected = Counter(), []
@@ -152,7 +156,8 @@ def test_history_of_a_key_that_spans_ranges(spark, many_ranges):
         return max(started, default=None)
 
     probes = [(key, at) for key in ["hot", "new", "other", None] for at in [None, 50, 50, *range(-3, 610, 7)]]
-    found = history.lookup_as_of(spark.createDataFrame(probes, "key string, at int"), versions, "key", "at", ["version"])
+    asked = spark.createDataFrame(probes, "key string, at int")
+    found = history.lookup_as_of(asked, versions, "key", "at", ["version"])
     assert rows_of(found) == in_order((*probe, version_at(*probe)) for probe in probes)
 
 

@@ -32,7 +32,7 @@ def as_if_large(spark):
 def skewed(spark):
     """Rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    return spark.range(60_000, numPartitions=16).select(key.alias("key"), F.md5(F.col("id").cast("string")).alias("load"))
+    return spark.range(60_000, numPartitions=16).select(key, F.md5(F.col("id").cast("string"))).toDF("key", "load")
 
 
 @pytest.fixture

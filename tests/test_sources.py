@@ -1,3 +1,5 @@
+"""Readers and stores. The garbled texts and malformed files here are made up for the tests."""
+
 import csv
 import random
 from datetime import date, datetime
@@ -52,9 +54,10 @@ def test_stores_append_by_name_replace_and_drop(spark, store):
 
 
 def test_stores_keep_values_unchanged(spark, store):
+    long_text = " São 😀 '\"\r\n" * 5000
     values = [
         ("", Decimal("-0.01"), datetime(2017, 10, 15, 0, 30), date(2017, 10, 15), False),
-        (" São 😀 '\"\r\n" * 5000, Decimal("999999999999.99"), datetime(9999, 12, 31, 23, 59, 59), date(1900, 1, 1), True),
+        (long_text, Decimal("999999999999.99"), datetime(9999, 12, 31, 23, 59, 59), date(1900, 1, 1), True),
         (None, None, None, None, None),
     ]
     rows = spark.createDataFrame(values, "note string, amount decimal(14,2), at timestamp_ntz, day date, flag boolean")
@@ -106,7 +109,7 @@ def test_a_store_discards_only_versions_that_it_wrote(spark, tmp_path):
 
 def test_csv_exports_are_lossless_and_standard(spark, tmp_path):
     chance = random.Random(0)
-    texts = ["".join(chance.choices('a ,"\\\n\r\t#😀\ufeff', k=chance.randrange(1, 6))) for _ in range(2000)]
+    texts = ["".join(chance.choices('a ,"\\\n\r\t\0#😀\ufeff', k=chance.randrange(1, 6))) for _ in range(2000)]
     at = datetime(2017, 10, 15, 0, 30)
     values = [(first, at, last) for first, last in zip(texts, ["NA", "x\r\n" * 20_000, *texts])] + [(None, None, None)]
     rows = spark.createDataFrame(values, "first string, at timestamp_ntz, last string")

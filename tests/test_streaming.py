@@ -57,7 +57,9 @@ def test_repeats_are_dropped_across_restarts(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(target), "order_id") == [("o1",), ("o1",), (None,)]
 
 
-def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run, tiny_delivery):
+def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run, tiny_delivery, monkeypatch):
+    hot_at_each_start = iter([{"o1": 1, None: 0}, {"o2": 2}])
+    monkeypatch.setattr("starmart.streaming.staging.find_hot_keys", lambda *_: next(hot_at_each_start))
     sources = [tables.RAW_ORDERS, tables.RAW_ITEMS, tables.RAW_PAYMENTS]
     raw = list(tiny_delivery.read(sources).values())
     orders, items, payments = (rows.collect() for rows in raw)
