@@ -1,13 +1,11 @@
-"""Telling each file's header from its data, and judging the header."""
+"""Choosing files, and judging their headers."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import BYTE_ORDER_MARK, split_record
 from starmart.functions.text import header_name
-from starmart.operators.joins import splittable_join
 
 
 def csv_files(records: DataFrame, prefix: str = "") -> DataFrame:
@@ -16,29 +14,6 @@ def csv_files(records: DataFrame, prefix: str = "") -> DataFrame:
     return records.where(name.startswith(prefix) & name.endswith(".csv") & ~name.contains("/"))
 
 
-def file_headers(records: DataFrame) -> DataFrame:
-    """Each file's first non-empty record: its number ``header_no``, its fields ``header`` and their count ``width``."""
-    firsts = (
-        records.where(~F.col("record_text").isin("", BYTE_ORDER_MARK))
-        .groupBy("file_name")
-        .agg(F.min("record_no").alias("header_no"), F.min_by("record_text", "record_no").alias("text"))
-    )
-    header = split_record(F.regexp_replace("text", rf"\A{BYTE_ORDER_MARK}", ""))
-    return firsts.select("file_name", "header_no", header.alias("header")).withColumn("width", F.array_size("header"))
-
-
-def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
-    """The non-empty records after each header, split into ``fields``, with their file's columns of ``headers``.
-
-    Pass stored headers: Spark then knows their size, and while that is small it leaves the records where they are.
-    """
-    return (
-        splittable_join(records.where(F.col("record_text") != ""), headers, "file_name")
-        .where(F.col("record_no") > F.col("header_no"))
-        .withColumn("fields", split_record("record_text"))
-    )
-
-
 def header_fields(headers: DataFrame) -> DataFrame:
     """One row per field of each header, with its ``position`` from 1 and its ``raw_name``."""
     fields = headers.select("*", F.posexplode("header").alias("position", "raw_name"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.findings import report
 from starmart.functions.cells import BYTE_ORDER_MARK, missing_to_null, split_record
-from starmart.landing.files import data_records, file_headers, header_fields
+from starmart.landing.files import header_fields
 from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import top_per_group
+from starmart.sources.records import data_records, file_headers
 from starmart.sources.scratch import materialize
 from starmart.sources.stores import TableStore
 

@@ -7,7 +7,7 @@ from starmart.plans import tables
 from starmart.plans.staging import REQUIRED_COLUMNS
 from starmart.sources.folders import scratch_store
 from starmart.sources.locations import Location
-from starmart.sources.records import RECORDS, read_records
+from starmart.sources.records import RECORDS, file_headers, read_records
 
 # The source that a delivered file belongs to, by the start of its name.
 FILE_SOURCES = {
@@ -37,13 +37,13 @@ def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse column name of each header field, flagged where two fields of a file would share it."""
-    return files.normalize_headers(files.file_headers(_records(spark, data_dir)), tables.MERCHANT_NAMES)
+    return files.normalize_headers(file_headers(_records(spark, data_dir)), tables.MERCHANT_NAMES)
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file of a known source lacks, and has in excess, of the columns that cleaning needs."""
     required = {name: REQUIRED_COLUMNS[source.name] for name, source in FILE_SOURCES.items()}
-    return files.check_headers(files.file_headers(_records(spark, data_dir)), required, tables.MERCHANT_NAMES)
+    return files.check_headers(file_headers(_records(spark, data_dir)), required, tables.MERCHANT_NAMES)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

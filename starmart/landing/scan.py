@@ -9,11 +9,12 @@ from starmart.findings import report
 from starmart.functions.cells import missing_to_null
 from starmart.functions.money import MONEY
 from starmart.functions.text import strip_text
-from starmart.landing.files import column_names, data_records, file_headers
+from starmart.landing.files import column_names
 from starmart.operators.columns import drop_null_rows
 from starmart.operators.dedupe import keep_first
 from starmart.operators.ordering import number_rows
 from starmart.session import concurrently
+from starmart.sources.records import data_records, file_headers
 from starmart.sources.scratch import materialize
 from starmart.sources.stores import TableStore
 

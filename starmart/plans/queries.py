@@ -4,7 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.joins import join_details, lookup
+from starmart.functions.times import day_of
+from starmart.operators.columns import union_all
+from starmart.operators.joins import having_match, lookup
 from starmart.plans import dimensions, facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
 from starmart.plans.marketplace import Marketplace, OrderBook
@@ -73,14 +75,14 @@ def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One calendar row per day that occurs in a transaction."""
-
-    def times(book: OrderBook) -> DataFrame:
-        paid = staging.usable_payments(book.payments).select("order_id").distinct()
-        deadlines = staging.usable_items(book.items).select("order_id", tables.SHIPPING_LIMIT).distinct()
-        return join_details(book.orders, [paid, deadlines], "order_id", hot=book.hot)
-
-    return dimensions.transaction_calendar(Marketplace.from_folder(spark, data_dir).per_order(times))
+    """One calendar row per day that occurs in a transaction, found without multiplying the transactions out."""
+    market = Marketplace.from_folder(spark, data_dir)
+    dated = [
+        (staging.classify_orders(market.orders_clean), tables.ORDER_TIMES),
+        (staging.item_details(market.items_clean), [tables.SHIPPING_LIMIT]),
+    ]
+    days = union_all(rows.select("order_id", *map(day_of, times)).distinct() for rows, times in dated)
+    return dimensions.transaction_calendar(having_match(days, market.orders, "order_id"))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.cells import count_fields, missing_to_null
 from starmart.functions.names import column
+from starmart.functions.text import empty_to_null
 from starmart.functions.times import TIME_FORMAT
 from starmart.operators.columns import normalize_columns
+from starmart.sources.locations import Location
+from starmart.sources.records import data_records, file_headers, is_boundary, join_lines
+from starmart.sources.scratch import materialize
 
 # UTF-8 with a header, doubled quotes, line breaks allowed inside quotes, and no trimming. Spark's defaults would
 # escape with backslashes, misread a NUL beside a quote, trim text on writing and put a T in timestamps.
@@ -24,44 +28,65 @@ CSV_DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
+# The largest file that one task may read alone.
+WHOLE_FILE_BYTES = 512 << 20
+
 OVERLONG = "_overlong"
 _IRREGULAR = "_irregular_record"
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder of parts with one header, as text columns plus the flag ``OVERLONG``.
 
-    The flag marks records with more fields than the header; short records are padded with nulls. Each file is one
-    task unless ``multi_line`` is false, which promises that no field holds a line break and lets Spark split files.
+    The flag marks records with more fields than the header; short records are padded with nulls.
+
+    Spark's reader gives a whole file to one task if its fields may hold line breaks. So large files are first searched
+    for such fields: without any the reader may split them, and with some their records are rebuilt from lines.
     """
-    options = {**CSV_DIALECT, "multiLine": multi_line}
-    untyped = spark.read.options(**options).csv(path)
+    untyped = spark.read.options(**CSV_DIALECT).csv(path)
     if not untyped.columns:
         raise ValueError(f"{path} has no header")
-    records = spark.read.options(**options).csv(
-        path,
-        schema=StructType([*untyped.schema]).add(_IRREGULAR, "string"),
-        columnNameOfCorruptRecord=_IRREGULAR,
-        enforceSchema=len(untyped.inputFiles()) == 1,
-    )
-    overlong = F.col(_IRREGULAR).isNotNull() & (count_fields(_IRREGULAR) > len(untyped.columns))
-    # Spark parses only the fields that a query uses, and then cannot tell how many a record has.
-    whole_record_read = F.array_size(F.array_compact(F.array(*map(column, untyped.columns)))) >= 0
-    return records.withColumn(OVERLONG, overlong & whole_record_read).drop(_IRREGULAR)
+    is_small = Location(spark, path).largest_file_size() <= WHOLE_FILE_BYTES
+    lines = spark.read.text(path, lineSep="\n")
+    if is_small or lines.where(is_boundary(F.col("value"))).isEmpty():
+        return _parse_files(untyped, path, multi_line=is_small)
+    return _parse_records(materialize(join_lines(lines)), untyped.columns, path)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a source by normalised header name, with missing-value spellings as null and text untrimmed.
 
     Columns named in ``types`` take those types and any others stay text. A record with too many fields, or a value
     that does not fit its type, fails the job that reads it rather than silently losing data.
     """
-    records = normalize_columns(read_csv_text(spark, path, multi_line))
+    records = normalize_columns(read_csv_text(spark, path))
     well_formed = F.assert_true(~F.col(OVERLONG), f"{path} has a record with more fields than its header").isNull()
     names = [name for name in records.columns if name != OVERLONG]
     return records.where(well_formed).select(*(_typed(name, types.get(name, "string"), path) for name in names))
 
 
+def _parse_files(untyped: DataFrame, path: str, multi_line: bool) -> DataFrame:
+    records = untyped.sparkSession.read.options(**CSV_DIALECT).csv(
+        path,
+        schema=StructType([*untyped.schema]).add(_IRREGULAR, "string"),
+        columnNameOfCorruptRecord=_IRREGULAR,
+        enforceSchema=len(untyped.inputFiles()) == 1,
+        multiLine=multi_line,
+    )
+    overlong = F.col(_IRREGULAR).isNotNull() & (count_fields(_IRREGULAR) > len(untyped.columns))
+    # Spark parses only the fields that a query uses, and then cannot tell how many a record has.
+    whole_record_read = F.concat_ws("", *map(column, untyped.columns)) >= ""
+    return records.withColumn(OVERLONG, overlong & whole_record_read).drop(_IRREGULAR)
+
+
+def _parse_records(records: DataFrame, names: list[str], path: str) -> DataFrame:
+    headers = materialize(file_headers(records))
+    if headers.select("header").distinct().count() > 1:
+        raise ValueError(f"The parts of {path} differ in their header")
+    values = [empty_to_null(F.get("fields", index)).alias(name) for index, name in enumerate(names)]
+    return data_records(records, headers).select(*values, (F.array_size("fields") > len(names)).alias(OVERLONG))
+
+
 def _typed(name: str, kind: str, path: str) -> Column:
     text = missing_to_null(name)
     if kind == "string":

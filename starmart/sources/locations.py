@@ -31,6 +31,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
 
+    def largest_file_size(self) -> int:
+        """The bytes of this file, or of the largest one directly inside this folder."""
+        return max((status.getLen() for status in self._files.listStatus(self._hadoop_path)), default=0)
+
     def create_marker(self) -> None:
         """Create an empty file here, and fail if there already is one."""
         self._files.create(self._hadoop_path, False).close()

@@ -1,4 +1,8 @@
-"""Reading a folder of CSV files of unknown and differing layouts as one table of raw records."""
+"""CSV files of any layout as one table of raw records.
+
+Files are read as lines, which Spark splits among tasks however large a file is. Lines that belong to one record,
+because a quoted field holds a line break, are then put together again.
+"""
 
 import logging
 import re
@@ -7,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import BYTE_ORDER_MARK, QUOTED_TEXT
+from starmart.functions.cells import BYTE_ORDER_MARK, QUOTED_TEXT, split_record
 from starmart.operators.columns import literal_rows, union_all
 from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import running_totals
@@ -23,11 +27,9 @@ _CLOSES_FIELD = rf'\A{QUOTED_TEXT}"(?:,|\r?\z)'
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of each ``*.csv`` file directly inside the folder, which may be missing.
+    """The records of each ``*.csv`` file directly inside the folder, which may be missing.
 
-    ``record_no`` is the line on which the record starts. Every file also gets an empty record 0, so that an empty
-    file is still seen. Files are read as lines, which Spark splits among tasks however large a file is; lines that
-    belong to one record because a quoted field holds a line break are then put together again.
+    Every file also gets an empty record 0, so that an empty file is still seen.
     """
     location = Location(spark, folder)
     if not location.exists():
@@ -36,23 +38,27 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = len(re.split("/+", location.uri)) + 1
     names = [unquote(steps[-1]) for path in text.inputFiles() if len(steps := re.split("/+", path)) == depth]
-    lines = text.where(F.array_size(F.split("_metadata.file_path", "/+")) == depth).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    return union_all([_join_lines(lines), spark.createDataFrame([(name, 0, "") for name in names], RECORDS.schema)])
+    records = join_lines(text.where(F.array_size(F.split("_metadata.file_path", "/+")) == depth))
+    return union_all([records, spark.createDataFrame([(name, 0, "") for name in names], RECORDS.schema)])
 
 
-def _is_boundary(line: Column) -> Column:
-    """Whether a line starts or ends a record of several lines. A stray quote in unquoted text does neither."""
+def is_boundary(line: Column) -> Column:
+    """Whether a line starts or ends a record of several lines. A stray quote within unquoted text does neither."""
     return (F.regexp_count(line, F.lit('"')) % 2 == 1) & (line.rlike(_OPENS_FIELD) | line.rlike(_CLOSES_FIELD))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Pair up each file's boundary lines, and make one record of each pair and the lines between."""
-    lines = lines.withColumn("boundary", _is_boundary(F.col("line")).cast("int"))
+def join_lines(text: DataFrame) -> DataFrame:
+    """Turn what ``spark.read.text`` returns into records, each numbered by the line on which it starts.
+
+    A file's boundary lines are paired up, and each pair makes one record with the lines between.
+    """
+    lines = text.select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        is_boundary(F.col("value")).cast("int").alias("boundary"),
+    )
     lines = running_totals(lines, ["file_name", "block", "place"], {"lines": F.lit(1), "boundaries": "boundary"})
     files = lines.groupBy("file_name").agg(
         (F.min("lines") - 1).alias("lines_before"),
@@ -76,3 +82,26 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
     records = union_all([lines.where(F.col("pair").isNull()), joined])
     return records.select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record_text"))
+
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """Each file's first non-empty record: its number ``header_no``, its fields ``header`` and their count ``width``."""
+    firsts = (
+        records.where(~F.col("record_text").isin("", BYTE_ORDER_MARK))
+        .groupBy("file_name")
+        .agg(F.min("record_no").alias("header_no"), F.min_by("record_text", "record_no").alias("text"))
+    )
+    header = split_record(F.regexp_replace("text", rf"\A{BYTE_ORDER_MARK}", ""))
+    return firsts.select("file_name", "header_no", header.alias("header")).withColumn("width", F.array_size("header"))
+
+
+def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """The non-empty records after each header, split into ``fields``, with their file's columns of ``headers``.
+
+    Pass stored headers: Spark then knows their size, and while that is small it leaves the records where they are.
+    """
+    return (
+        splittable_join(records.where(F.col("record_text") != ""), headers, "file_name")
+        .where(F.col("record_no") > F.col("header_no"))
+        .withColumn("fields", split_record("record_text"))
+    )

@@ -17,7 +17,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_from_files_to_a_database_and_a_live_board(spark, tiny_delivery, awkward_dir, tmp_path):
     root, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
     assert main(["star", root]) == 1
-    assert main(["stage", tiny_delivery.folder, root, "--single-line", "--grain", "source"]) == 0
+    assert main(["stage", tiny_delivery.folder, root, "--grain", "source"]) == 0
     assert main(["publish", root, "--grain", "source"]) == 0
     assert main(["cluster", root]) == 0
     assert main(["merge", "orders", f"{awkward_dir}/order_updates.parquet", root]) == 0

@@ -1,6 +1,8 @@
 """The shape of physical plans: what must hold for them to work on a cluster, and when one key has most rows."""
 
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,20 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, capsys):
     payment_mix(spark, sample_dir).explain("formatted")
     item_scan = re.search(r"raw_order_items.*\nPushedFilters: (.*)\nReadSchema: (.*)", capsys.readouterr().out)
     assert "IsNotNull(price)" in item_scan[1] and "freight_value" not in item_scan[2]
+
+
+def test_numbering_survives_the_loss_of_all_shuffle_output(spark, as_if_large, skewed):
+    """Forgetting an executor's map output is what Spark does when it loses one. Here that happens in mid-stage."""
+    environment, tracker = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
+    rows, struck = skewed.distinct().select("key"), []
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}), ThreadPoolExecutor() as pool:
+        numbering = pool.submit(ordering.number_rows, rows, "n")
+        while not numbering.done():
+            for job in filter(None, map(tracker.getJobInfo, tracker.getActiveJobsIds())):
+                stage = tracker.getStageInfo(max(job.stageIds))
+                if stage and stage.numTasks == 200 and stage.numCompletedTasks and stage.stageId not in struck:
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                    struck.append(stage.stageId)
+            time.sleep(0.01)
+    assert any(tracker.getStageInfo(stage).currentAttemptId for stage in struck)
+    assert rows_of(numbering.result()) == [(number, *row) for number, row in enumerate(rows_of(rows), 1)]

@@ -37,6 +37,12 @@ def store(request, spark, tmp_path):
         yield FolderStore(spark, str(tmp_path))
 
 
+@pytest.fixture(params=["small files", "large files"])
+def any_file_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr("starmart.sources.csv.WHOLE_FILE_BYTES", 0)
+
+
 def test_stores_append_by_name_replace_and_drop(spark, store):
     rows = spark.createDataFrame([(1, "a", "b")], "id int, x string, y string")
     assert not store.exists("things")
@@ -126,14 +132,15 @@ def test_csv_exports_are_lossless_and_standard(spark, tmp_path):
     assert sorted(seen) == sorted([str(value or "") for value in row] for row in values)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("quoted", ["3,,", '3,\n""\n,'])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_only_records_with_too_many_fields_are_flagged(spark, tmp_path, multi_line, line_end):
+def test_only_records_with_too_many_fields_are_flagged(spark, tmp_path, any_file_size, line_end, quoted):
     path = tmp_path / "source.csv"
-    path.write_bytes(line_end.join(["a,b", "1,x", "2", '"3,,"', "", "4,x,", "5,x,y", ","]).encode())
-    records = read_csv_text(spark, str(path), multi_line)
+    path.write_bytes(line_end.join(["\ufeffa,b", "1,x", "2", f'"{quoted}"', "", "4,x,", "5,x,y", ","]).encode())
+    records = read_csv_text(spark, str(path))
     assert rows_of(records.where(OVERLONG), "a") == [("4",), ("5",)]
-    assert rows_of(records.where(~F.col(OVERLONG)), "a", "b") == [("1", "x"), ("2", None), ("3,,", None), (None, None)]
+    expected = [("1", "x"), ("2", None), (quoted.replace('""', '"'), None), (None, None)]
+    assert rows_of(records.where(~F.col(OVERLONG)), "a", "b") == expected
     assert tuple(records.agg(F.count("*"), F.count_if(OVERLONG)).first()) == (6, 2)
 
 
@@ -152,8 +159,8 @@ def test_bad_records_fail_the_read(spark, tmp_path, record, complaint):
         read_csv(spark, str(path), {"count": "int"}).collect()
 
 
-def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, any_file_size):
+    (tmp_path / "one.csv").write_text('a,b\n1,"2\n"\n')
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, str(tmp_path), {}).collect()
