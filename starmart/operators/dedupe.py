@@ -1,11 +1,12 @@
 """Choosing one row, or one value, for each key.
 
 ``dropDuplicates`` and ``first`` pick whichever row comes first in a partition. These pick by an explicit order, so
-results repeat. All are aggregates: each task reduces a key to one candidate before the shuffle.
+results repeat. They are aggregates: each task reduces a key to one candidate before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,5 +40,19 @@ def most_frequent(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return keep_first(counts, keys, ["_rarity"]).drop("_rarity")
 
 
+def thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """Drop those exact repeats that lie close together in a partition, without a shuffle.
+
+    A batch ``distinct`` does this much by itself. A streaming one does not, and sends all copies of a row to one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def _winning_rows(rows: DataFrame, keys: Sequence[str], winner: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*").select(*rows.columns)

@@ -1,7 +1,8 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
 There are no broadcast hints here. Spark broadcasts a side whose size is under its threshold, and otherwise shuffles
-both, in which case adaptive execution cuts an oversized partition into many tasks.
+both, in which case adaptive execution cuts an oversized partition into many tasks. Spark cannot foresee that an
+aggregate will be small, so callers store such a side first; the large side then needs no shuffle.
 """
 
 from collections.abc import Sequence

@@ -33,20 +33,26 @@ def build_star(
     """
     require_all_columns(staged, {spec.name: spec.columns for spec in star_inputs(grain)})
     transactions = staged["transactions_clean"]
+    spark = transactions.sparkSession
     star = dict(finished or {})
 
     def build(**plans: Callable[[], DataFrame]) -> None:
         missing = [name for name in plans if name not in star]
-        star.update(map_concurrently(transactions.sparkSession, lambda name: keep(name, plans[name]()), missing))
+        star.update(map_concurrently(spark, lambda name: keep(name, plans[name]()), missing))
 
-    build(
+    build_dimensions = partial(
+        build,
         dim_customer=lambda: dimensions.CUSTOMER.build(staged["customers_clean"]),
         dim_merchant=lambda: dimensions.MERCHANT.build(staged["merchants_clean"]),
         dim_product=lambda: dimensions.PRODUCT.build(staged["products_clean"]),
         dim_payment_type=lambda: dimensions.payment_type_dimension(transactions),
         dim_date=lambda: dimensions.transaction_calendar(transactions),
     )
-    build(fact_orders=lambda: facts.order_fact(facts.key_orders(_order_summary(staged, grain)), star["dim_customer"]))
+    if "fact_orders" in star:
+        build_dimensions()
+    else:
+        _, orders = concurrently(spark, [build_dimensions, lambda: facts.key_orders(_order_summary(staged, grain))])
+        build(fact_orders=lambda: facts.order_fact(orders, star["dim_customer"]))
     if any(spec.name not in star for spec in tables.DETAIL_FACTS):
         item_lines, payment_lines = _detail_lines(staged, star, grain)
         build(

@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Above 2,000 shuffle partitions Spark otherwise reports average block sizes, and no longer sees a hot key to split.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A refresh generates far more than the 100 classes that Spark keeps compiled by default, and uses many again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Noting the Python call site of every column expression slows down the building of wide plans.
@@ -21,7 +23,7 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that suits the jobs, which work on any other too. Under ``spark-submit`` give no ``master``."""
+    """Return a session that suits the jobs. Under ``spark-submit`` give no ``master``."""
     builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)

@@ -48,6 +48,10 @@ class FolderStore:
         self._options = CSV_DIALECT if file_format == "csv" else {}
         self._written: dict[str, list[str]] = {}
 
+    def names(self) -> list[str]:
+        """The tables that were ever written here, dropped ones included."""
+        return [name for name in self._root.children() if self._entries(name)]
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cells import BYTE_ORDER_MARK, QUOTED_TEXT, split_record
 from starmart.operators.columns import literal_rows, union_all
-from starmart.operators.joins import splittable_join
+from starmart.operators.joins import lookup, splittable_join
 from starmart.operators.ordering import running_totals
 from starmart.schema import TableSpec
 from starmart.sources.locations import Location
+from starmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,41 +44,24 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_boundary(line: Column) -> Column:
-    """Whether a line starts or ends a record of several lines. A stray quote within unquoted text does neither."""
+    """Whether a line could start or end a record of several lines."""
     return (F.regexp_count(line, F.lit('"')) % 2 == 1) & (line.rlike(_OPENS_FIELD) | line.rlike(_CLOSES_FIELD))
 
 
 def join_lines(text: DataFrame) -> DataFrame:
-    """Turn what ``spark.read.text`` returns into records, each numbered by the line on which it starts.
-
-    A file's boundary lines are paired up, and each pair makes one record with the lines between.
-    """
-    lines = text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-        is_boundary(F.col("value")).cast("int").alias("boundary"),
-    )
-    lines = running_totals(lines, ["file_name", "block", "place"], {"lines": F.lit(1), "boundaries": "boundary"})
-    files = lines.groupBy("file_name").agg(
-        (F.min("lines") - 1).alias("lines_before"),
-        F.min(F.col("boundaries") - F.col("boundary")).alias("boundaries_before"),
-        F.floor(F.sum("boundary") / 2).alias("pairs"),
-    )
-    seen = F.col("boundaries") - F.col("boundaries_before")
-    pair = F.ceil(seen / 2)
-    in_pair = ((seen % 2 == 1) | (F.col("boundary") == 1)) & (pair <= F.col("pairs"))
-    lines = splittable_join(lines, files, "file_name").select(
-        "file_name",
-        (F.col("lines") - F.col("lines_before")).alias("record_no"),
-        "line",
-        F.when(in_pair, pair).alias("pair"),
+    """Turn what ``spark.read.text`` returns into records, each numbered by the line on which it starts."""
+    lines = _pair_boundaries(
+        text.select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
     joined = (
         lines.where(F.col("pair").isNotNull())
-        .groupBy("file_name", "pair")
+        .groupBy("file_name", "stretch", "pair")
         .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "\n").alias("line"))
     )
     records = union_all([lines.where(F.col("pair").isNull()), joined])
@@ -105,3 +89,29 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
         .where(F.col("record_no") > F.col("header_no"))
         .withColumn("fields", split_record("record_text"))
     )
+
+
+def _pair_boundaries(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record_no``, and those from an opening boundary to the next one a common ``pair``.
+
+    After a boundary that can only close, no field is open, so pairs are counted afresh in each ``stretch`` up to such a
+    line. A boundary that is left over at the end of its stretch, like the inch mark in ``32",black``, is plain text.
+    """
+    line = F.col("line")
+    flags = {"boundary": is_boundary(line), "closer": is_boundary(line) & ~line.rlike(_OPENS_FIELD)}
+    lines = lines.withColumns({name: flag.cast("int") for name, flag in flags.items()})
+    counters = {"lines": F.lit(1), "boundaries": "boundary", "closers": "closer"}
+    lines = running_totals(lines, ["file_name", "block", "place"], counters)
+    lines = materialize(lines.withColumn("stretch", F.col("closers") - F.col("closer")))
+
+    files = materialize(lines.groupBy("file_name").agg(F.min("lines").alias("first_line")))
+    stretches = (
+        lines.where(F.col("boundary") == 1)
+        .groupBy("file_name", "stretch")
+        .agg(F.min("boundaries").alias("first_boundary"), F.floor(F.count("*") / 2).alias("pairs"))
+    )
+    lines = splittable_join(lookup(lines, files, *files.columns), stretches, ["file_name", "stretch"], "left")
+    seen = F.col("boundaries") - F.col("first_boundary") + 1
+    pair = F.ceil(seen / 2)
+    in_pair = ((seen % 2 == 1) | (F.col("boundary") == 1)) & (pair <= F.col("pairs"))
+    return lines.withColumns({"record_no": F.col("lines") - F.col("first_line") + 1, "pair": F.when(in_pair, pair)})

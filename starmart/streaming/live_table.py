@@ -17,7 +17,8 @@ class LiveTable:
     """Each batch appends the rows that it changed, and a key's row from the latest batch counts.
 
     So a batch costs what it changes rather than the size of the table, and a batch written twice does no harm.
-    Outdated rows are cleared out every ``compact_every`` batches.
+    Outdated rows are cleared out every ``compact_every`` batches. Batch numbers come from the stream's checkpoint, so
+    a new checkpoint needs a new table.
     """
 
     store: FolderStore

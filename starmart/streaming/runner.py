@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmart.operators.dedupe import thin_out_repeats
 from starmart.schema import TableSpec
 from starmart.session import session_settings
 
@@ -33,9 +34,9 @@ class Inbox:
     batch_bytes: int = 4 << 30
 
     def stream(self) -> DataFrame:
-        """Each file's rows once, as it arrives."""
+        """Each file's rows as it arrives. Some exact repeats are dropped here already; no job counts them."""
         reader = self.spark.readStream.schema(self.table.schema)
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder)
+        return thin_out_repeats(reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder))
 
     def backlog(self) -> DataFrame:
         """All rows that have arrived so far."""

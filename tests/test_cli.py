@@ -35,6 +35,16 @@ def test_from_files_to_a_database_and_a_live_board(spark, tiny_delivery, awkward
     assert warehouse.staging.exists("orders_clean") and not warehouse.analytics.exists("fact_orders")
 
 
+def test_current_and_superseded_folders_are_listed(spark, tmp_path, capsys):
+    analytics = Warehouse(spark, str(tmp_path)).analytics
+    for name in ("kept", "kept", "dropped"):
+        analytics.replace(name, spark.range(1))
+    analytics.drop("dropped")
+    for option, expected in [([], ["kept/v000002"]), (["--superseded"], ["dropped/v000001", "kept/v000001"])]:
+        assert main(["folders", str(tmp_path), *option]) == 0
+        assert capsys.readouterr().out.split() == [f"{tmp_path}/analytics/{folder}" for folder in expected]
+
+
 def test_sources_may_have_other_file_names(tiny_delivery, capsys):
     arguments = ["validate", tiny_delivery.folder, "--require", "catalogue"]
     assert main(arguments) == 1

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import joins, ordering, skew
+from starmart.operators import dedupe, joins, ordering, skew
 from starmart.plans import queries
 from starmart.quality.queries import join_fanout_audit
 from starmart.reports.queries import merchant_scorecard, open_order_backlog, payment_mix
@@ -62,6 +62,12 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(as_if_large, skew
     assert "skew=true" in regrouped(joins.lookup(skewed, sizes, "key", "count"))
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark, as_if_large, skewed, final_plan):
+    settings = {"spark.sql.shuffle.partitions": "2100", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, {**settings, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        assert re.search("AQEShuffleRead.*skewed", final_plan(joins.lookup(skewed, spark.range(9).toDF("key"), "key")))
+
+
 def test_the_hot_right_side_of_a_left_join_is_split(spark, as_if_large, skewed, final_plan):
     assert "skew=true" in final_plan(joins.join_details(spark.range(9000).toDF("key"), [skewed], "key", "left"))
 
@@ -70,6 +76,11 @@ def test_equal_rows_are_numbered_by_many_tasks(as_if_large, skewed):
     assert largest_share(ordering.number_rows(skewed.select("key"), "n"), F.input_file_name()) < 0.1
 
 
+def test_copies_are_thinned_out_within_their_partitions(skewed):
+    keys = rows_of(dedupe.thin_out_repeats(skewed.select("key").replace(0, None)))
+    assert (keys.count((None,)), len(set(keys))) == (16, 40_001)
+
+
 def test_top_rows_are_chosen_before_the_shuffle(as_if_large, skewed, final_plan):
     assert re.search("WindowGroupLimit.*Partial", final_plan(ordering.top_per_group(skewed, ["key"], ["load"], 3, "n")))
 

@@ -167,7 +167,8 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, any_file
 
 
 def test_files_become_records_also_when_tasks_split_them(spark, tmp_path):
-    notes = [f'{line},"one\n""two""\r\n\nthree","and\nfour"' if line % 3 else f'{line},12" pipe,' for line in range(90)]
+    endings = ['"one\n""two""\r\n\nthree","and\nfour"', '12" pipe,', '32",black', 'x,"\n"', '"a,\nb,",y', '"p",q']
+    notes = [f"{line},{ending}" for line, ending in enumerate(random.Random(0).choices(endings, k=200))]
     files = {"notes é+1%.csv": ["id,a,b", *notes], "open.csv": ["a", '"never closed', "b"], "void.csv": []}
     folder = tmp_path / "landing zone"
     (folder / "year=2017").mkdir(parents=True)
