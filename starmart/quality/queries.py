@@ -78,7 +78,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated and null values of the staging tables' primary keys."""
     keyed = [table for table in tables.STAGING_TABLES if table.primary_key]
-    return constraints.check_unique(Marketplace.from_folder(spark, data_dir).staged(keyed), keyed).drop("column_name")
+    staged = Marketplace.from_folder(spark, data_dir).staged(keyed)
+    return constraints.check_unique(staged, [(table.name, table.primary_key) for table in keyed]).drop("column_name")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,14 @@ class ForeignKey(NamedTuple):
     parent_table: str
     parent_column: str
 
+    @property
+    def child(self) -> tuple[str, str]:
+        return self.table, self.column
+
+    @property
+    def parent(self) -> tuple[str, str]:
+        return self.parent_table, self.parent_column
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -123,6 +123,16 @@ def test_every_kind_of_violation_is_counted(spark):
     ]
 
 
+@pytest.mark.parametrize("odd_one", [0, 63, 64, -1, -64, 2**62])
+def test_a_single_violation_among_many_keys_is_found(spark, odd_one):
+    parent = TableSpec("parent", {"id": "bigint"}, "id")
+    child = TableSpec("child", {"id": "bigint"}, "id", parents={"id": parent})
+    sound = spark.range(-200, 200).where(F.col("id") != odd_one)
+    tables = {"parent": sound, "child": sound.union(spark.range(2).select(F.lit(odd_one)))}
+    found = rows_of(constraints.constraint_violations(tables, [parent, child]))
+    assert found == [("child", "id", "foreign_key", 2), ("child", "id", "unique", 2)]
+
+
 def test_a_diff_tells_added_changed_and_removed(spark):
     before = spark.createDataFrame([(1, None, "x"), (2, None, "x"), (3, "a", "x")], "id int, a string, b string")
     after = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (4, None, None)], before.schema)
