@@ -1,4 +1,7 @@
-"""Dry runs: each job applied to a folder of raw Parquet tables in a scratch warehouse, returning what it stored."""
+"""Dry runs: each job applied to a folder of raw tables in a scratch warehouse, returning what it stored."""
+
+from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +47,19 @@ def publish_checked_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.fillna(0).groupBy("table_name").sum().toDF(*counts.columns)
 
 
-def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver staging and the star to an embedded database. Returns each table's rows and nulls as read back."""
+def load_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Deliver staging and the star to a database. Returns each table's rows and nulls as read back.
+
+    Without a JDBC ``url`` that is an embedded one, for local mode only. With one, its tables are really replaced.
+    """
     warehouse = Warehouse.scratch(spark)
     staged = store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(tables.STAGING_TABLES))
-    with embedded_database(spark) as url:
+    with nullcontext(url) if url else embedded_database(spark) as address:
 
-        def load(schema: str, deliver, rows: dict[str, DataFrame]) -> DataFrame:
-            target = JdbcStore(spark, url, schema)
+        def load(schema: str, deliver: Callable, rows: dict[str, DataFrame]) -> DataFrame:
+            target = JdbcStore(spark, address, schema, options)
             deliver(rows, target)
             profile = for_each_table(map_concurrently(spark, target.read, rows), profile_table)
             return materialize(profile.select(F.lit(schema).alias("schema_name"), "*").drop("column_count"))

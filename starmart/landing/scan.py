@@ -50,14 +50,14 @@ def scan_files(records: DataFrame, types: Mapping[str, str], quarantine: TableSt
         value = F.col(name)
         fits = value.rlike(_NUMBER_SHAPES[kind]) if kind in _NUMBER_SHAPES else value.try_cast(kind).isNotNull()
         reason = reason.when(value.isNotNull() & ~fits, f"bad {name}")
-    judged = bind_columns(records, headers, list(types)).withColumn("reason", reason)
+    screened = bind_columns(records, headers, list(types)).withColumn("reason", reason)
     is_rejected = F.col("reason").isNotNull()
     typed = [F.col(name).try_cast(kind).alias(name) for name, kind in types.items()]
-    judged = materialize(
-        judged.select(*_ORIGIN, *typed, F.when(is_rejected, F.col("record_text")).alias("record_text"), "reason")
+    screened = materialize(
+        screened.select(*_ORIGIN, *typed, F.when(is_rejected, F.col("record_text")).alias("record_text"), "reason")
     )
 
-    rejected = judged.where(is_rejected).select(*_ORIGIN, "record_text", "reason")
+    rejected = screened.where(is_rejected).select(*_ORIGIN, "record_text", "reason")
     lacking = headers.select("file_name", F.array_except(F.lit(list(types)), column_names()).alias("missing_columns"))
     lacking = lacking.where(F.array_size("missing_columns") > 0)
     concurrently(
@@ -67,7 +67,7 @@ def scan_files(records: DataFrame, types: Mapping[str, str], quarantine: TableSt
             lambda: report(lacking, quarantine, INCOMPLETE, "{file_name} lacks the columns {missing_columns}"),
         ],
     )
-    return judged.where(~is_rejected).select(*_ORIGIN, *types)
+    return screened.where(~is_rejected).select(*_ORIGIN, *types)
 
 
 def first_record_per_key(records: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

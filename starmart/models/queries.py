@@ -1,4 +1,4 @@
-"""The models, trained and applied on a folder of raw Parquet tables."""
+"""The models, trained and applied on a folder of raw tables."""
 
 from datetime import date, datetime
 

@@ -17,6 +17,9 @@ from starmart.plans import facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
 from starmart.plans.tables import PURCHASED, SHIPPING_LIMIT
 from starmart.schema import TableSpec
+from starmart.sources.csv import read_csv
+from starmart.sources.locations import Location
+from starmart.sources.scratch import materialize
 
 _SEQUENCE = ["payment_sequential"]
 
@@ -47,8 +50,16 @@ class Marketplace:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Marketplace:
-        """Read each raw table from ``<data_dir>/<name>.parquet`` when it is first needed."""
-        return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+        """Read each raw table when it is first needed, from ``<name>.parquet`` or else ``<name>.csv``."""
+        declared = {spec.name: spec.columns for spec in (*tables.ALL_SOURCES, *tables.FEEDS)}
+
+        def read(name: str) -> DataFrame:
+            parquet, csv = (Location(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "csv"))
+            if csv.exists() and not parquet.exists():
+                return materialize(read_csv(spark, csv.path, declared[name]))
+            return spark.read.parquet(parquet.path)
+
+        return cls(read)
 
     def sources(self, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
         """Several raw tables, by name."""

@@ -1,4 +1,4 @@
-"""Each staging table, dimension and fact on its own, computed from a folder of raw Parquet tables."""
+"""Each staging table, dimension and fact on its own, computed from a folder of raw tables."""
 
 from collections.abc import Callable
 

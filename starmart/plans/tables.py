@@ -95,10 +95,12 @@ ORDER_SOURCES = (RAW_ORDERS, RAW_ITEMS, RAW_PAYMENTS)
 WAREHOUSE_SOURCES = (RAW_CUSTOMERS, RAW_SELLERS, RAW_PRODUCTS, *ORDER_SOURCES)
 ALL_SOURCES = (*WAREHOUSE_SOURCES, RAW_REVIEWS, RAW_GEOLOCATION, RAW_CATEGORIES)
 
-# The feed that sends an order's whole row on each change. Of two messages, the one greater in FEED_VERSION is newer.
-ORDER_UPDATES = TableSpec(
-    "order_updates", {"update_id": "bigint", **RAW_ORDERS.columns, "changed_at": TIMESTAMP, "received_at": TIMESTAMP}
-)
+# Feeds, which send a whole row on each change. Of two messages, the one greater in FEED_VERSION is newer.
+
+_FEED_TIMES = {"changed_at": TIMESTAMP, "received_at": TIMESTAMP}
+ORDER_UPDATES = TableSpec("order_updates", {"update_id": "bigint", **RAW_ORDERS.columns, **_FEED_TIMES})
+SELLER_UPDATES = TableSpec("seller_updates", {"update_id": "bigint", **RAW_SELLERS.columns, **_FEED_TIMES})
+FEEDS = (ORDER_UPDATES, SELLER_UPDATES)
 FEED_VERSION = ("changed_at", "update_id")
 
 # Staging. Keys and lengths say what the rows should meet; the cleaning job stores rows that do not, too.

@@ -1,4 +1,4 @@
-"""Quality checks over a folder of raw Parquet tables."""
+"""Quality checks over a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""The business reports, over a folder of raw Parquet tables."""
+"""The business reports, over a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -22,7 +22,8 @@ from starmart.sources.csv import CSV_DIALECT
 from starmart.sources.locations import Location
 from starmart.sources.scratch import scratch_path
 
-_ENTRY = re.compile(r"(?P<folder>v(?P<number>\d+))(?:\.(?P<state>published|dropped)(?:\.(?P<label>[\w-]+))?)?")
+_LABEL = r"[\w-]+"
+_ENTRY = re.compile(rf"(?P<folder>v(?P<number>\d+))(?:\.(?P<state>published|dropped)(?:\.(?P<label>{_LABEL}))?)?")
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,8 @@ class FolderStore:
 
     def draft(self, name: str, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> Draft:
         """Write the table's next version without making it current. A label is letters, digits and hyphens."""
+        if label and not re.fullmatch(_LABEL, label):
+            raise ValueError(f"{label!r} cannot be part of a marker's name")
         folder = self._next_folder(name)
         rows.write.save(folder, self._format, partitionBy=list(partition_by) or None, **self._options)
         self._written.setdefault(name, []).append(folder)

@@ -11,10 +11,7 @@ import pyarrow.parquet as pq
 from starmart.plans import tables
 from starmart.sources.records import RECORDS
 
-_FEED_TIMES = {"changed_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
-COLUMNS = {spec.name: spec.columns for spec in (*tables.ALL_SOURCES, tables.ORDER_UPDATES, RECORDS)} | {
-    "seller_updates": {"update_id": "bigint", **tables.RAW_SELLERS.columns, **_FEED_TIMES},
-}
+COLUMNS = {spec.name: spec.columns for spec in (*tables.ALL_SOURCES, *tables.FEEDS, RECORDS)}
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

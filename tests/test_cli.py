@@ -73,6 +73,11 @@ def test_a_query_is_written_only_to_a_new_folder(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(arguments[-1]).columns == list(tables.DIM_PRODUCT.columns)
 
 
+def test_queries_run_on_csv_sources_too(tiny_delivery, capsys):
+    assert main(["query", "revenue_rollup", tiny_delivery.folder]) == 0
+    assert "|all|all|4|1|78.50|90.50|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_process_exits_non_zero_on_failure(tmp_path):
     command = [sys.executable, "-m", "starmart", "refresh", str(tmp_path), str(tmp_path / "warehouse")]
     finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from."""
+"""Models are measured on data that they did not learn from."""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta

@@ -94,6 +94,11 @@ def test_hot_keys_are_found_and_set_apart(spark, skewed, hot_key):
     assert sizes == [(False, 80_000), (True, 40_000)]
 
 
+def test_with_too_many_hot_keys_all_count_as_hot(spark):
+    rows = spark.range(45_000_000).select((F.col("id") % 1500).alias("key"))
+    assert skew.separate_hot_keys([rows], "key") == [([rows], True)]
+
+
 def test_salting_spreads_a_join_without_changing_it(spark, as_if_large, skewed):
     parents = spark.range(60_000).toDF("key")
     left, right = skew.salt_hot_keys([parents, skewed], "key", {0: 1, 7: 0}, salts=256)

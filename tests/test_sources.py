@@ -103,6 +103,11 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path):
     assert old in store.superseded("numbers") and store.path("numbers") not in store.superseded("numbers")
 
 
+def test_a_label_that_would_hide_the_marker_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="marker"):
+        FolderStore(spark, str(tmp_path)).replace("numbers", spark.range(1), label="2019/01")
+
+
 def test_a_store_discards_only_versions_that_it_wrote(spark, tmp_path):
     FolderStore(spark, str(tmp_path)).replace("numbers", spark.range(1))
     store = FolderStore(spark, str(tmp_path))
