@@ -119,7 +119,7 @@ def unresolved_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each order that the sources mention is missing from the warehouse, and the money left out."""
     market = Marketplace.from_folder(spark, data_dir)
-    return audits.dropped_orders(market.orders_clean, market.items_clean, market.payments_clean)
+    return market.per_order(lambda book: audits.dropped_orders(book.orders, book.items, book.payments))
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

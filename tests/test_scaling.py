@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import dedupe, joins, ordering, skew
 from starmart.plans import queries
-from starmart.quality.queries import join_fanout_audit
+from starmart.quality.queries import dropped_orders_audit, join_fanout_audit
 from starmart.reports.queries import merchant_scorecard, open_order_backlog, payment_mix
 from starmart.session import session_settings
 from starmart.sql_specs import SqlSpecs
@@ -114,6 +114,7 @@ def test_salting_spreads_a_join_without_changing_it(spark, as_if_large, skewed):
         queries.transactions_clean,
         queries.dim_date,
         queries.fact_orders,
+        dropped_orders_audit,
         join_fanout_audit,
         merchant_scorecard,
         open_order_backlog,

@@ -126,6 +126,19 @@ def test_alerts_are_raised_in_silence_and_withdrawn(feed, run, store):
     assert alerts_after(*stale) == [alert("o2")]
 
 
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, feed, store, tmp_path):
+    board, run = boards.OrderLifecycle(store), StreamRun(str(tmp_path / "checkpoint"), "200 milliseconds", 2)
+    settings = spark.conf.getAll
+    running = board.start(feed.deliver([message(1, "o1", "2017-03-01")]), run)
+    try:
+        feed.deliver([message(2, "o1", "2017-03-02", "canceled")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(board.read(), "lifecycle_status", "message_count") == [("cancelled", 2)]
+    assert spark.conf.getAll == settings
+
+
 def test_compaction_keeps_only_current_rows(spark, store):
     table = LiveTable(store, "totals", ["key"], compact_every=3)
     for batch_id, rows in enumerate([[("a", 9), (None, 1)], [("a", 2)], [(None, 0), ("b", 5)]]):
