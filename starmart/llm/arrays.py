@@ -37,8 +37,8 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """All of ``range(start, start + length)``, one after another."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    shifts = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    return shifts + np.arange(len(shifts))
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from starmart.functions.names import column
 from starmart.llm.arrays import changes
 from starmart.session import session_settings
 from starmart.sources.scratch import materialize
@@ -27,15 +26,18 @@ _WHILE_STORING = {
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is empty and each malformed byte sequence is U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Leave out rows without a ``doc_id``, and of those that share one keep a row with the least text."""
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return docs
-    return docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Leave out rows without a key, and of those that share one keep a row with the least content, null first.
+
+    The keys alone are checked first, so that the content of a sound table is not shuffled.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    if rows.select(key).groupBy(key).count().agg(F.max("count")).first()[0] in (None, 1):
+        return rows
+    return rows.groupBy(key).agg(F.min_by(F.struct("*"), F.struct(content)).alias("row")).select("row.*")
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.main_text import extract_main_text
+from starmart.llm.near_duplicates import near_duplicate_groups
+from starmart.llm.neighbours import build_index
 from starmart.llm.packing import cut_pieces, pack_pieces
+from starmart.llm.quality import score_quality
+from starmart.llm.repeats import remove_repeats
 from starmart.llm.secret_scan import BASE_RULES, BlobLedger
+from starmart.llm.toxicity import score_toxicity, train_on_documents
 from starmart.llm.url_examples import starter_examples
 from starmart.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from starmart.operators.joins import splittable_join
@@ -36,6 +41,16 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def held_out() -> Column:
+    """True for the fifth of the documents whose labels no model sees, so that models can be judged on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and how closely."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,12 +64,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the probability that it is of good quality: overall, by content and by page metadata."""
+    scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return _predictions(scores, "content_score", "metadata_score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the probability that it is toxic, and the offending spans."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_on_documents(docs, training_labels(spark, data_dir)))
+    return _predictions(scored.select("doc_id", "toxicity.*"), "spans")
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, and its length in code points."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, on five-word shingles at a similarity of 0.75, and whether it is kept."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier text for 100 bytes or more, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: how many secrets each base rule finds, a digest of their spans, and the spans of all rules."""
     scanned = BlobLedger(scratch_store(spark, "secrets")).scan(read_table(spark, data_dir, "documents"))
@@ -74,6 +118,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by ``URL_RULES``, or else by a model trained on the starter examples."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -85,3 +135,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checksummed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(checksummed, SEQUENCE_TOKENS)
+
+
+def _predictions(scores: DataFrame, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted, *details)

@@ -62,22 +62,21 @@ class BlobLedger:
     def __init__(self, tables: TableStore, rules: Sequence[Rule] = BASE_RULES + FORMAT_RULES, name: str = "ledger"):
         self._tables, self._rules, self._name = tables, tuple(rules), name
 
-    def scan(self, versions: DataFrame) -> DataFrame:
+    def scan(self, versions: DataFrame, text: str = "text") -> DataFrame:
         """Bring the ledger up to date, and add each row's ``blob`` and its ``secrets``.
 
-        ``versions`` needs only ``text``. Its other columns, such as a path and a revision, pass through, null or not,
+        ``text`` names the column to scan. Other columns, such as a path and a revision, pass through, null or not,
         unless they have one of the two new names. Secrets are ``(kind, start, end)`` in code points, end exclusive, by
         start and then in the order of the rules. Texts of any length are scanned whole; null and empty ones have no
         secrets. Repeated rows stay repeated, and no rows give no rows.
         """
-        self._tables.append(self._name, self._scanned(self.unseen(versions)))
-        rows = lookup(versions.drop("secrets").withColumn("blob", _address()), self._secrets(), "blob", "secrets")
-        rows = rows.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
-        return rows.select(rows.colRegex("`(?!(blob|secrets)$).*`"), "blob", "secrets")
+        self._tables.append(self._name, self._scanned(self.unseen(versions, text)))
+        rows = lookup(versions.withColumn("blob", _address(text)).drop("secrets"), self._secrets(), "blob", "secrets")
+        return rows.withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
 
-    def unseen(self, versions: DataFrame) -> DataFrame:
+    def unseen(self, versions: DataFrame, text: str = "text") -> DataFrame:
         """The work that a scan would do: each ``blob`` once, with its ``text`` and the ``rule_versions`` it lacks."""
-        blobs = versions.select(_address().alias("blob"), whole_text().alias("text")).dropDuplicates(["blob"])
+        blobs = versions.select(_address(text).alias("blob"), whole_text(text).alias("text")).dropDuplicates(["blob"])
         lacking = F.lit([rule.version for rule in self._rules])
         if self._tables.exists(self._name):
             seen = F.flatten(F.collect_list("rule_versions")).alias("seen")
@@ -122,8 +121,8 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), clear_parts)[0]).otherwise(text)
 
 
-def _address() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
+def _address(text: str) -> Column:
+    return F.unhex(F.sha2(whole_text(text), 256))
 
 
 def _matches(rule: Rule) -> Column:
