@@ -1,8 +1,7 @@
 """Labelled tokens from labelled documents.
 
-Reviewers mark whole documents, but a span tagger learns from tokens. The *cues*, words and stems that make a document
-toxic, are found with a noisy-or model in which they compete to explain each label, so that an innocent word that
-merely accompanies real cues gets no credit. A token is then toxic if it bears a cue and its document is toxic.
+Annotators mark whole documents, but a span tagger learns from tokens. *Cues* are the words and stems whose documents
+are toxic far too often for chance. A token is labelled toxic if it bears a cue and its document is toxic.
 """
 
 import numpy as np
@@ -10,19 +9,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import distinct_per_part, owners_of, ranges
+from starmart.llm.arrays import distinct_per_part, mix, owners_of, ranges
 from starmart.llm.crf import Tokens
 from starmart.llm.frames import map_batches
+from starmart.llm.shingles import shingle_sets
+from starmart.operators.ordering import top_per_group
 
 _MAX_CANDIDATES = 20_000
 _SNIPPET_TOKENS = 8
-_EXPLAINING_STEPS = 60
-# The share of toxic labels that need no cue, the doubt cast on each use of a cue, and the strength that makes a cue.
-_UNEXPLAINED, _DOUBT, _STRONG = 0.001, 0.05, 0.2
+_MINWISE_KEYS = ("first_key", "second_key", "third_key")
+# A cue needs this log likelihood ratio against chance, and this many toxic documents for each clean one.
+_EVIDENCE, _ODDS = 10.0, 3.0
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """Thin out near copies among rows of ``text`` and ``toxic``, or every word of a much-copied text would be a cue.
+
+    Of equally labelled rows that share a minwise shingle, one stays.
+    """
+
+    def keyed(batch: pa.RecordBatch) -> dict:
+        shingles, bounds = shingle_sets(batch["text"], width=5)
+        columns = {"text": batch["text"], "toxic": batch["toxic"]}
+        for key in _MINWISE_KEYS:
+            shingles, columns[key] = mix(shingles), np.full(len(batch), np.iinfo(np.int64).max)
+            np.minimum.at(columns[key], owners_of(bounds), shingles.view(np.int64))
+        return columns
+
+    rows = map_batches(sample, keyed, "text string, toxic boolean" + "".join(f", {k} bigint" for k in _MINWISE_KEYS))
+    for key in _MINWISE_KEYS:
+        rows = top_per_group(rows, [key, "toxic"], [F.xxhash64("text")], 1, "place")
+    return rows.select("text", "toxic")
 
 
 def find_cues(sample: DataFrame, clean_weight: float) -> np.ndarray:
-    """The cues' hashes, from a bounded sample of ``text`` and ``toxic`` whose clean rows count ``clean_weight``."""
+    """The cues' hashes, from a bounded sample of ``text`` and ``toxic`` whose clean rows stand for ``clean_weight``.
+
+    The search is repeated without the toxic documents that already have a cue. Those left are rarer, so that a word
+    which occurs in just a few of them, as in a language with few labels, now stands out.
+    """
 
     def stems_per_document(batch: pa.RecordBatch) -> dict:
         tokens = Tokens(batch["text"])
@@ -35,15 +60,23 @@ def find_cues(sample: DataFrame, clean_weight: float) -> np.ndarray:
         named = rows.withColumn("doc", F.xxhash64("text"))
         return map_batches(named, stems_per_document, "stem bigint, doc bigint, toxic boolean")
 
-    counts = [F.count_if("toxic").alias("for"), (clean_weight * F.count_if(~F.col("toxic"))).alias("against")]
-    likely = stems_of(sample).groupBy("stem").agg(*counts).where(F.col("for") > F.col("against") + 1)
-    candidates = likely.orderBy(F.desc("for"), "stem").limit(_MAX_CANDIDATES)
+    counts = [F.count_if("toxic").alias("support"), F.count_if(~F.col("toxic")).alias("against")]
+    toxic_total, clean_total = sample.agg(*counts).first()
+    needed = F.greatest(_ODDS * clean_weight * F.col("against"), F.lit(2))
+    candidates = stems_of(sample).groupBy("stem").agg(*counts).withColumn("needed", needed).where("support >= needed")
+    candidates = candidates.orderBy(F.desc("support"), "stem").limit(_MAX_CANDIDATES)
     uses = stems_of(sample.where("toxic")).join(F.broadcast(candidates), "stem")
-    uses = uses.select("stem", "doc", (F.col("for") + F.col("against")).alias("documents")).toArrow()
-    stems, docs, documents = (column.to_numpy() for column in uses.sort_by("doc").columns)
-    stems, first, numbers = np.unique(stems, return_index=True, return_inverse=True)
-    strengths = _noisy_or(numbers, np.unique(docs, return_inverse=True)[1], documents[first])
-    return stems[strengths >= _STRONG].view(np.uint64)
+    stems, docs, against, needed = map(np.asarray, uses.select("stem", "doc", "against", "needed").toArrow().columns)
+
+    numbers, is_cue = np.unique(stems, return_inverse=True)[1], np.zeros(len(stems), bool)
+    while True:
+        explained = np.unique(docs[is_cue])
+        support = np.bincount(numbers, ~np.isin(docs, explained))[numbers]
+        evidence = _evidence(support, against, toxic_total - len(explained), clean_total)
+        found = (support >= needed) & (evidence >= _EVIDENCE)
+        if not found.any():
+            return np.unique(stems[is_cue]).view(np.uint64)
+        is_cue |= found
 
 
 def labelled_snippets(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -64,11 +97,8 @@ def labelled_snippets(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return map_batches(sample, cut, "text string, tags array<boolean>, cue boolean")
 
 
-def _noisy_or(stems: np.ndarray, docs: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Each stem's chance of making a document toxic, by expectation maximisation over its uses in toxic ones."""
-    strengths = np.full(len(documents), 0.1)
-    for _ in range(_EXPLAINING_STEPS):
-        explained = 1 - (1 - _UNEXPLAINED) * np.exp(np.bincount(docs, np.log1p(-strengths[stems])))
-        credit = np.bincount(stems, strengths[stems] / explained[docs], len(documents))
-        strengths = credit / ((1 + _DOUBT) * documents + 1)
-    return strengths
+def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_total: int) -> np.ndarray:
+    """The log likelihood ratio of each stem's own share of toxic documents against the share among all."""
+    rate = (toxic + clean + 1e-9) / (toxic_total + clean_total + 1)
+    sides = (toxic, toxic_total), (clean, clean_total)
+    return sum(seen * np.log(np.maximum(seen, 1) / (rate * (total + 0.5))) for seen, total in sides)

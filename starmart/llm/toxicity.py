@@ -15,33 +15,34 @@ from starmart.llm.arrays import find_runs
 from starmart.llm.crf import Tagger, Tokens, fit_tagger
 from starmart.llm.fitting import fit_logistic, linear_scores, sigmoid
 from starmart.llm.frames import hash_sample, map_column, spread, store, whole_text
-from starmart.llm.token_labels import find_cues, labelled_snippets
+from starmart.llm.token_labels import find_cues, labelled_snippets, without_copies
 
-_RESULT = "struct<score: double, mass: double, spans: array<struct<start: bigint, end: bigint>>>"
+_RESULT = "struct<score: double, mass: double, tokens: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A token tagger, and the slope and intercept that turn a document's toxic mass into log odds.
+    """A token tagger, and the weights that turn a document's toxic mass and its length into log odds.
 
     The mass is the sum of the squared marginals: confident tokens count in full, while the faint suspicion that every
     token carries does not add up over a long text.
     """
 
     tagger: Tagger
-    calibration: tuple[float, float] = (3.0, 1.5)
+    calibration: tuple[float, float, float] = (3.0, 0.0, 1.5)
 
     def assess(self, texts: pa.Array) -> pa.Array:
-        """Each text's score, mass and spans. A span is a run of tokens that are more likely toxic than not."""
+        """What ``score_toxicity`` adds. A span is a run of tokens that are more likely toxic than not."""
         tokens = Tokens(texts)
         marginals = self.tagger.marginals(tokens)
         mass = np.bincount(tokens.owners, marginals**2, len(texts)).astype(float)
-        scores = sigmoid(linear_scores(_mass_feature(mass), np.array(self.calibration)))
+        lengths = np.diff(tokens.bounds)
+        scores = sigmoid(linear_scores(_document_features(mass, lengths), np.array(self.calibration)))
         first, past, bounds = find_runs(marginals >= 0.5, tokens.bounds)
         origins = tokens.text_bounds[tokens.owners[first]]
         offsets = [tokens.starts[first] - origins, tokens.ends[past - 1] - origins]
         spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(offsets, ["start", "end"]))
-        return pa.StructArray.from_arrays([scores, mass, spans], ["score", "mass", "spans"])
+        return pa.StructArray.from_arrays([scores, mass, lengths, spans], ["score", "mass", "tokens", "spans"])
 
 
 def train_on_tokens(snippets: DataFrame, max_snippets: int = 30_000) -> ToxicityModel:
@@ -59,14 +60,14 @@ def train_on_documents(
 ) -> ToxicityModel:
     """Fit on the ``text`` of at most ``max_documents``, half of them for each value of ``toxic`` (0 or 1) in ``labels``.
 
-    The tables are joined on ``doc_id``. Null ids and labels are ignored, an id labelled both ways is toxic, and equal
-    texts count once. Without toxic examples, the model finds nothing toxic.
+    The tables are joined on ``doc_id``. Null ids and labels are ignored, an id labelled both ways is toxic, and
+    copies count once. Without enough examples of both labels, the model finds nothing toxic.
     """
     labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     labels = store(labels.agg(F.max("toxic").cast("boolean").alias("toxic")))
     chosen = _half_and_half(labels, "toxic", max_documents, "doc_id")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = store(spread(texts.drop("doc_id"), "text").distinct())
+    sample = store(spread(without_copies(texts.drop("doc_id")), "text"))
     sizes = dict(labels.groupBy("toxic").count().collect())
     clean_stands_for, toxic_stands_for = (max(1.0, 2 * sizes.get(label, 0) / max_documents) for label in (False, True))
     clean_weight = clean_stands_for / toxic_stands_for
@@ -74,14 +75,14 @@ def train_on_documents(
     snippets = store(labelled_snippets(sample, find_cues(sample, clean_weight)))
     model = train_on_tokens(_half_and_half(snippets, "cue", max_snippets, "text", "tags"), max_snippets)
 
-    scored = score_toxicity(sample, model).select("toxicity.mass", F.col("toxic").cast("double")).toArrow()
-    mass, toxic = (column.to_numpy() for column in scored.sort_by("mass").columns)
-    slope, intercept = fit_logistic(_mass_feature(mass), toxic, penalty=1.0, prior=np.array(model.calibration))
-    return ToxicityModel(model.tagger, (slope, intercept - math.log(clean_weight)))
+    scored = score_toxicity(sample, model).select("toxicity.mass", "toxicity.tokens", F.col("toxic").cast("double"))
+    mass, lengths, toxic = map(np.asarray, scored.toArrow().sort_by("mass").columns)
+    *slopes, intercept = fit_logistic(_document_features(mass, lengths), toxic, 1.0, np.array(model.calibration))
+    return ToxicityModel(model.tagger, (*slopes, intercept - math.log(clean_weight)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``: a ``score`` from 0 to 1, the toxic ``mass``, and the offending ``spans`` of ``text``.
+    """Add ``toxicity``: a ``score`` from 0 to 1, the toxic ``mass`` of the ``tokens``, and the offending ``spans``.
 
     Spans are ``start`` and ``end`` in code points, end exclusive. Texts of any length are read whole; null and empty
     ones have no spans and the score of no mass. Equal texts get equal results. Other columns pass through, null or not,
@@ -101,5 +102,6 @@ def _half_and_half(rows: DataFrame, flag: str, count: int, *keys: str) -> DataFr
     return flagged.union(others)
 
 
-def _mass_feature(mass: np.ndarray) -> np.ndarray:
-    return np.log(mass + 0.1)[:, None]
+def _document_features(mass: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """In a text of many hundred tokens, a single doubtful word may mean less than in a short one."""
+    return np.column_stack([np.log(mass + 0.1), np.log1p(lengths / 100)])
