@@ -104,14 +104,17 @@ def build_index(vectors: DataFrame, sample_size: int = 8192, seed: int = 0) -> V
 class _Leaders:
     """The best exact scores so far for each query of a block."""
 
-    def __init__(self, queries: int, count: int):
-        self._count = count
+    def __init__(self, query_vectors: np.ndarray, count: int):
+        self._query_vectors, self._count = query_vectors, count
         self.queries, self.ids, self.scores = np.empty(0, int), np.empty(0, np.int64), np.empty(0)
-        self.to_beat = np.full(queries, -np.inf)
+        self.to_beat = np.full(len(query_vectors), -np.inf)
 
-    def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+    def rerank(self, wanted: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Score the ``wanted`` pairs of a query and a vector exactly, and keep each query's best."""
+        queries, chosen = np.nonzero(wanted)
+        scores = _inner_products(self._query_vectors, queries, vectors, chosen)
         good = scores >= self.to_beat[queries]
-        pairs = (self.queries, queries), (self.ids, ids), (self.scores, scores)
+        pairs = (self.queries, queries), (self.ids, ids[chosen]), (self.scores, scores)
         queries, ids, scores = (np.concatenate([old, new[good]]) for old, new in pairs)
         order, places = np.lexsort((ids, -scores, queries)), ranges(1, np.bincount(queries))
         kept, last = order[places <= self._count], order[places == self._count]
@@ -129,20 +132,19 @@ def _scan(
     query_norms = np.linalg.norm(queries, axis=1)
     # A vector at its centroid is estimated without error, but must not lose a tie to rounding.
     rounding = 1e-9 * np.linalg.norm(quantizer.centroids, axis=1)
-    leaders, step = _Leaders(len(queries), count), _NUMBERS_AT_ONCE // (len(queries) + bits) + 1
+    leaders, step = _Leaders(queries, count), _NUMBERS_AT_ONCE // (len(queries) + bits) + 1
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         ids, cells, scales, errors = (rows[name].to_numpy() for name in ("vec_id", "cell", "scale", "error"))
         signs = 2.0 * np.unpackbits(unpack_rows(rows["code"], np.uint8, bits // 8), axis=1) - 1
         estimates = rotated @ (signs.T * scales) + to_centroids.take(cells, axis=1)
-        own = query_ids[:, None] == ids
-        estimates[own] = -np.inf
-        bounds = np.outer(query_norms, margin * errors + rounding[cells])
-        floor = leaders.to_beat
-        if len(rows) > count and np.isneginf(floor).any():
-            floor = np.maximum(floor, np.partition(estimates - bounds, -count, axis=1)[:, -count])
-        asking, chosen = np.nonzero((estimates + bounds >= floor[:, None]) & ~own)
-        vectors = _matrix(rows["embedding"], dimensions)
-        leaders.add(asking, ids[chosen], _inner_products(queries, asking, vectors, chosen))
+        upper_bounds = estimates + np.outer(query_norms, margin * errors + rounding[cells])
+        vectors, untried = _matrix(rows["embedding"], dimensions), query_ids[:, None] != ids
+        if len(rows) > count and np.isneginf(leaders.to_beat).any():
+            # The best estimates go first, so that there are exact scores for the other bounds to reach.
+            promising = untried & (estimates >= np.partition(estimates, -count - 1, axis=1)[:, [-count - 1]])
+            leaders.rerank(promising, ids, vectors)
+            untried &= ~promising
+        leaders.rerank(untried & (upper_bounds >= leaders.to_beat[:, None]), ids, vectors)
     yield {"query_id": query_ids[leaders.queries], "vec_id": leaders.ids, "score": leaders.scores}
 
 

@@ -5,6 +5,7 @@ with, and what they found. A scan covers only the pairs of blob and rule version
 the findings back to all the rows that hold the blob. Everything here is built-in Spark SQL.
 """
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -113,7 +114,8 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
     def clear_parts(wide: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
             characters = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.when((start < end) | (end == 0) | (4 * start == F.length(wide)), F.decode(characters, "UTF-32"))
+            decoded = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
+            return F.when((start < end) | (end == 0) | (4 * start == F.length(wide)), decoded)
 
         return F.array_join(F.zip_with(clear_from, clear_to, part), mask)
 
