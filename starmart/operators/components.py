@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import splittable_join
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, supersede
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type: the ends of undirected edges.
     """
-    links = _links(edges, *edges.columns)
-    while True:
-        links = materialize(links.distinct())
-        if _are_stars(links):
-            return links.toDF("node", "root")
-        links = _small_star(_large_star(links))
+    links = materialize(_links(edges, *edges.columns).distinct())
+    while not _are_stars(links):
+        links = supersede(links, _small_star(_large_star(links)).distinct())
+    return links.toDF("node", "root")
 
 
 def _links(edges: DataFrame, one: str, other: str) -> DataFrame:

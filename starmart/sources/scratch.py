@@ -3,6 +3,7 @@
 import tempfile
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from starmart.sources.locations import Location
 
 _RUN_FOLDER = f"starmart-{uuid4().hex}"
 _creation = Lock()
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -35,7 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_in[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned and that nothing will read again."""
+    if path := _stored_in.pop(stored, None):
+        Location(stored.sparkSession, path).remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next state of an iteration, and release the last one."""
+    stored = materialize(rows)
+    release(old)
+    return stored
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from starmart.jobs.delivery import Delivery
-from starmart.session import build_session
+from starmart.session import build_session, session_settings
 from tests import awkward, tiny
 
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,6 +45,20 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Scale Spark's size thresholds down to the test's tables."""
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def tiny_delivery(spark, tmp_path) -> Delivery:
     return Delivery(spark, tiny.write_sources(tmp_path / "sources"))
