@@ -1,5 +1,7 @@
 """Text clean-up that agrees with Python's ``str.strip``, ``str.title``, ``str.upper`` and ``str.lower``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ def strip_text(value: ColumnOrName) -> Column:
 
 def upper_text(value: ColumnOrName) -> Column:
     """Strip, then upper-case."""
-    return F.upper(strip_text(value))
+    return _in_any_locale(F.upper, strip_text(value))
 
 
 def lower_text(value: ColumnOrName) -> Column:
     """Strip, then lower-case."""
-    return F.lower(strip_text(value))
+    return _in_any_locale(F.lower, strip_text(value))
 
 
 def title_text(value: ColumnOrName) -> Column:
@@ -33,7 +35,7 @@ def title_text(value: ColumnOrName) -> Column:
     mapping over an array of words, this stays inside whole-stage code generation.
     """
     spaced = F.regexp_replace(strip_text(value), _UNCASED, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    return F.regexp_replace(_in_any_locale(F.initcap, spaced), f"({_UNCASED}) ", "$1")
 
 
 def empty_to_null(value: ColumnOrName) -> Column:
@@ -44,3 +46,8 @@ def empty_to_null(value: ColumnOrName) -> Column:
 def header_name(value: ColumnOrName) -> Column:
     """Turn a file's header field into a column name: stripped, lower-cased, spaces and hyphens as underscores."""
     return F.translate(lower_text(value), " -", "__")
+
+
+def _in_any_locale(change_case: Callable[[Column], Column], text: Column) -> Column:
+    """Map case by the root locale. On plain strings Spark follows the JVM's, which may pair I with a dotless i."""
+    return change_case(F.collate(text, "UNICODE")).cast("binary").cast("string")

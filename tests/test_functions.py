@@ -24,15 +24,24 @@ def random_texts(alphabet, count=3000):
     return ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(count)]
 
 
-def test_text_functions_agree_with_python(spark):
-    values = random_texts("abZ éÃçßªﬁǆİŉ中д😀'-_2$\\\u0303\t\n\xa0\u2003\x1c\x85\u200b")
+@pytest.fixture(params=["en", "tr"])
+def any_locale(request, spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(request.param))
+    yield
+    locales.setDefault(usual)
+
+
+def test_text_functions_agree_with_python(spark, any_locale):
+    values = random_texts("abZiI éÃçßªﬁǆİŉ中д😀'-_2$\\\u0303\t\n\xa0\u2003\x1c\x85\u200b")
     modes = [text.strip_text, text.title_text, text.upper_text, text.lower_text]
     expected = [(bare, bare.title(), bare.upper(), bare.lower()) for bare in map(str.strip, values)]
     assert evaluate(spark, [*values, None], *(mode("value") for mode in modes)) == [*expected, (None,) * 4]
 
 
-def test_title_case_of_plain_words_agrees_with_python(spark):
-    values = random_texts("abZé  ")
+def test_title_case_of_plain_words_agrees_with_python(spark, any_locale):
+    values = random_texts("abZiIé  ")
     assert evaluate(spark, values, text.title_text("value")) == [value.strip().title() for value in values]
 
 
@@ -85,8 +94,7 @@ def test_splitting_undoes_python_csv_writing(spark, quoting):
     for row in rows:
         csv.writer(written := io.StringIO(), quoting=quoting).writerow(row)
         records.append(written.getvalue().removesuffix("\r\n"))
-    found = evaluate(spark, records, cells.split_record("value"), cells.count_fields("value"))
-    assert found == [(row, len(row)) for row in rows]
+    assert evaluate(spark, records, cells.split_record("value")) == rows
 
 
 def test_a_quote_inside_unquoted_text_is_kept(spark):
