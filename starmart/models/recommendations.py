@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import empty_to_null
-from starmart.operators.baskets import basket_contents, both_directions, repeated_pairs
+from starmart.operators.baskets import basket_contents, both_directions, one_of_each, repeated_pairs, twins
 from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.joins import lookup, splittable_join
 from starmart.operators.ordering import number_rows, top_per_group
@@ -48,7 +48,7 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     purchases = materialize(purchases.select(BUYER, "order_id", "product_id", "category"))
     owned = materialize(purchases.drop("order_id").distinct())
     rankings, tastes, companions = concurrently(
-        owned.sparkSession, [lambda: _rankings(owned), lambda: _tastes(owned), lambda: _companions(purchases)]
+        owned.sparkSession, [lambda: _rankings(owned), lambda: _tastes(owned), lambda: _companions(purchases, count)]
     )
     # An overall best seller is scored here without its category's part. If that part matters, the product also comes
     # up in its category's ranking, and the greater liking counts.
@@ -95,12 +95,24 @@ def _rankings(owned: DataFrame) -> DataFrame:
     )
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
-    """For each product, the ``other`` products that are in a large ``share`` of its orders, and in at least two."""
+def _companions(purchases: DataFrame, count: int) -> DataFrame:
+    """For each product, the ``other`` products that are in a large ``share`` of its orders, and in at least two.
+
+    Twins, which are in exactly the same orders, are always owned together, so one of them carries the shares of all. As
+    companions they tie within a category, where only the first ``count`` by id can be among a buyer's best.
+    """
     contents = basket_contents(purchases, "order_id", "product_id")
-    pairs = lookup(both_directions(repeated_pairs(contents)), contents.groupBy("item").count(), "item", "count")
-    rules = pairs.select(F.col("item").alias("product_id"), "other", (F.col("shared") / F.col("count")).alias("share"))
-    return materialize(rules.where(F.col("share") >= MIN_CONFIDENCE))
+    twinned = twins(contents)
+    contents = one_of_each(contents, twinned)
+    orders = contents.groupBy("item", "weight").count()
+    pairs = lookup(both_directions(repeated_pairs(contents.drop("weight"))), orders, "item", "weight", "count")
+    confidence = F.col("shared") / F.col("count")
+    rules = pairs.where(confidence >= MIN_CONFIDENCE).select("item", "other", confidence * F.col("weight"))
+
+    categories = purchases.select(F.col("product_id").alias("item"), "category").distinct()
+    eligible = top_per_group(twinned.join(categories, "item"), ["twin", "category"], ["item"], count, "place")
+    eligible = eligible.select("twin", F.col("item").alias("other"))
+    return materialize(splittable_join(rules.toDF("product_id", "twin", "share"), eligible, "twin").drop("twin"))
 
 
 def _best_sellers(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.joins import having_match, lookup, splittable_join
 from starmart.session import concurrently
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import materialize, supersede
 
 # The number of items of one basket that a task pairs with the basket's other items.
 _BLOCK_SIZE = 256
@@ -36,6 +36,22 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
     return _repeated_pairs(materialize(splittable_join(contents, _shared_baskets(contents), "basket")))
 
 
+def twins(contents: DataFrame) -> DataFrame:
+    """For each ``item``, the least ``twin`` that lies in exactly the same baskets, and the ``weight`` of all such twins.
+
+    Twins relate to every other item alike, so one can stand for all. Sets of baskets are compared by 128-bit digests.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))).alias("digest")
+    digests = contents.groupBy("item").agg(digest)
+    groups = digests.groupBy("digest").agg(F.min("item").alias("twin"), F.count("*").alias("weight"))
+    return materialize(splittable_join(digests, groups, "digest").drop("digest"))
+
+
+def one_of_each(contents: DataFrame, twinned: DataFrame) -> DataFrame:
+    """The contents with one item for each group of ``twins``, and its ``weight``."""
+    return materialize(splittable_join(contents, twinned.where(F.col("item") == F.col("twin")).drop("twin"), "item"))
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each row of ``repeated_pairs`` as seen from either side: ``item``, ``other`` and ``shared``."""
     sides = [("item_a", "item_b"), ("item_b", "item_a")]
@@ -48,31 +64,33 @@ def rank_items(contents: DataFrame, iterations: int = 10, damping: float = 0.85)
 
     The graph's edges are never listed. What an item gets from its neighbours is the total of each of its baskets,
     less its own part in them, less the surplus from those few neighbours that it meets in more than one basket.
+    Twins have equal scores and are ranked as one, so that equal baskets form no pairs however large they are.
     """
     members, names = _with_short_ids(contents)
-    repeats = both_directions(_repeated_pairs(members)).select("item", "other", (F.col("shared") - 1).alias("times"))
-    itself = members.groupBy("item").agg(F.count("*").alias("times")).withColumn("other", F.col("item"))
-    surplus = materialize(repeats.unionByName(itself))
+    twinned = twins(members)
+    members = one_of_each(members, twinned)
+    repeats = both_directions(repeated_pairs(members.select("basket", "item")))
+    repeats = lookup(repeats, twinned.withColumnRenamed("item", "other"), "other", "weight")
+    repeats = repeats.select("item", "other", ((F.col("shared") - 1) * F.col("weight")).alias("times"))
+    itself = members.groupBy("item").agg(((F.count("*") - 1) * F.max("weight") + 1).alias("times"))
+    surplus = materialize(repeats.unionByName(itself.withColumn("other", F.col("item"))))
 
     met = union_all([members.select("item", "size"), surplus.select("item", (-F.col("times")).alias("size"))])
     degrees = materialize(met.groupBy("item").agg(F.sum("size").alias("neighbour_count")))
-    even_share = 1 / max(degrees.count(), 1)
+    even_share = 1 / max(twinned.count(), 1)
     scores = degrees.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
         offers = scores.select("item", (F.col("score") / F.col("neighbour_count")).alias("flow"))
-        pools = splittable_join(members, offers, "item").groupBy("basket").agg(F.sum("flow").alias("flow"))
+        pooled = F.sum(F.col("flow") * F.col("weight")).alias("flow")
+        pools = splittable_join(members, offers, "item").groupBy("basket").agg(pooled)
         gains = splittable_join(members, pools, "basket").select("item", "flow")
         refunds = splittable_join(surplus, offers.withColumnRenamed("item", "other"), "other")
         refunds = refunds.select("item", (-F.col("times") * F.col("flow")).alias("flow"))
-        scores = materialize(
-            union_all([gains, refunds, degrees])
-            .groupBy("item")
-            .agg(
-                F.max("neighbour_count").alias("neighbour_count"),
-                ((1 - damping) * even_share + damping * F.sum("flow")).alias("score"),
-            )
-        )
-    return scores.join(names, "item").select(F.col("name").alias("item"), "neighbour_count", "score")
+        score = ((1 - damping) * even_share + damping * F.sum("flow")).alias("score")
+        flows = union_all([gains, refunds, degrees]).groupBy("item")
+        scores = supersede(scores, flows.agg(F.max("neighbour_count").alias("neighbour_count"), score))
+    ranked = splittable_join(twinned.join(names, "item"), scores.withColumnRenamed("item", "twin"), "twin")
+    return ranked.select(F.col("name").alias("item"), "neighbour_count", "score")
 
 
 def frequent_sets(contents: DataFrame, min_share: Fraction, min_baskets: int) -> DataFrame:

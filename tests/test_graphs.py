@@ -47,8 +47,15 @@ def test_a_basket_of_billions_of_pairs_is_never_expanded(spark):
     assert rows_of(ranks) == [(99_999, pytest.approx(1))]
 
 
+def test_equal_huge_baskets_form_no_pairs_to_be_ranked(spark):
+    contents = spark.range(100_000).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
+    ranks = baskets.rank_items(contents, iterations=1).groupBy("neighbour_count").agg(F.count("*"), F.sum("score"))
+    assert rows_of(ranks) == [(49_999, 50_000, pytest.approx(1))]
+
+
 def test_ranks_equal_page_rank_over_listed_edges(spark):
     held = random_baskets([1, 2, 2, 3, 4] * 30 + [40, 90, 120], 300)
+    held += held[-2:]
     neighbours = defaultdict(set)
     for item, other in (pair for items in held for pair in permutations(items, 2)):
         neighbours[item].add(other)
