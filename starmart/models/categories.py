@@ -1,44 +1,51 @@
-"""Suggesting product categories from weight, size and photo count."""
+"""Suggesting product categories from weight, size and photo count.
+
+Scoring every category for every product would be a cross join. Instead, grids of several widths are laid over the
+measures, and each cell nominates the category that is most frequent in it, however rare that is elsewhere. Gaussian
+naive Bayes then chooses among the nominees of a product's cells. The model is two tables, joined by equality.
+"""
 
 import logging
-from functools import partial
+from functools import reduce
+from operator import add
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import strip_text
-from starmart.operators.columns import union_all
+from starmart.operators.dedupe import most_frequent
+from starmart.operators.joins import splittable_join
 from starmart.operators.ordering import number_rows
 from starmart.plans.dimensions import UNKNOWN_LABEL
 from starmart.plans.tables import PRODUCT_MEASURES
-from starmart.session import concurrently
 from starmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Cell widths in standard deviations, and how many shifted grids there are of each.
+_CELL_WIDTHS, _SHIFTS = (0.5, 1.0, 1.5, 2.5), 7
+# A category's variance starts as that of one product of this spread, which keeps a rare category's from being 0.
+_PRIOR_VARIANCE = 0.3
+
 
-def suggest_categories(
-    products: DataFrame, raw_products: DataFrame, folds: int = 5, model_classes: int = 5000
-) -> DataFrame:
-    """Each product's ``known_category``, if any, and the one predicted for it by Gaussian naive Bayes.
+def suggest_categories(products: DataFrame, raw_products: DataFrame, folds: int = 5) -> DataFrame:
+    """Each product's ``known_category``, if any, and the one predicted for it.
 
     Products are divided into three or more folds, and each fold is predicted by a model of the others. So for a
-    categorised product the prediction is an honest second opinion, and their agreement is held-out accuracy. A model
-    tells apart the ``model_classes`` most frequent categories, which bounds its size.
+    categorised product the prediction is an honest second opinion, and their agreement is held-out accuracy.
     """
     category = F.col("product_category_name")
     known = F.when(~category.isin(UNKNOWN_LABEL, ""), category).alias("known_category")
     measured = materialize(products.select("product_id", known).join(_log_measures(raw_products), "product_id", "left"))
-    typical = measured.agg(*map(F.avg, PRODUCT_MEASURES)).first()
-    filled = [F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(PRODUCT_MEASURES, typical)]
-    divided = _with_folds(measured, folds).withColumn("features", array_to_vector(F.array(*filled)))
+    divided = _with_folds(_standardized(measured), folds).withColumnRenamed("known_category", "category")
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold").cast("int"))
+    examples = divided.where(F.col("category").isNotNull()).withColumn("fold", F.explode(other_folds))
 
-    tasks = [partial(_predict_fold, divided, fold, model_classes) for fold in range(folds)]
-    predicted = union_all(concurrently(products.sparkSession, tasks))
+    nominees = most_frequent(_in_cells(examples), ["fold", "cell"], "category")
+    candidates = splittable_join(_in_cells(divided.drop("category")), nominees, ["fold", "cell"]).drop("cell")
+    scored = splittable_join(candidates, materialize(_profiles(examples)), ["fold", "category"])
+    best = F.max_by("category", F.struct(_log_likelihood(), "category")).alias("predicted_category")
+    predicted = measured.join(scored.groupBy("product_id").agg(best), "product_id", "left")
     predicted = materialize(predicted.select("product_id", "known_category", "predicted_category"))
     accuracy = predicted.agg(F.avg((F.col("known_category") == F.col("predicted_category")).cast("int"))).first()[0]
     log.info("Product categories: held-out accuracy %s", accuracy)
@@ -51,6 +58,17 @@ def _log_measures(raw_products: DataFrame) -> DataFrame:
     return by_product.agg(*(F.log(F.max(name)).alias(name) for name in PRODUCT_MEASURES))
 
 
+def _standardized(products: DataFrame) -> DataFrame:
+    """Measures in standard deviations from their mean. A missing one is taken to be the mean."""
+    moments = products.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PRODUCT_MEASURES)).first()
+    return products.withColumns(
+        {
+            name: F.coalesce((F.col(name) - round(mean or 0, 6)) / (round(spread or 0, 6) or 1), F.lit(0.0))
+            for name, (mean, spread) in zip(PRODUCT_MEASURES, moments)
+        }
+    )
+
+
 def _with_folds(products: DataFrame, folds: int) -> DataFrame:
     """Folds follow from the id alone, unless that puts the few categorised products all in one."""
     is_known = F.col("known_category").isNotNull()
@@ -61,14 +79,25 @@ def _with_folds(products: DataFrame, folds: int) -> DataFrame:
     return dealt.withColumn("fold", F.when(is_known, F.col("turn") % (folds - 1)).otherwise(folds - 1))
 
 
-def _predict_fold(products: DataFrame, fold: int, model_classes: int) -> DataFrame:
-    held_out = products.where(F.col("fold") == fold)
-    examples = products.where((F.col("fold") != fold) & F.col("known_category").isNotNull())
-    frequent = examples.groupBy("known_category").count().orderBy(F.desc("count"), "known_category").take(model_classes)
-    classes = [row.known_category for row in frequent]
-    if not classes:
-        return held_out.withColumn("predicted_category", F.lit(None).cast("string"))
-    indexer = StringIndexerModel.from_labels(classes, "known_category", "label", handleInvalid="skip")
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes)
-    model = Pipeline(stages=[NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol=""), namer])
-    return model.fit(indexer.transform(examples)).transform(held_out)
+def _in_cells(products: DataFrame) -> DataFrame:
+    """Each product once per grid, with its ``cell``. The grid without a width is one cell that holds everything."""
+    grids = [[None, 0.0], *([width, shift / _SHIFTS] for width in _CELL_WIDTHS for shift in range(_SHIFTS))]
+    width, shift = F.col("grid")[0], F.col("grid")[1]
+    steps = [F.floor(F.col(name) / width + shift * axis) for axis, name in enumerate(PRODUCT_MEASURES, 1)]
+    gridded = products.withColumn("grid", F.explode(F.lit(grids)))
+    return gridded.withColumn("cell", F.xxhash64("grid", *steps)).drop("grid")
+
+
+def _profiles(examples: DataFrame) -> DataFrame:
+    size = F.count("*")
+    means = [F.avg(name).alias(f"mean_{name}") for name in PRODUCT_MEASURES]
+    variances = [(F.var_pop(name) + _PRIOR_VARIANCE / size).alias(f"variance_{name}") for name in PRODUCT_MEASURES]
+    return examples.groupBy("fold", "category").agg(size.alias("size"), *means, *variances)
+
+
+def _log_likelihood() -> Column:
+    def misfit(name: str) -> Column:
+        variance = F.col(f"variance_{name}")
+        return (F.col(name) - F.col(f"mean_{name}")) ** 2 / variance + F.log(variance)
+
+    return F.log("size") - reduce(add, map(misfit, PRODUCT_MEASURES)) / 2

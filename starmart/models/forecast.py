@@ -2,29 +2,33 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import day_of
 from starmart.plans.tables import PURCHASED
 from starmart.sources.scratch import materialize
 
-# A day with more than this many times the usual orders of its weekday is a sale, and says nothing about the trend.
+# A day with more than this many times the usual orders of its weekday and season is a sale, and no part of the trend.
 _SALE_FACTOR = 2.5
+_SEASON_DAYS = 182
 
-# A slope fitted to fewer days than this is mostly noise, so a flat level is forecast instead.
-_MIN_TREND_DAYS = 28
+# A slope fitted to few days is mostly noise, and is shrunk towards a flat level: by half at this many days.
+_TREND_DAYS = 28
 
 
-def forecast_daily_orders(placed_orders: DataFrame, last_day: date, horizon: int = 28, memory: int = 364) -> DataFrame:
+def forecast_daily_orders(
+    placed_orders: DataFrame, last_day: date, horizon: int = 28, half_life: float = 182
+) -> DataFrame:
     """For each state with an order up to ``last_day``, the predicted and actual orders on the ``horizon`` days after.
 
-    The forecast is learned from the ``memory`` days up to ``last_day`` alone, in which a day without orders is 0.
+    The forecast is learned from every day up to ``last_day``, one without orders being 0. A day's weight halves with
+    every ``half_life`` days of its age.
     """
     counts = placed_orders.groupBy("customer_state", day_of(PURCHASED).alias("day")).agg(F.count("*").alias("orders"))
     counts = materialize(counts)
     past = counts.where(F.col("day") <= last_day)
-    first_day = max(past.agg(F.min("day")).first()[0] or last_day, last_day - timedelta(memory - 1))
+    first_day = past.agg(F.min("day")).first()[0] or last_day
     every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day + timedelta(horizon))))
     series = past.select("customer_state").distinct().withColumn("day", every_day)
     series = series.join(counts, ["customer_state", "day"], "left").fillna(0)
@@ -33,13 +37,11 @@ def forecast_daily_orders(placed_orders: DataFrame, last_day: date, horizon: int
 
     ordinary_days = _ordinary_days(history)
     weekly = ordinary_days.groupBy("weekday").agg(F.avg("all_orders").alias("usual"))
-    relative = F.try_divide("orders", "usual")
-    slope = F.when(F.count(relative) >= _MIN_TREND_DAYS, F.regr_slope(relative, "days_ahead")).otherwise(0.0)
     trends = (
         history.join(ordinary_days, "day", "left_semi")
         .join(weekly, "weekday")
         .groupBy("customer_state")
-        .agg(slope.alias("slope"), (F.avg(relative) - slope * F.regr_avgx(relative, "days_ahead")).alias("level"))
+        .agg(*_trend(F.col("days_ahead").cast("double"), F.try_divide("orders", "usual"), half_life))
     )
     predicted = (F.col("level") + F.col("slope") * F.col("days_ahead")) * F.col("usual")
     return (
@@ -54,8 +56,21 @@ def forecast_daily_orders(placed_orders: DataFrame, last_day: date, horizon: int
     )
 
 
+def _trend(day: Column, volume: Column, half_life: float) -> list[Column]:
+    """Aggregates: the ``slope`` and the ``level`` on day 0 of a weighted ridge regression."""
+    weight = F.when(volume.isNotNull(), F.pow(2.0, day / half_life))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    ridge = F.try_divide(F.lit(_TREND_DAYS**3 / 12), F.sum(weight))
+    slope = F.try_divide(mean(day * volume) - mean(day) * mean(volume), mean(day * day) - mean(day) ** 2 + ridge)
+    return [slope.alias("slope"), (mean(volume) - slope * mean(day)).alias("level")]
+
+
 def _ordinary_days(history: DataFrame) -> DataFrame:
     """The days that were no sale, with the orders of all states together."""
-    days = history.groupBy("day", "weekday").agg(F.sum("orders").alias("all_orders"))
-    days = days.withColumn("typical", F.median("all_orders").over(Window.partitionBy("weekday")))
+    season = F.floor(-F.col("days_ahead") / _SEASON_DAYS).alias("season")
+    days = history.groupBy("day", "weekday", season).agg(F.sum("orders").alias("all_orders"))
+    days = days.withColumn("typical", F.median("all_orders").over(Window.partitionBy("weekday", "season")))
     return materialize(days.where(F.col("all_orders") <= _SALE_FACTOR * (F.col("typical") + 1)))

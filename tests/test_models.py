@@ -71,6 +71,16 @@ def test_a_product_never_teaches_its_own_category(spark):
     assert suggestions([rows[0], *unknowns]) == [None] + ["Lamps"] * 6
 
 
+def test_each_of_thousands_of_rare_categories_can_be_predicted(spark):
+    category = F.col("id") % 5832
+    digits = [F.floor(category / 6**axis) % 6 for axis in range(5)]
+    measures = [F.pow(10.0, digit).cast("int").alias(name) for digit, name in zip(digits, tables.PRODUCT_MEASURES)]
+    names = [F.col("id").cast("string").alias("product_id"), category.cast("string").alias("product_category_name")]
+    raw = spark.range(5832 * 5).select(*names, *measures)
+    right = suggest_categories(raw, raw).where("known_category = predicted_category")
+    assert right.select("known_category").distinct().count() > 5700
+
+
 def test_segments_are_tight(spark, sample_dir):
     buyers = queries.customer_segments(spark, sample_dir).toPandas()
     points = np.log1p(buyers[["recency_days", "order_count", "total_spent"]].astype(float).clip(lower=0))
@@ -96,6 +106,17 @@ def test_forecast_continues_trend_and_weekly_pattern_past_a_sale(spark):
     assert all(predicted == pytest.approx(actual, rel=0.05, abs=0.1) for *_, actual, predicted in found)
 
 
+def test_orders_of_years_ago_still_count_a_little(spark):
+    rows = [("VU", datetime(2015, 1, 1) + timedelta(offset)) for offset in range(500)]
+    orders = spark.createDataFrame(rows, f"customer_state string, {tables.PURCHASED} timestamp_ntz")
+    early = orders.where(F.col(tables.PURCHASED) < "2015-03-01")
+
+    def expected_volume(placed):
+        return forecast.forecast_daily_orders(placed, rows[-1][1].date()).agg(F.avg("predicted_orders")).first()[0]
+
+    assert 0.8 < expected_volume(orders.union(early)) < 0.99 and expected_volume(orders) == pytest.approx(1)
+
+
 def test_forecast_beats_the_historical_mean(spark, data_root):
     data_dir, last_day = str(data_root / "sf0.1"), queries.LAST_FORECAST_INPUT
     orders = rows_of(Marketplace.from_folder(spark, data_dir).placed_orders, tables.PURCHASED, "customer_state")
@@ -135,6 +156,13 @@ def test_recommendations_equal_scoring_every_product(spark, data_root):
         assert found[buyer] == pytest.approx(best[:10])
 
 
+def test_equal_huge_orders_are_not_paired_out(spark):
+    orders = spark.createDataFrame([("o1", "b1", 50_000), ("o2", "b2", 50_000), ("o3", "b3", 1)])
+    purchases = orders.select("_1", "_2", F.explode(F.sequence(F.lit(1), "_3")), F.lit("Toys"))
+    found = recommendations.recommend(purchases.toDF("order_id", recommendations.BUYER, "product_id", "category"), 3)
+    assert rows_of(found.drop("score")) == [("b3", 1, 2), ("b3", 2, 3), ("b3", 3, 4)]
+
+
 def test_recommendations_foresee_more_purchases_than_best_sellers(spark, data_root):
     purchases = materialize(recommendations.purchase_history(Marketplace.from_folder(spark, str(data_root / "sf0.1"))))
     is_early, pair = F.col(tables.PURCHASED) < "2018-07-01", (recommendations.BUYER, "product_id")
