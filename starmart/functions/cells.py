@@ -25,13 +25,6 @@ def split_record(record: ColumnOrName) -> Column:
     return F.when(text.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
 
 
-def count_fields(record: ColumnOrName) -> Column:
-    """The length of ``split_record``, without unquoting anything."""
-    text = column(record)
-    quoted = F.regexp_count(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(text.contains('"'), quoted).otherwise(F.array_size(F.split(text, ",")))
-
-
 def missing_to_null(cell: ColumnOrName) -> Column:
     """Turn the spellings of a missing value into null. Case and white space matter."""
     text = column(cell)

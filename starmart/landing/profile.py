@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from starmart.findings import report
 from starmart.functions.cells import BYTE_ORDER_MARK, missing_to_null, split_record
 from starmart.landing.files import header_fields
-from starmart.operators.joins import splittable_join
+from starmart.operators.columns import with_optional_columns
+from starmart.operators.joins import lacking_match, splittable_join
 from starmart.operators.ordering import top_per_group
-from starmart.sources.records import data_records, file_headers
+from starmart.sources.records import FLAW, data_records, file_headers
 from starmart.sources.scratch import materialize
 from starmart.sources.stores import TableStore
 
@@ -27,7 +28,7 @@ def measure_files(records: DataFrame) -> DataFrame:
     unmarked = F.when(is_header, F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")).otherwise(text)
     filled = F.array_size(F.filter("fields", lambda field: missing_to_null(field).isNotNull()))
     files = (
-        splittable_join(records, headers, "file_name")
+        splittable_join(with_optional_columns(records, {FLAW: "string"}), headers, "file_name")
         .withColumn("fields", split_record(unmarked))
         .groupBy("file_name", "header_no")
         .agg(
@@ -35,10 +36,13 @@ def measure_files(records: DataFrame) -> DataFrame:
             F.max(F.array_size("fields")).alias("widest"),
             F.count_if(is_data).alias("row_count"),
             F.sum(F.when(is_data, filled).otherwise(0)).alias("filled_cells"),
+            F.count(FLAW).alias("flaws"),
         )
     )
-    reason = F.when(F.col("header_no").isNull(), "it has no header").when(
-        F.col("widest") > F.col("width"), "a record has more fields than the header"
+    reason = (
+        F.when(F.col("flaws") > 0, "a record has an open quote or is not UTF-8")
+        .when(F.col("header_no").isNull(), "it has no header")
+        .when(F.col("widest") > F.col("width"), "a record has more fields than the header")
     )
     return files.withColumn("skip_reason", reason)
 
@@ -63,6 +67,8 @@ def profile_files(records: DataFrame, reports: TableStore) -> DataFrame:
 
 def profile_file_columns(records: DataFrame) -> DataFrame:
     """The inferred type and the missing cells of each column of each readable file."""
+    if FLAW in records.columns:
+        records = lacking_match(records, records.where(F.col(FLAW).isNotNull()), "file_name")
     headers = materialize(file_headers(records))
     cells = data_records(records, headers).select("file_name", "width", F.posexplode("fields").alias("index", "field"))
     cell = missing_to_null("field")

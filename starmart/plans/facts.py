@@ -27,7 +27,7 @@ ORDER_ATTRIBUTES = ("customer_id", "order_status", "lifecycle_status", *ORDER_TI
 
 # What a line of either detail fact says about its order.
 _LINE_ORDER = ("fact_order_key", "order_id", "customer_key", "order_status", PURCHASED)
-_LINE_KEY = "line_key"
+LINE_KEY = "line_key"
 
 
 class Grain(Enum):
@@ -94,40 +94,48 @@ def transaction_lines(transactions: DataFrame, fact_orders: DataFrame, dim_custo
     details = [name for name in transactions.columns if name not in ("order_id", *ORDER_ATTRIBUTES)]
     lines = lookup(transactions, fact_orders, "order_id", "fact_order_key")
     lines = lookup(lines, dim_customer, "customer_id", "customer_key")
-    return number_rows(lines.select(*_LINE_ORDER, *details), _LINE_KEY)
+    return number_rows(lines.select(*_LINE_ORDER, *details), LINE_KEY)
 
 
 def source_lines(details: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Numbered lines for a detail fact, one per item or payment of an order in the order fact."""
     lines = splittable_join(details, fact_orders.select(*_LINE_ORDER), "order_id")
-    return number_rows(lines.select(*_LINE_ORDER, *details.drop("order_id").columns), _LINE_KEY)
+    return number_rows(lines.select(*_LINE_ORDER, *details.drop("order_id").columns), LINE_KEY)
 
 
-def item_fact(lines: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame) -> DataFrame:
+def with_item_keys(items: DataFrame, dim_merchant: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add the merchant and product keys to items or their lines."""
+    require_columns(items, ["merchant_id", "product_id", "price"])
+    return lookup(lookup(items, dim_merchant, "merchant_id", "merchant_key"), dim_product, "product_id", "product_key")
+
+
+def with_payment_keys(payments: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+    """Add the payment type key to payments or their lines."""
+    payments = require_columns(payments, ["payment_type", "payment_value"]).fillna({"payment_type": UNKNOWN})
+    type_keys = payment_labels(payments).join(dim_payment_type.withColumnRenamed("payment_type", "label"), "label")
+    return lookup(payments, materialize(type_keys), "payment_type", "payment_type_key")
+
+
+def item_fact(keyed_lines: DataFrame) -> DataFrame:
     """The item fact. If the lines have no shipping limit, it and its date key are null."""
-    require_columns(lines, ["merchant_id", "product_id", "price"])
-    lines = with_optional_columns(lines, {SHIPPING_LIMIT: TIMESTAMP})
-    lines = lookup(lookup(lines, dim_merchant, "merchant_id", "merchant_key"), dim_product, "product_id", "product_key")
     derived = {
-        "fact_order_item_key": F.col(_LINE_KEY),
+        "fact_order_item_key": F.col(LINE_KEY),
         "purchase_date_key": date_key(PURCHASED),
         "shipping_limit_date_key": date_key(SHIPPING_LIMIT),
         "line_total_value": F.col("price"),
     }
+    lines = with_optional_columns(keyed_lines, {SHIPPING_LIMIT: TIMESTAMP})
     return conform(lines.withColumns(derived), tables.FACT_ORDER_ITEMS.columns)
 
 
-def payment_fact(lines: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+def payment_fact(keyed_lines: DataFrame) -> DataFrame:
     """The payment fact. Transactions carry no payment sequence, so theirs is always 1."""
-    lines = require_columns(lines, ["payment_type", "payment_value"]).fillna({"payment_type": UNKNOWN})
-    type_keys = payment_labels(lines).join(dim_payment_type.withColumnRenamed("payment_type", "label"), "label")
     derived = {
-        "fact_payment_key": F.col(_LINE_KEY),
+        "fact_payment_key": F.col(LINE_KEY),
         "purchase_date_key": date_key(PURCHASED),
-        "payment_sequential": F.col("payment_sequential") if "payment_sequential" in lines.columns else F.lit(1),
+        "payment_sequential": F.col("payment_sequential") if "payment_sequential" in keyed_lines.columns else F.lit(1),
     }
-    lines = lookup(lines, materialize(type_keys), "payment_type", "payment_type_key")
-    return conform(lines.withColumns(derived), tables.FACT_PAYMENTS.columns)
+    return conform(keyed_lines.withColumns(derived), tables.FACT_PAYMENTS.columns)
 
 
 def _item_measures() -> list[Column]:

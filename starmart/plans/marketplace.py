@@ -45,8 +45,11 @@ class Marketplace:
     ids. Nothing is numbered or stored, so Spark prunes each down to what its user selects.
     """
 
-    def __init__(self, read_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, read_table: Callable[[str], DataFrame], country: str = staging.DEFAULT_COUNTRY, numeric_zip: bool = False
+    ):
         self.table = cache(read_table)
+        self._addresses = {"country": country, "numeric_zip": numeric_zip}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Marketplace:
@@ -74,15 +77,15 @@ class Marketplace:
 
         For ordinary orders, however many steps the work has, each source is shuffled only once.
         """
-        return union_all(map(build, self._order_books))
+        return union_all(map(build, self.order_books))
 
     @cached_property
     def customers_clean(self) -> DataFrame:
-        return staging.clean_customers(self.table(tables.RAW_CUSTOMERS.name))
+        return staging.clean_customers(self.table(tables.RAW_CUSTOMERS.name), **self._addresses)
 
     @cached_property
     def merchants_clean(self) -> DataFrame:
-        return staging.clean_merchants(self.table(tables.RAW_SELLERS.name))
+        return staging.clean_merchants(self.table(tables.RAW_SELLERS.name), **self._addresses)
 
     @cached_property
     def products_clean(self) -> DataFrame:
@@ -158,7 +161,8 @@ class Marketplace:
         return self.placed_orders.where(F.col("lifecycle_status") != "cancelled")
 
     @cached_property
-    def _order_books(self) -> list[OrderBook]:
+    def order_books(self) -> list[OrderBook]:
+        """The ordinary orders, partitioned by their id, and the hot ones if there are any."""
         sources = [staging.checked_source(self.table(source.name), source) for source in tables.ORDER_SOURCES]
         books = []
         for (orders, items, payments), hot in separate_hot_keys(sources, "order_id"):

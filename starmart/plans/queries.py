@@ -1,18 +1,23 @@
 """Each staging table, dimension and fact on its own, computed from a folder of raw tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.times import day_of
-from starmart.operators.columns import union_all
-from starmart.operators.joins import having_match, lookup
+from starmart.operators.dimensions import date_dimension
+from starmart.operators.joins import lookup
 from starmart.plans import dimensions, facts, staging, tables
 from starmart.plans.dimensions import CUSTOMER, MERCHANT, PRODUCT
-from starmart.plans.marketplace import Marketplace
-from starmart.plans.staging import ITEM_PART, PAYMENT_PART
+from starmart.plans.lines import LineParts, OrderLines
+from starmart.plans.marketplace import Marketplace, OrderBook
 from starmart.session import concurrently
 
+T = TypeVar("T")
+Details = Callable[[OrderBook], DataFrame]
+
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged customers: no exact repeats, zip prefixes as text, and the country."""
@@ -76,13 +81,7 @@ def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """One calendar row per day that occurs in a transaction, found without multiplying the transactions out."""
-    market = Marketplace.from_folder(spark, data_dir)
-    dated = [
-        (staging.classify_orders(market.orders_clean), tables.ORDER_TIMES),
-        (staging.item_details(market.items_clean), [tables.SHIPPING_LIMIT]),
-    ]
-    days = union_all(rows.select("order_id", *map(day_of, times)).distinct() for rows, times in dated)
-    return dimensions.transaction_calendar(having_match(days, market.orders, "order_id"))
+    return date_dimension(Marketplace.from_folder(spark, data_dir).per_order(_transaction_days), ["day"])
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +94,14 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction, with the keys of its order, customer, merchant, product and dates."""
     market = Marketplace.from_folder(spark, data_dir)
-    return _item_fact(spark, market, lambda: _transaction_lines(market, without=PAYMENT_PART))
+    lines, keys = _beside_item_keys(market, lambda: _order_lines(market, _items, _payments))
+    return facts.item_fact(lines.multiply_out(lambda items: facts.with_item_keys(items, *keys)))
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction, with the keys of its order, customer, payment type and purchase date."""
-    lines = _transaction_lines(Marketplace.from_folder(spark, data_dir), without=ITEM_PART)
-    return facts.payment_fact(lines, dimensions.payment_type_dimension(lines))
+    lines = _order_lines(Marketplace.from_folder(spark, data_dir), _payments, _items)
+    return facts.payment_fact(lines.multiply_out(_with_payment_keys))
 
 
 def source_grain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +113,15 @@ def source_grain_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_grain_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item fact with one row per unit sold, so that revenue adds up."""
     market = Marketplace.from_folder(spark, data_dir)
-    return _item_fact(spark, market, lambda: _source_lines(market, staging.item_details(market.items_clean)))
+    lines, keys = _beside_item_keys(market, lambda: _source_lines(market, staging.item_details(market.items_clean)))
+    return facts.item_fact(facts.with_item_keys(lines, *keys))
 
 
 def source_grain_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment fact with one row per payment and its real sequence number, so that takings add up."""
     market = Marketplace.from_folder(spark, data_dir)
     lines = _source_lines(market, staging.payment_details(market.payments_clean))
-    return facts.payment_fact(lines, dimensions.payment_type_dimension(lines))
+    return facts.payment_fact(_with_payment_keys(lines))
 
 
 def orders_and_customer_keys(market: Marketplace, orders: DataFrame) -> list[DataFrame]:
@@ -129,9 +130,39 @@ def orders_and_customer_keys(market: Marketplace, orders: DataFrame) -> list[Dat
     return concurrently(orders.sparkSession, tasks)
 
 
-def _transaction_lines(market: Marketplace, without: tuple[str, ...]) -> DataFrame:
-    orders, customers = orders_and_customer_keys(market, market.orders.select("order_id"))
-    return facts.transaction_lines(market.transactions_clean.drop(*without), orders, customers)
+def _transaction_days(book: OrderBook) -> DataFrame:
+    """The days of the orders that have a usable item and payment. The calendar bounds the days of even a hot order."""
+
+    def days(rows: DataFrame, times: Sequence[str], name: str) -> DataFrame:
+        return rows.groupBy("order_id").agg(F.concat(*(F.collect_set(day_of(time)) for time in times)).alias(name))
+
+    steps = days(staging.classify_orders(book.orders), tables.ORDER_TIMES, "steps")
+    limits = days(_items(book), [tables.SHIPPING_LIMIT], "limits")
+    complete = steps.join(limits, "order_id").join(_payments(book).select("order_id").distinct(), "order_id")
+    return complete.select(F.explode(F.concat("steps", "limits")).alias("day"))
+
+
+def _items(book: OrderBook) -> DataFrame:
+    return staging.item_details(book.items)
+
+
+def _payments(book: OrderBook) -> DataFrame:
+    return staging.usable_payments(book.payments).select("order_id", *staging.PAYMENT_PART)
+
+
+def _with_payment_keys(payments: DataFrame) -> DataFrame:
+    return facts.with_payment_keys(payments, dimensions.payment_type_dimension(payments))
+
+
+def _order_lines(market: Marketplace, details: Details, others: Details) -> OrderLines:
+    tasks = [lambda: market.order_books, lambda: CUSTOMER.keys(market.customers_clean)]
+    books, customers = concurrently(market.customers_clean.sparkSession, tasks)
+
+    def order_rows(book: OrderBook) -> DataFrame:
+        keyed = lookup(staging.classify_orders(book.orders), customers, "customer_id", "customer_key")
+        return keyed.select("order_id", "customer_key", "order_status", tables.PURCHASED)
+
+    return OrderLines([LineParts(order_rows(book), details(book), others(book), book.hot) for book in books])
 
 
 def _source_lines(market: Marketplace, details: DataFrame) -> DataFrame:
@@ -140,9 +171,8 @@ def _source_lines(market: Marketplace, details: DataFrame) -> DataFrame:
     return facts.source_lines(details, lookup(orders, customers, "customer_id", "customer_key"))
 
 
-def _item_fact(spark: SparkSession, market: Marketplace, build_lines: Callable[[], DataFrame]) -> DataFrame:
-    lines, merchants, products = concurrently(
-        spark,
-        [build_lines, lambda: MERCHANT.keys(market.merchants_clean), lambda: PRODUCT.keys(market.products_clean)],
-    )
-    return facts.item_fact(lines, merchants, products)
+def _beside_item_keys(market: Marketplace, work: Callable[[], T]) -> tuple[T, list[DataFrame]]:
+    """Do the work while merchants and products are numbered."""
+    tasks = [work, lambda: MERCHANT.keys(market.merchants_clean), lambda: PRODUCT.keys(market.products_clean)]
+    result, *keys = concurrently(market.products_clean.sparkSession, tasks)
+    return result, keys

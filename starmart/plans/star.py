@@ -55,9 +55,10 @@ def build_star(
         build(fact_orders=lambda: facts.order_fact(orders, star["dim_customer"]))
     if any(spec.name not in star for spec in tables.DETAIL_FACTS):
         item_lines, payment_lines = _detail_lines(staged, star, grain)
+        item_lines = facts.with_item_keys(item_lines, star["dim_merchant"], star["dim_product"])
         build(
-            fact_order_items=lambda: facts.item_fact(item_lines, star["dim_merchant"], star["dim_product"]),
-            fact_payments=lambda: facts.payment_fact(payment_lines, star["dim_payment_type"]),
+            fact_order_items=lambda: facts.item_fact(item_lines),
+            fact_payments=lambda: facts.payment_fact(facts.with_payment_keys(payment_lines, star["dim_payment_type"])),
         )
     return {spec.name: star[spec.name] for spec in tables.STAR_TABLES}
 

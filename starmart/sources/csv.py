@@ -1,19 +1,18 @@
 """Headered CSV: the dialect that exports are written in, and reading delivered sources."""
 
+import re
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.functions.cells import count_fields, missing_to_null
-from starmart.functions.names import column
+from starmart.functions.cells import missing_to_null, split_record
 from starmart.functions.text import empty_to_null
 from starmart.functions.times import TIME_FORMAT
 from starmart.operators.columns import normalize_columns
-from starmart.sources.locations import Location
-from starmart.sources.records import data_records, file_headers, is_boundary, join_lines
-from starmart.sources.scratch import materialize
+from starmart.sources.quoting import find_records
+from starmart.sources.records import FLAW, first_bytes, join_lines, read_lines
 
 # UTF-8 with a header, doubled quotes, line breaks allowed inside quotes, and no trimming. Spark's defaults would
 # escape with backslashes, misread a NUL beside a quote, trim text on writing and put a T in timestamps.
@@ -28,68 +27,56 @@ CSV_DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
-# The largest file that one task may read alone.
-WHOLE_FILE_BYTES = 512 << 20
-
-OVERLONG = "_overlong"
-_IRREGULAR = "_irregular_record"
-
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, or a folder of parts with one header, as text columns plus the flag ``OVERLONG``.
+    """Read a file, or a folder of parts with one header, as text columns plus each record's ``FLAW``.
 
-    The flag marks records with more fields than the header; short records are padded with nulls.
-
-    Spark's reader gives a whole file to one task if its fields may hold line breaks. So large files are first searched
-    for such fields: without any the reader may split them, and with some their records are rebuilt from lines.
+    Files of every size are split among tasks and read by the grammar of ``records``. Short records are padded with
+    nulls. A record with more fields than the header is flawed, and so is a part's header that differs from the first.
     """
-    untyped = spark.read.options(**CSV_DIALECT).csv(path)
-    if not untyped.columns:
-        raise ValueError(f"{path} has no header")
-    is_small = Location(spark, path).largest_file_size() <= WHOLE_FILE_BYTES
-    lines = spark.read.text(path, lineSep="\n")
-    if is_small or lines.where(is_boundary(F.col("value"))).isEmpty():
-        return _parse_files(untyped, path, multi_line=is_small)
-    return _parse_records(materialize(join_lines(lines)), untyped.columns, path)
+    lines, line_end = read_lines(spark, path)
+    names = _header(spark, first_bytes(lines), path)
+    records = join_lines(lines, line_end, F.xxhash64("_metadata.file_path"))
+    is_first, fields = F.col("record_no") == 1, split_record("record_text")
+    records = records.where(F.when(is_first, ~fields.eqNullSafe(F.lit(names))).otherwise(True))
+    flaw = F.coalesce(
+        FLAW,
+        F.when(is_first, "a header unlike that of the first part"),
+        F.when(F.array_size("fields") > len(names), "more fields than its header"),
+    )
+    values = [empty_to_null(F.get("fields", index)).alias(name or f"_c{index}") for index, name in enumerate(names)]
+    return records.withColumn("fields", fields).select(*values, flaw.alias(FLAW))
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a source by normalised header name, with missing-value spellings as null and text untrimmed.
 
-    Columns named in ``types`` take those types and any others stay text. A record with too many fields, or a value
-    that does not fit its type, fails the job that reads it rather than silently losing data.
+    Columns named in ``types`` take those types and any others stay text. A flawed record, or a value that its type
+    cannot hold exactly, fails the job that reads it rather than silently losing data.
     """
     records = normalize_columns(read_csv_text(spark, path))
-    well_formed = F.assert_true(~F.col(OVERLONG), f"{path} has a record with more fields than its header").isNull()
-    names = [name for name in records.columns if name != OVERLONG]
-    return records.where(well_formed).select(*(_typed(name, types.get(name, "string"), path) for name in names))
-
-
-def _parse_files(untyped: DataFrame, path: str, multi_line: bool) -> DataFrame:
-    records = untyped.sparkSession.read.options(**CSV_DIALECT).csv(
-        path,
-        schema=StructType([*untyped.schema]).add(_IRREGULAR, "string"),
-        columnNameOfCorruptRecord=_IRREGULAR,
-        enforceSchema=len(untyped.inputFiles()) == 1,
-        multiLine=multi_line,
-    )
-    overlong = F.col(_IRREGULAR).isNotNull() & (count_fields(_IRREGULAR) > len(untyped.columns))
-    # Spark parses only the fields that a query uses, and then cannot tell how many a record has.
-    whole_record_read = F.concat_ws("", *map(column, untyped.columns)) >= ""
-    return records.withColumn(OVERLONG, overlong & whole_record_read).drop(_IRREGULAR)
+    sound = F.assert_true(F.isnull(FLAW), F.concat(F.lit(f"{path} has a record with "), FLAW)).isNull()
+    names = [name for name in records.columns if name != FLAW]
+    return records.where(sound).select(*(_typed(name, types.get(name, "string"), path) for name in names))
 
 
-def _parse_records(records: DataFrame, names: list[str], path: str) -> DataFrame:
-    headers = materialize(file_headers(records))
-    if headers.select("header").distinct().count() > 1:
-        raise ValueError(f"The parts of {path} differ in their header")
-    values = [empty_to_null(F.get("fields", index)).alias(name) for index, name in enumerate(names)]
-    return data_records(records, headers).select(*values, (F.array_size("fields") > len(names)).alias(OVERLONG))
+def _header(spark: SparkSession, start: bytes, path: str) -> list[str]:
+    _, ends, _ = find_records(np.frombuffer(start + b"\n", np.uint8), quoted=False)
+    try:
+        text = start[: ends[0]].decode()
+    except (IndexError, UnicodeDecodeError):
+        raise ValueError(f"{path} has no header in UTF-8") from None
+    return spark.sql("VALUES (0)").select(split_record(F.lit(text))).collect()[0][0]
 
 
 def _typed(name: str, kind: str, path: str) -> Column:
     text = missing_to_null(name)
     if kind == "string":
         return text.alias(name)
+    value = text.try_cast(kind)
+    if decimal := re.fullmatch(r"decimal\(\d+, ?(\d+)\)", kind):
+        # The cast rounds, so a number with further digits, or with an exponent that could hide some, is compared.
+        suspect = text.rlike(rf"\.\d{{{decimal[1]}}}\d|[eE]")
+        value = F.when(~suspect | (value == text.try_cast("decimal(38,24)")), value)
     refusal = F.raise_error(F.concat(F.lit(f"{path}: {name} must be {kind}, but holds "), text))
-    return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), refusal)).alias(name)
+    return F.coalesce(value, F.when(text.isNotNull(), refusal)).alias(name)

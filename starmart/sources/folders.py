@@ -6,24 +6,32 @@ next numbered subfolder, and an empty marker file beside it then makes it curren
     dim_product/v000001/    dim_product/v000001.published
     dim_product/v000002/    (no marker: unfinished or rejected, so never read)
 
+Several tables can change as one ``Load``. Their markers then say ``pending`` and name the load, and all of them come to
+count at the moment when one file of that name appears in ``_committed``.
+
 A table has one writer at a time. What an earlier run wrote is never deleted; ``superseded`` lists the folders that a
 retention policy may remove.
 """
 
+from __future__ import annotations
+
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.operators.columns import align_columns
+from starmart.session import map_concurrently
 from starmart.sources.csv import CSV_DIALECT
 from starmart.sources.locations import Location
 from starmart.sources.scratch import scratch_path
 
 _LABEL = r"[\w-]+"
-_ENTRY = re.compile(rf"(?P<folder>v(?P<number>\d+))(?:\.(?P<state>published|dropped)(?:\.(?P<label>{_LABEL}))?)?")
+_STATE = "published|pending|dropped"
+_ENTRY = re.compile(rf"(?P<folder>v(?P<number>\d+))(?:\.(?P<state>{_STATE})(?:\.(?P<label>{_LABEL}))?)?")
 
 
 @dataclass(frozen=True)
@@ -31,14 +39,38 @@ class Draft:
     """A completely written version of a table that readers do not see yet."""
 
     rows: DataFrame
-    marker: Location
+    folder: str
+    label: str | None
 
-    def publish(self) -> DataFrame:
+    def publish(self, state: str = "published") -> DataFrame:
         """Make this version current, and return its rows."""
-        self.marker.create_marker()
+        Location(self.rows.sparkSession, ".".join(filter(None, [self.folder, state, self.label]))).create_marker()
         return self.rows
 
 
+@dataclass(frozen=True)
+class Load:
+    """New versions of several tables, which readers see all at once or never. ``tables`` holds those written so far."""
+
+    store: FolderStore
+    label: str
+    marker: Location
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table out of sight, and return it as stored."""
+        self.tables[name] = self.store.draft(name, rows, self.label).publish("pending")
+        return self.tables[name]
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return map_concurrently(self.store.spark, lambda name: self.write(name, tables[name]), tables)
+
+    def commit(self) -> None:
+        """Make all written tables current."""
+        if not self.marker.exists():
+            self.marker.create_marker()
+
+
 class FolderStore:
     """The tables under one folder, in ``parquet`` or ``csv`` format."""
 
@@ -58,10 +90,7 @@ class FolderStore:
 
     def path(self, name: str) -> str:
         """The folder that holds the table's current files."""
-        current = self._current(name)
-        if current is None:
-            raise FileNotFoundError(f"No table {name} in {self._root.path}")
-        return (self._root / f"{name}/{current['folder']}").path
+        return (self._root / f"{name}/{self._required(name)['folder']}").path
 
     def label(self, name: str) -> str | None:
         """The label that the current version was published with, if any."""
@@ -83,7 +112,27 @@ class FolderStore:
         if partition_by and stored.isEmpty():
             # Without rows there are no partitions, and so no file from which a later reader learns the schema.
             rows.limit(0).write.save(folder, self._format, "append", **self._options)
-        return Draft(stored, Location(self.spark, f"{folder}.published" + (f".{label}" if label else "")))
+        return Draft(stored, folder, label)
+
+    def begin(self, purpose: str = "load", resume: Sequence[str] = ()) -> Load:
+        """Start a load. With the names of its tables in ``resume``, take up the last one if it had the same purpose."""
+        newest = {name: markers[-1] for name in resume if (markers := self._markers(name))}
+        for label in {marker["label"] for marker in newest.values() if (marker["label"] or "").startswith(purpose)}:
+            done = {name: marker["folder"] for name, marker in newest.items() if marker["label"] == label}
+            if len(done) == len(resume) or not self._commit_marker(label).exists():
+                tables = {name: self._load((self._root / f"{name}/{folder}").path) for name, folder in done.items()}
+                return Load(self, label, self._commit_marker(label), tables)
+        label = f"{purpose}-{uuid4().hex}"
+        return Load(self, label, self._commit_marker(label))
+
+    def read_together(self, names: Iterable[str]) -> tuple[dict[str, DataFrame], str | None]:
+        """Several tables and their common label. Fails rather than mix tables of different loads."""
+        versions = {name: self._required(name) for name in names}
+        labels = {name: version["label"] for name, version in versions.items()}
+        if len(set(labels.values())) > 1:
+            raise ValueError(f"The tables in {self._root.path} stem from different loads: {labels}")
+        folders = {name: (self._root / f"{name}/{version['folder']}").path for name, version in versions.items()}
+        return map_concurrently(self.spark, lambda name: self._load(folders[name]), folders), labels.popitem()[1]
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write and publish the next version. ``rows`` may be computed from the current one."""
@@ -102,8 +151,8 @@ class FolderStore:
 
     def superseded(self, name: str) -> list[str]:
         """The folders of versions that were replaced, dropped, or abandoned before the current one."""
-        entries = self._entries(name)
-        newest = max((int(entry["number"]) for entry in entries if entry["state"]), default=0)
+        entries, decisive = self._entries(name), self._decisive_marker(name)
+        newest = int(decisive["number"]) if decisive else 0
         old = [entry["folder"] for entry in entries if not entry["state"] and int(entry["number"]) < newest]
         return [(self._root / f"{name}/{folder}").path for folder in old]
 
@@ -122,9 +171,27 @@ class FolderStore:
         entries = filter(None, map(_ENTRY.fullmatch, (self._root / name).children()))
         return sorted(entries, key=lambda entry: int(entry["number"]))
 
+    def _markers(self, name: str) -> list[re.Match]:
+        return [entry for entry in self._entries(name) if entry["state"]]
+
+    def _commit_marker(self, label: str) -> Location:
+        return self._root / f"_committed/{label}"
+
+    def _decisive_marker(self, name: str) -> re.Match | None:
+        for marker in reversed(self._markers(name)):
+            if marker["state"] != "pending" or self._commit_marker(marker["label"]).exists():
+                return marker
+        return None
+
     def _current(self, name: str) -> re.Match | None:
-        markers = [entry for entry in self._entries(name) if entry["state"]]
-        return markers[-1] if markers and markers[-1]["state"] == "published" else None
+        marker = self._decisive_marker(name)
+        return marker if marker and marker["state"] != "dropped" else None
+
+    def _required(self, name: str) -> re.Match:
+        current = self._current(name)
+        if current is None:
+            raise FileNotFoundError(f"No table {name} in {self._root.path}")
+        return current
 
     def _next_folder(self, name: str) -> str:
         number = max((int(entry["number"]) for entry in self._entries(name)), default=0) + 1

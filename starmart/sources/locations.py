@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,18 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
 
-    def largest_file_size(self) -> int:
-        """The bytes of this file, or of the largest one directly inside this folder."""
-        return max((status.getLen() for status in self._files.listStatus(self._hadoop_path)), default=0)
+    def read_start(self, size: int) -> bytes:
+        """The first ``size`` bytes of this file's content, which is decompressed if its name says so."""
+        codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._spark._jsc.hadoopConfiguration()).getCodec(self._hadoop_path)
+        with closing(self._files.open(self._hadoop_path)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
+    def move_to(self, target: Location) -> None:
+        """Rename this folder, which the same run wrote, to a name that is still free."""
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
 
     def create_marker(self) -> None:
         """Create an empty file here, and fail if there already is one."""

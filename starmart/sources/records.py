@@ -1,21 +1,28 @@
-"""CSV files of any layout as one table of raw records.
+"""CSV files of any size and layout as raw records, by one grammar.
 
-Files are read as lines, which Spark splits among tasks however large a file is. Lines that belong to one record,
-because a quoted field holds a line break, are then put together again.
+A record ends at CR, LF or CR LF outside quotes. A quote opens a field only at the field's start, and is plain text
+elsewhere; inside a field it is doubled. Empty records are skipped.
+
+Spark cuts files into blocks of whole lines. A first pass finds how each block changes the quoting and how many records
+it ends, which tells every block the state that it starts in. The second pass then splits the blocks where they lie,
+and only a record that crosses the edge of a block is shuffled.
 """
 
 import logging
 import re
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import BYTE_ORDER_MARK, QUOTED_TEXT, split_record
+from starmart.functions.cells import BYTE_ORDER_MARK, split_record
 from starmart.operators.columns import literal_rows, union_all
-from starmart.operators.joins import lookup, splittable_join
-from starmart.operators.ordering import running_totals
+from starmart.operators.joins import splittable_join
 from starmart.schema import TableSpec
+from starmart.sources import quoting
 from starmart.sources.locations import Location
 from starmart.sources.scratch import materialize
 
@@ -23,12 +30,15 @@ log = logging.getLogger(__name__)
 
 RECORDS = TableSpec("landing_records", {"file_name": "string", "record_no": "bigint", "record_text": "string"})
 
-_OPENS_FIELD = rf'(?:\A{BYTE_ORDER_MARK}?|,)"{QUOTED_TEXT}\z'
-_CLOSES_FIELD = rf'\A{QUOTED_TEXT}"(?:,|\r?\z)'
+# The column that says what is wrong with a record. It is null for a sound one.
+FLAW = "_flaw"
+
+# A longer record is taken for a quote that was left open. It is reported, and never gathered in one task.
+MAX_RECORD_BYTES = 64 << 20
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of each ``*.csv`` file directly inside the folder, which may be missing.
+    """The records of each ``*.csv`` file directly inside the folder, which may be missing, with their ``FLAW``.
 
     Every file also gets an empty record 0, so that an empty file is still seen.
     """
@@ -36,36 +46,60 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     if not location.exists():
         log.warning("There is no folder %s", folder)
         return literal_rows(spark, [], RECORDS.columns)
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines, line_end = read_lines(spark, folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = len(re.split("/+", location.uri)) + 1
-    names = [unquote(steps[-1]) for path in text.inputFiles() if len(steps := re.split("/+", path)) == depth]
-    records = join_lines(text.where(F.array_size(F.split("_metadata.file_path", "/+")) == depth))
-    return union_all([records, spark.createDataFrame([(name, 0, "") for name in names], RECORDS.schema)])
+    names = [unquote(steps[-1]) for path in lines.inputFiles() if len(steps := re.split("/+", path)) == depth]
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    records = join_lines(lines.where(F.array_size(F.split("_metadata.file_path", "/+")) == depth), line_end, name)
+    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return union_all([records, files.withColumns({"record_no": F.lit(0), "record_text": F.lit("")})])
+
+
+def read_lines(spark: SparkSession, path: str, **options) -> tuple[DataFrame, str]:
+    """The files as lines, and the character that ends those. It decides where a file can be cut, but no record."""
+    lines = spark.read.text(path, lineSep="\n", **options)
+    if re.match(rb"[^\r\n]*\r[^\n]", first_bytes(lines)):
+        return spark.read.text(path, lineSep="\r", **options), "\r"
+    return lines, "\n"
+
 
+def first_bytes(lines: DataFrame) -> bytes:
+    """The start of the first file that holds anything but line ends, without a byte order mark."""
+    starts = (Location(lines.sparkSession, unquote(uri)).read_start(1 << 17) for uri in sorted(lines.inputFiles()))
+    return next(filter(None, (start.removeprefix(BYTE_ORDER_MARK.encode()).lstrip(b"\r\n") for start in starts)), b"")
 
-def is_boundary(line: Column) -> Column:
-    """Whether a line could start or end a record of several lines."""
-    return (F.regexp_count(line, F.lit('"')) % 2 == 1) & (line.rlike(_OPENS_FIELD) | line.rlike(_CLOSES_FIELD))
 
+def join_lines(lines: DataFrame, line_end: str, file_name: Column) -> DataFrame:
+    """Turn what ``read_lines`` returns into records, numbered from 1 in each file, with their ``FLAW``.
 
-def join_lines(text: DataFrame) -> DataFrame:
-    """Turn what ``spark.read.text`` returns into records, each numbered by the line on which it starts."""
-    lines = _pair_boundaries(
-        text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
+    ``file_name`` is any expression that tells the files apart. The text of a record that is too long is null.
+    """
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    lines = lines.select(
+        file_name.alias("file_name"),
+        start.alias("block"),
+        (start + length >= F.col("_metadata.file_size")).alias("is_last"),
+        F.concat(F.col("value").cast("binary"), F.lit(line_end.encode())).alias("line"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
-    joined = (
-        lines.where(F.col("pair").isNotNull())
-        .groupBy("file_name", "stretch", "pair")
-        .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "\n").alias("line"))
+    file_column, limit = lines.select("file_name").schema.toDDL(), MAX_RECORD_BYTES
+    measures = f"{file_column}, block bigint, ends_quoted array<boolean>, records array<bigint>"
+    states = _states_after_blocks(lines.where(~F.col("is_last")).mapInArrow(quoting.measure_blocks, measures))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return quoting.split_blocks(batches, states, limit)
+
+    pieces = lines.mapInArrow(split, f"{file_column}, block bigint, record_no bigint, data binary, kind tinyint")
+    if any(quoted for blocks in states.values() for _, quoted, _ in blocks):
+        pieces = materialize(pieces)
+        is_whole = F.col("kind") == quoting.WHOLE
+        pieces = union_all([pieces.where(is_whole), _join_pieces(pieces.where(~is_whole), limit)])
+    text = F.col("data").cast("string")
+    flaw = (
+        F.when(F.col("kind") == quoting.UNFINISHED, "a quote that is never closed")
+        .when(text.isNull(), f"more than {limit} bytes, as if a quote were left open")
+        .when(~F.is_valid_utf8(text), "text that is not UTF-8")
     )
-    records = union_all([lines.where(F.col("pair").isNull()), joined])
-    return records.select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record_text"))
+    return pieces.select("file_name", "record_no", text.alias("record_text"), flaw.alias(FLAW))
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -91,27 +125,21 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _pair_boundaries(lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and those from an opening boundary to the next one a common ``pair``.
-
-    After a boundary that can only close, no field is open, so pairs are counted afresh in each ``stretch`` up to such a
-    line. A boundary that is left over at the end of its stretch, like the inch mark in ``32",black``, is plain text.
-    """
-    line = F.col("line")
-    flags = {"boundary": is_boundary(line), "closer": is_boundary(line) & ~line.rlike(_OPENS_FIELD)}
-    lines = lines.withColumns({name: flag.cast("int") for name, flag in flags.items()})
-    counters = {"lines": F.lit(1), "boundaries": "boundary", "closers": "closer"}
-    lines = running_totals(lines, ["file_name", "block", "place"], counters)
-    lines = materialize(lines.withColumn("stretch", F.col("closers") - F.col("closer")))
-
-    files = materialize(lines.groupBy("file_name").agg(F.min("lines").alias("first_line")))
-    stretches = (
-        lines.where(F.col("boundary") == 1)
-        .groupBy("file_name", "stretch")
-        .agg(F.min("boundaries").alias("first_boundary"), F.floor(F.count("*") / 2).alias("pairs"))
-    )
-    lines = splittable_join(lookup(lines, files, *files.columns), stretches, ["file_name", "stretch"], "left")
-    seen = F.col("boundaries") - F.col("first_boundary") + 1
-    pair = F.ceil(seen / 2)
-    in_pair = ((seen % 2 == 1) | (F.col("boundary") == 1)) & (pair <= F.col("pairs"))
-    return lines.withColumns({"record_no": F.col("lines") - F.col("first_line") + 1, "pair": F.when(in_pair, pair)})
+def _states_after_blocks(measured: DataFrame) -> quoting.States:
+    """Chain each file's blocks. There is one small row for each block that Spark's own scan plan lists."""
+    states = {}
+    for file_name, blocks in groupby(sorted(measured.collect()), lambda block: block.file_name):
+        quoted, records, states[file_name] = False, 0, []
+        for block in blocks:
+            quoted, records = block.ends_quoted[quoted], records + block.records[quoted]
+            states[file_name].append((block.block, quoted, records))
+    return states
+
+
+def _join_pieces(pieces: DataFrame, limit: int) -> DataFrame:
+    """Put together the records that cross the edge of a block, measuring each before its pieces are gathered."""
+    size = F.sum(F.coalesce(F.length("data"), F.lit(limit + 1))).over(Window.partitionBy("file_name", "record_no"))
+    fitting = pieces.withColumn("piece", F.when(size <= limit, F.struct("block", F.col("data").cast("string"))))
+    in_order = F.sort_array(F.collect_list(F.col("piece").cast("struct<block: bigint, text: string>")))["text"]
+    data = F.nullif(F.array_join(in_order, ""), F.lit("")).cast("binary")
+    return fitting.groupBy("file_name", "record_no").agg(data.alias("data"), F.min("kind").alias("kind"))

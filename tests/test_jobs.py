@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import database, loads
-from starmart.jobs.delivery import Delivery, DeliveryError, validate_delivery
+from starmart.jobs.delivery import Delivery, DeliveryError, admit_delivery, validate_delivery
 from starmart.jobs.refresh import refresh_warehouse
 from starmart.jobs.stage import stage_delivery, store_tables
 from starmart.jobs.star import ConstraintError, load_star, publish_checked_star, report_violations
@@ -116,7 +116,7 @@ def test_source_grain_counts_everything_once(warehouse):
 def test_item_fact_does_without_shipping_limits(staged, star):
     transactions = staged["transactions_clean"].drop(tables.SHIPPING_LIMIT)
     lines = facts.transaction_lines(transactions, star["fact_orders"], star["dim_customer"])
-    items = facts.item_fact(lines, star["dim_merchant"], star["dim_product"])
+    items = facts.item_fact(facts.with_item_keys(lines, star["dim_merchant"], star["dim_product"]))
     assert rows_of(items, tables.SHIPPING_LIMIT, "shipping_limit_date_key") == [(None, None)] * 13
 
 
@@ -173,20 +173,41 @@ def test_a_refresh_stops_at_the_failed_stage(spark, tmp_path, caplog):
     assert "Stage validate failed" in caplog.text and "Stage stage" not in caplog.text
 
 
-def test_an_interrupted_load_resumes_unless_staging_changed(warehouse, staged, star, monkeypatch):
+def crash_in_the_payment_fact(warehouse, monkeypatch):
     whole = facts.payment_fact
     crash = F.assert_true(F.col("fact_payment_key") < 9, "power cut").isNull()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(facts, "payment_fact", lambda *inputs: whole(*inputs).where(crash))
         load_star(warehouse)
-    assert not warehouse.analytics.exists("fact_payments")
 
-    first_attempt = warehouse.analytics.path("fact_orders")
-    assert contents(load_star(warehouse, resume=True)) == contents(star)
-    assert warehouse.analytics.path("fact_orders") == first_attempt
 
+def test_a_crashed_load_shows_nothing_and_resumes_unless_staging_changed(warehouse, staged, star, monkeypatch):
+    crash_in_the_payment_fact(warehouse, monkeypatch)
+    assert not any(map(warehouse.analytics.exists, STAR_SIZES))
     store_tables(warehouse.staging, {**staged, "products_clean": staged["products_clean"].where("product_id <> 'p1'")})
-    assert load_star(warehouse, resume=True)["dim_product"].count() == 2
+    old = contents(load_star(warehouse, resume=True))
+    assert len(old["dim_product"]) == 2
+
+    store_tables(warehouse.staging, staged)
+    crash_in_the_payment_fact(warehouse, monkeypatch)
+    assert contents(warehouse.read_star()) == old
+    load_star(warehouse, resume=True)
+    assert contents(warehouse.read_star()) == contents(star)
+    assert warehouse.analytics.path("fact_orders").endswith("v000003")
+
+
+def test_tables_of_different_loads_are_not_read_as_a_star(warehouse, star):
+    store_tables(warehouse.analytics, star)
+    warehouse.analytics.replace("dim_product", star["dim_product"])
+    with pytest.raises(ValueError, match="different loads"):
+        warehouse.read_star()
+
+
+def test_admitted_sources_are_staged_without_reading_the_files_again(tiny_delivery, warehouse, staged):
+    admitted = admit_delivery(tiny_delivery, tables.WAREHOUSE_SOURCES)
+    for name in admitted:
+        Path(tiny_delivery.path(name)).write_text("")
+    assert contents(stage_delivery(tiny_delivery, warehouse, Grain.SOURCE, admitted)) == contents(staged)
 
 
 def test_staging_tables_of_different_loads_are_not_combined(warehouse, staged):

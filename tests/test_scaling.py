@@ -16,20 +16,6 @@ from starmart.sql_specs import SqlSpecs
 from tests.compare import assert_matches_sql, rows_of
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Scale Spark's size thresholds down to the test's tables."""
-    settings = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }
-    with session_settings(spark, settings):
-        yield
-
-
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
@@ -99,14 +85,6 @@ def test_with_too_many_hot_keys_all_count_as_hot(spark):
     assert skew.separate_hot_keys([rows], "key") == [([rows], True)]
 
 
-def test_salting_spreads_a_join_without_changing_it(spark, as_if_large, skewed):
-    parents = spark.range(60_000).toDF("key")
-    left, right = skew.salt_hot_keys([parents, skewed], "key", {0: 1, 7: 0}, salts=256)
-    salted = left.join(right, ["key", "salt"]).drop("salt")
-    assert rows_of(salted) == rows_of(parents.join(skewed, "key"))
-    assert largest_share(salted, F.spark_partition_id()) < 0.1
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -114,6 +92,8 @@ def test_salting_spreads_a_join_without_changing_it(spark, as_if_large, skewed):
         queries.transactions_clean,
         queries.dim_date,
         queries.fact_orders,
+        queries.fact_order_items,
+        queries.fact_payments,
         dropped_orders_audit,
         join_fanout_audit,
         merchant_scorecard,
@@ -131,6 +111,17 @@ def test_each_order_source_is_shuffled_once(spark, sample_dir, as_if_large, fina
     assert final_plan(query(spark, sample_dir)).count("Exchange ") == 3
 
 
+def test_the_calendar_reads_and_shuffles_each_order_source_once(spark, sample_dir, as_if_large, final_plan):
+    plan = final_plan(queries.dim_date(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (3, 4)
+
+
+@pytest.mark.parametrize("query", [queries.fact_order_items, queries.fact_payments])
+def test_multiplied_lines_are_neither_joined_nor_shuffled(spark, sample_dir, as_if_large, final_plan, query):
+    after_fan_out, fan_out, _ = final_plan(query(spark, sample_dir)).partition("inline(order_rows")
+    assert fan_out and not re.search("Join|Exchange|Sort", after_fan_out)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, capsys):
     payment_mix(spark, sample_dir).explain("formatted")
     item_scan = re.search(r"raw_order_items.*\nPushedFilters: (.*)\nReadSchema: (.*)", capsys.readouterr().out)
