@@ -1,13 +1,14 @@
 """Keeping stored tables current from change feeds, instead of rebuilding them from the sources.
 
-A merge reads the table's current version and writes the next, so one that fails leaves the table as it was.
+Orders and their fact are revised by appending only the changed rows; read them through ``order_table``. A merge that
+fails leaves its table as it was.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import TIMESTAMP
-from starmart.operators.changes import diff_tables, merge_keeping_keys, merge_latest
+from starmart.operators.changes import diff_tables, merge_keeping_keys, with_stable_keys
 from starmart.operators.columns import conform, drop_null_rows, stamp_load_time, union_all, with_optional_columns
 from starmart.operators.dedupe import first_known, keep_first, keep_latest
 from starmart.operators.history import build_versions, lookup_as_of
@@ -17,6 +18,7 @@ from starmart.plans.dimensions import MERCHANT, address_cleaners
 from starmart.plans.marketplace import Marketplace
 from starmart.plans.tables import FEED_VERSION, PURCHASED
 from starmart.sources.folders import FolderStore
+from starmart.sources.revised import RevisedTable
 from starmart.sources.scratch import materialize
 
 CURRENT_ORDERS = "current_orders"
@@ -32,6 +34,11 @@ def first_values_per_order(feed: DataFrame) -> DataFrame:
     return messages.groupBy("order_id").agg(*firsts, F.count("*").alias("message_count"))
 
 
+def order_table(store: FolderStore, name: str = CURRENT_ORDERS) -> RevisedTable:
+    """The current orders or the order fact, with the revisions that merges have appended."""
+    return RevisedTable(store, name, "order_id", FEED_VERSION)
+
+
 def seed_current_orders(store: FolderStore, orders: DataFrame) -> DataFrame:
     """Start the table of current orders from an export, taking the least row of an order that has several."""
     rows = keep_first(drop_null_rows(orders, ["order_id"]), ["order_id"])
@@ -40,7 +47,8 @@ def seed_current_orders(store: FolderStore, orders: DataFrame) -> DataFrame:
 
 def merge_order_updates(store: FolderStore, batch: DataFrame) -> DataFrame:
     """Give each order of the batch its newest message, unless the stored row came from a newer one."""
-    return store.replace(CURRENT_ORDERS, merge_latest(store.read(CURRENT_ORDERS), batch, "order_id", FEED_VERSION))
+    orders = order_table(store, CURRENT_ORDERS)
+    return orders.revise(orders.not_outdated(batch.select(*tables.RAW_ORDERS.columns, *FEED_VERSION)))
 
 
 def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -58,17 +66,19 @@ def merge_order_fact(store: FolderStore, feed: DataFrame, market: Marketplace, d
     """Recompute the orders that the feed names, and merge them into the stored source-grain order fact.
 
     Stored keys stay, so the detail facts remain valid. ``load_action`` tells whether this load ``inserted``,
-    ``updated`` or ``kept`` a row. The fact does not remember messages, so the feed must hold each order's newest.
+    ``updated`` or ``kept`` a row. A revised row remembers its message, so an older one that arrives later is ignored.
     """
-    newest = materialize(keep_latest(drop_null_rows(feed, ["order_id"]), ["order_id"], FEED_VERSION))
+    fact, key = order_table(store, tables.FACT_ORDERS.name), tables.FACT_ORDERS.primary_key
+    newest = materialize(fact.not_outdated(feed))
     items = staging.clean_items(having_match(market.table(tables.RAW_ITEMS.name), newest, "order_id"))
     payments = staging.clean_payments(having_match(market.table(tables.RAW_PAYMENTS.name), newest, "order_id"))
-    revised = facts.resolve_order_keys(facts.summarize_sources(newest, items, payments), dim_customer)
+    revised = facts.summarize_sources(newest, items, payments).join(newest.select("order_id", *FEED_VERSION), "order_id")
 
-    name, key = tables.FACT_ORDERS.name, tables.FACT_ORDERS.primary_key
-    stored = store.read(name)
-    revised = conform(stamp_load_time(revised), dict(stored.drop(key, "load_action").dtypes))
-    return store.replace(name, merge_keeping_keys(stored, revised, "order_id", key))
+    stored = with_optional_columns(fact.read(), dict(feed.select(*FEED_VERSION).dtypes))
+    revised = conform(stamp_load_time(facts.resolve_order_keys(revised, dim_customer)), dict(stored.drop(key).dtypes))
+    revised = with_stable_keys(stored, materialize(revised), "order_id", key)
+    merged = fact.revise(revised.select(*stored.columns))
+    return lookup(merged, revised, "order_id", "load_action").fillna({"load_action": "kept"})
 
 
 def merge_merchant_updates(store: FolderStore, feed: DataFrame, country: str = staging.DEFAULT_COUNTRY) -> DataFrame:
@@ -81,7 +91,7 @@ def merge_merchant_updates(store: FolderStore, feed: DataFrame, country: str = s
     messages = _tidy_addresses(feed, country)
     contenders = messages.unionByName(having_match(stored, messages, key).drop(MERCHANT.surrogate_key))
     merged = merge_keeping_keys(stored, keep_latest(contenders, [key], FEED_VERSION), key, MERCHANT.surrogate_key)
-    return store.replace(name, merged.select(*stored.columns))
+    return store.replace(name, merged.select(*stored.columns), store.label(name))
 
 
 def store_merchant_history(store: FolderStore, merchants: DataFrame, feed: DataFrame) -> DataFrame:

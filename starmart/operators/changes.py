@@ -11,36 +11,30 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import timestamp_literal
 from starmart.operators.columns import union_all
-from starmart.operators.dedupe import keep_latest
 from starmart.operators.joins import having_match, lacking_match, lookup
 from starmart.operators.ordering import number_rows
 from starmart.sources.scratch import materialize
 
 
-def merge_latest(table: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Insert new keys and give the others their whole row with the greatest ``version``.
+def with_stable_keys(table: DataFrame, changes: DataFrame, key: str, surrogate_key: str) -> DataFrame:
+    """Give one row per key its surrogate key without renumbering the table, and its ``load_action``.
 
-    The stored row competes too, so late, repeated and replayed changes do no harm.
+    Known keys keep theirs and are ``updated``. New ones are ``inserted`` after the greatest, without gaps, in key order.
     """
-    changes = changes.where(F.col(key).isNotNull()).select(*table.columns)
-    contested = having_match(table, changes, key).unionByName(changes)
-    return lacking_match(table, changes, key).unionByName(keep_latest(contested, [key], version))
-
-
-def merge_keeping_keys(table: DataFrame, changes: DataFrame, key: str, surrogate_key: str) -> DataFrame:
-    """Replace or insert one row per key in ``changes`` without renumbering the table.
-
-    Known keys keep their surrogate key. New ones continue after the greatest, without gaps, in key order. The added
-    ``load_action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
-    """
-    changes = materialize(lookup(changes, table, key, surrogate_key))
+    changes = materialize(lookup(changes, having_match(table, changes, key), key, surrogate_key))
     greatest = table.agg(F.max(surrogate_key)).first()[0] or 0
     is_new = F.col(surrogate_key).isNull()
     inserted = number_rows(changes.where(is_new).drop(surrogate_key), surrogate_key, [key], start=greatest + 1)
-    parts = {"kept": lacking_match(table, changes, key), "updated": changes.where(~is_new), "inserted": inserted}
+    parts = {"updated": changes.where(~is_new), "inserted": inserted}
     return union_all(rows.withColumn("load_action", F.lit(action)) for action, rows in parts.items())
 
 
+def merge_keeping_keys(table: DataFrame, changes: DataFrame, key: str, surrogate_key: str) -> DataFrame:
+    """The rows of ``with_stable_keys``, and all others of the table as ``kept``."""
+    changes = with_stable_keys(table, changes, key, surrogate_key)
+    return union_all([lacking_match(table, changes, key).withColumn("load_action", F.lit("kept")), changes])
+
+
 def diff_tables(before: DataFrame, after: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """One row per key that was ``added``, ``changed`` or ``removed``, with both rows as structs ``old`` and ``new``.
 

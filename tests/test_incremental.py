@@ -1,5 +1,7 @@
 """Merges must not depend on how a feed is cut, ordered or replayed."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def test_a_failed_merge_leaves_the_table_readable(market, store):
     broken = market.table("order_updates").withColumn("order_status", F.raise_error("bad feed").cast("string"))
     with pytest.raises(Exception, match="bad feed"):
         incremental.merge_order_updates(store, broken)
-    assert rows_of(store.read(incremental.CURRENT_ORDERS)) == before
+    assert rows_of(incremental.order_table(store).read()) == before
 
 
 def test_old_or_repeated_address_messages_change_nothing(spark, market, store, awkward_dir):
@@ -53,3 +55,27 @@ def test_a_second_application_changes_no_key_or_measure(spark, market, store, aw
     once, twice = incremental.merge_order_fact(*inputs), incremental.merge_order_fact(*inputs)
     assert rows_of(once.drop("load_action")) == rows_of(twice.drop("load_action"))
     assert ("inserted",) in rows_of(once, "load_action") and ("inserted",) not in rows_of(twice, "load_action")
+
+
+def test_late_old_messages_do_not_undo_newer_ones_in_the_fact(spark, market, store, awkward_dir):
+    fact, customers = queries.source_grain_orders(spark, awkward_dir), queries.dim_customer(spark, awkward_dir)
+    batches, results = split_by_time(market.table("order_updates"), "changed_at", 2), []
+    for order in (batches, reversed(batches)):
+        store.replace("fact_orders", fact)
+        for batch in order:
+            merged = incremental.merge_order_fact(store, batch, market, customers)
+        results.append(rows_of(merged.drop("fact_order_key", "load_action")))
+    assert results[0] == results[1]
+
+
+def test_a_small_batch_writes_only_its_own_rows_until_compaction(spark, store, tmp_path, sample_dir):
+    market = Marketplace.from_folder(spark, sample_dir)
+    size, feed = incremental.seed_current_orders(store, market.orders_clean).count(), market.table("order_updates")
+    for first in (0, 10):
+        incremental.merge_order_updates(store, feed.orderBy("update_id").offset(first).limit(10))
+    assert size < spark.read.parquet(f"{tmp_path}/*/v*/*.parquet").count() <= size + 20
+
+    orders = replace(incremental.order_table(store), compact_at=0.01)
+    merged = orders.revise(orders.not_outdated(feed.drop("received_at")))
+    assert rows_of(store.read(incremental.CURRENT_ORDERS)) == rows_of(merged)
+    assert_matches_sql(merged, SqlSpecs().statement("upsert_orders"), sample_dir)
