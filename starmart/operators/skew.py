@@ -3,7 +3,7 @@
 A sample decides only which way a key's rows take. Every row is processed, and the result is the same either way.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -48,21 +48,6 @@ def separate_hot_keys(tables: Sequence[DataFrame], key: str) -> list[KeyPart]:
     return [ordinary, KeyPart([rows.where(is_hot) for rows in tables], hot=True)] if hot else [ordinary]
 
 
-def salt_hot_keys(tables: Sequence[DataFrame], key: str, hot: Mapping[Any, int], salts: int) -> list[DataFrame]:
-    """Add a ``salt`` column, with which an inner join of the tables gives the same rows but spreads each hot key.
-
-    In the table that ``hot`` names for a key, its rows are dealt over the salts; in the others they get every salt.
-    """
-    salted = []
-    for index, rows in enumerate(tables):
-        is_dealt = _is_among(key, (value for value, table in hot.items() if table == index))
-        own = F.array(F.pmod(F.hash(*rows.columns), F.lit(salts)))
-        every = F.sequence(F.lit(0), F.lit(salts - 1))
-        choices = F.when(is_dealt, own).when(_is_among(key, hot), every).otherwise(F.lit([0]))
-        salted.append(rows.withColumn("salt", F.explode(choices)))
-    return salted
-
-
 def _is_among(key: str, values: Iterable) -> Column:
     values = list(values)
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin([v for v in values if v is not None]))

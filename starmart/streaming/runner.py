@@ -38,10 +38,6 @@ class Inbox:
         reader = self.spark.readStream.schema(self.table.schema)
         return thin_out_repeats(reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder))
 
-    def backlog(self) -> DataFrame:
-        """All rows that have arrived so far."""
-        return self.spark.read.schema(self.table.schema).parquet(self.folder)
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -59,9 +55,9 @@ class StreamRun:
         """Append each row exactly once to a Parquet folder, which ``spark.read.parquet`` reads consistently."""
         return self._start(rows, rows.writeStream.format("parquet").option("path", folder))
 
-    def on_changes(self, handle: Callable[[DataFrame, int], None], aggregates: DataFrame) -> StreamingQuery:
-        """Pass the groups that each batch changed to ``handle``. After a failure it gets the same batch again."""
-        return self._start(aggregates, aggregates.writeStream.outputMode("update").foreachBatch(handle))
+    def on_changes(self, handle: Callable[[DataFrame, int], None], rows: DataFrame) -> StreamingQuery:
+        """Pass the rows that each batch added or changed to ``handle``. A failed batch is passed again."""
+        return self._start(rows, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

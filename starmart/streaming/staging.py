@@ -1,15 +1,19 @@
 """Staging items and transactions continuously, by the same rules as the batch job."""
 
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.columns import literal_rows, parse_timestamps
-from starmart.operators.skew import find_hot_keys, salt_hot_keys
+from starmart.operators.columns import drop_null_rows, union_all
+from starmart.operators.joins import having_match, join_details
 from starmart.plans import staging, tables
-from starmart.sources.folders import FolderStore
+from starmart.sources.locations import Location
+from starmart.sources.scratch import materialize, release
 from starmart.streaming.runner import Inbox, StreamRun
 
-_HOT_ORDERS = "hot_orders"
-_SALTS = 256
+BATCH = "batch_id"
 
 
 def stream_clean_items(items: Inbox, target: str, run: StreamRun) -> StreamingQuery:
@@ -18,26 +22,53 @@ def stream_clean_items(items: Inbox, target: str, run: StreamRun) -> StreamingQu
 
 
 def stream_transactions(orders: Inbox, items: Inbox, payments: Inbox, target: str, run: StreamRun) -> StreamingQuery:
-    """Append each transaction to the target folder as soon as the last of its three rows has arrived.
+    """Add each transaction to the target folder, in the partition of the batch that brought the last of its rows.
+
+    A streaming join would keep all rows of an order in one task for good. So the rows that have arrived are kept as a
+    table beside the checkpoint, and each batch is joined to it by batch joins, which split whichever order is hot then.
+    """
+    spark = orders.spark
+    parts = [
+        staging.classify_orders(staging.clean_orders(orders.stream())),
+        staging.payment_details(staging.clean_payments(payments.stream())),
+        staging.item_details(staging.clean_items(items.stream())),
+    ]
+    arrivals = union_all(rows.withColumn("source", F.lit(number)) for number, rows in enumerate(parts))
+    history, output = Location(spark, run.checkpoint) / "arrived", Location(spark, target)
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        _write_once(batch, history, batch_id)
+        arrived = spark.read.schema(batch.schema).parquet(history.path)
+        touched = materialize(having_match(arrived, arrived.where(F.col(BATCH) == batch_id), "order_id"))
+        sources = [touched.where(F.col("source") == at).select(*rows.columns, BATCH) for at, rows in enumerate(parts)]
+        _write_once(_completed_by(batch_id, sources).select(*tables.TRANSACTIONS_CLEAN.columns), output, batch_id)
+        release(touched)
+
+    return run.on_changes(extend, drop_null_rows(arrivals, ["order_id"]))
+
+
+def _completed_by(batch_id: int, sources: list[DataFrame]) -> DataFrame:
+    """The combinations that hold a row of this batch, each found once: by the first source whose row is new."""
+
+    def eligible(source: int, first_new: int) -> Column:
+        batch = F.col(BATCH)
+        return batch < batch_id if source < first_new else batch == batch_id if source == first_new else F.lit(True)
+
+    joins = []
+    for first_new in range(len(sources)):
+        parents, *details = (rows.where(eligible(at, first_new)).drop(BATCH) for at, rows in enumerate(sources))
+        joins.append(join_details(parents, details, "order_id"))
+    return union_all(joins)
+
+
+def _write_once(rows: DataFrame, table: Location, batch_id: int) -> None:
+    """Write a batch's partition under a hidden name and then rename it, unless an earlier attempt got that far.
 
-    Spark cannot split a hot key of a streaming join as it goes, so hot orders are salted.
+    The rows are computed either way, since that is what brings the stream's own state up to date.
     """
-    inboxes = [orders, items, payments]
-    distinct = [staging.distinct_source_rows(inbox.stream(), inbox.table) for inbox in inboxes]
-    order_rows, item_rows, payment_rows = salt_hot_keys(distinct, "order_id", _hot_orders(inboxes, run), _SALTS)
-    transactions = (
-        staging.classify_orders(order_rows)
-        .join(staging.usable_payments(payment_rows), ["order_id", "salt"])
-        .join(parse_timestamps(staging.usable_items(item_rows), [tables.SHIPPING_LIMIT]), ["order_id", "salt"])
-    )
-    return run.append_to(target, transactions.select(*tables.TRANSACTIONS_CLEAN.columns))
-
-
-def _hot_orders(inboxes: list[Inbox], run: StreamRun) -> dict[str, int]:
-    """The orders that were hot at the first start. The join's state depends on them, so the checkpoint keeps them."""
-    store = FolderStore(inboxes[0].spark, run.checkpoint)
-    if store.exists(_HOT_ORDERS):
-        return dict(store.read(_HOT_ORDERS).collect())
-    hot = find_hot_keys([inbox.backlog() for inbox in inboxes], "order_id")
-    store.replace(_HOT_ORDERS, literal_rows(store.spark, hot.items(), {"order_id": "string", "source": "int"}))
-    return hot
+    draft, partition = table / f"_draft-{uuid4().hex}", table / f"{BATCH}={batch_id}"
+    rows.write.parquet(draft.path)
+    if partition.exists():
+        draft.remove()
+    else:
+        draft.move_to(partition)

@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starmart.plans import staging, tables
 from starmart.sources.folders import FolderStore
 from starmart.streaming import boards
 from starmart.streaming.live_table import LiveTable
 from starmart.streaming.runner import Inbox, StreamRun
-from starmart.streaming.staging import stream_clean_items, stream_transactions
+from starmart.streaming.staging import BATCH, stream_clean_items, stream_transactions
 from tests.compare import rows_of
 
 
@@ -57,9 +58,7 @@ def test_repeats_are_dropped_across_restarts(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(target), "order_id") == [("o1",), ("o1",), (None,)]
 
 
-def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run, tiny_delivery, monkeypatch):
-    hot_at_each_start = iter([{"o1": 1, None: 0}, {"o2": 2}])
-    monkeypatch.setattr("starmart.streaming.staging.find_hot_keys", lambda *_: next(hot_at_each_start))
+def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run, tiny_delivery):
     sources = [tables.RAW_ORDERS, tables.RAW_ITEMS, tables.RAW_PAYMENTS]
     raw = list(tiny_delivery.read(sources).values())
     orders, items, payments = (rows.collect() for rows in raw)
@@ -70,7 +69,24 @@ def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run,
         counts.append(spark.read.parquet(target).count())
     cleaners = [staging.clean_orders, staging.clean_items, staging.clean_payments]
     expected = staging.clean_transactions(*(clean(rows) for clean, rows in zip(cleaners, raw)))
-    assert counts == [4, 13] and rows_of(spark.read.parquet(target)) == rows_of(expected)
+    assert counts == [4, 13] and rows_of(spark.read.parquet(target).drop(BATCH)) == rows_of(expected)
+
+
+def test_an_order_that_turns_hot_later_is_spread_and_written_once(spark, tmp_path, as_if_large, monkeypatch):
+    senders = [Sender(spark, tmp_path, source) for source in tables.ORDER_SOURCES]
+    target, run = str(tmp_path / "transactions"), StreamRun(str(tmp_path / "checkpoint"), state_partitions=8)
+    quiet = [[("o1", *[None] * 7)], [item(0, price=Decimal(0))], [("o1", 1, "voucher", 1, Decimal(1))]]
+    inboxes = list(map(Sender.deliver, senders, quiet))
+    stream_transactions(*inboxes, target, run).awaitTermination()
+
+    senders[1].deliver([item(position, price=Decimal(position)) for position in range(20_000)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivision"):
+        patch.setattr("starmart.streaming.staging.release", lambda _: 1 / 0)
+        stream_transactions(*inboxes, target, run).awaitTermination()
+    stream_transactions(*inboxes, target, run).awaitTermination()
+    stored = spark.read.parquet(target)
+    assert rows_of(stored, "price") == [(position,) for position in range(20_000)]
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 6000
 
 
 def test_workload_counts_late_rows_and_pools_unknown_sellers(spark, tmp_path, run, store):
