@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A refresh generates far more than the 100 classes that Spark keeps compiled by default, and uses many again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # JDBC passes zoneless times through the JVM's default zone.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
+    "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
     # Noting the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

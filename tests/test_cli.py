@@ -1,5 +1,7 @@
+import re
 import subprocess
 import sys
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,8 @@ from starmart.plans import tables
 from starmart.sources.folders import FolderStore
 from starmart.sources.jdbc import JdbcStore, embedded_database
 from starmart.streaming.boards import MerchantWorkload
+from tests import tiny
+from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,8 +27,11 @@ def test_from_files_to_a_database_and_a_live_board(spark, tiny_delivery, awkward
     assert main(["merge", "orders", f"{awkward_dir}/order_updates.parquet", root]) == 0
     assert main(["merge", "merchants", f"{awkward_dir}/seller_updates.parquet", root]) == 0
     with embedded_database(spark) as url:
-        assert main(["deliver", root, "--url", url]) == 0
-        assert JdbcStore(spark, url, "analytics").count("fact_order_items") == 7
+        assert [main(["deliver", root, "--url", url, "--constraints"]) for _ in range(2)] == [0, 0]
+        analytics = JdbcStore(spark, url, "analytics")
+        assert analytics.count("fact_order_items") == 7
+        with pytest.raises(Exception, match="duplicate key"):
+            analytics.append("dim_product", Warehouse(spark, root).analytics.read("dim_product"))
 
     tiny_delivery.read([tables.RAW_ITEMS])["raw_order_items"].write.parquet(str(inbox / "raw_order_items"))
     assert main(["stream", "workload", str(inbox), root]) == 0
@@ -35,6 +42,17 @@ def test_from_files_to_a_database_and_a_live_board(spark, tiny_delivery, awkward
     assert warehouse.staging.exists("orders_clean") and not warehouse.analytics.exists("fact_orders")
 
 
+def test_iso_times_reach_a_database_in_one_run_and_a_star_is_built_from_it(spark, tmp_path):
+    with_t = {name: re.sub(r"(\d) (\d\d:)", r"\1T\2", text) for name, text in tiny.SOURCES.items()}
+    sources, first, second = tiny.write_sources(tmp_path / "sources", **with_t), f"{tmp_path}/1", f"{tmp_path}/2"
+    with embedded_database(spark) as url:
+        assert main(["refresh", sources, first, "--time-format", "iso", "--country", "Peru", "--url", url]) == 0
+        assert main(["star", second, "--url", url]) == 0
+    star = Warehouse(spark, second).read_star()
+    assert rows_of(star["fact_orders"].where("order_id = 'o3'"), tables.PURCHASED) == [(datetime(2017, 10, 15, 0, 30),)]
+    assert star["dim_date"].count() == 11 and rows_of(star["dim_merchant"], "country") == [("Peru",)] * 2
+
+
 def test_current_and_superseded_folders_are_listed(spark, tmp_path, capsys):
     analytics = Warehouse(spark, str(tmp_path)).analytics
     for name in ("kept", "kept", "dropped"):
@@ -61,6 +79,14 @@ def test_profiling_reports_skipped_files_and_goes_on(tiny_delivery, capsys, capl
     assert "void.csv: it has no header" in caplog.text and "ragged.csv: a record has more fields" in caplog.text
 
 
+def test_every_skipped_file_is_named(tmp_path, caplog):
+    for number in range(149):
+        (tmp_path / f"{number}.csv").touch()
+    (tmp_path / "open.csv").write_text('a\n"never closed\nb')
+    assert main(["profile", str(tmp_path)]) == 0
+    assert caplog.text.count("Skipped") == 150 and "open.csv: a record has an open quote" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["", "missing"])
 def test_profiling_nothing_is_no_failure(tmp_path, capsys, folder):
     assert main(["profile", str(tmp_path / folder)]) == 0

@@ -1,6 +1,7 @@
 """Readers and stores. The garbled texts and malformed files here are made up for the tests."""
 
 import csv
+import gzip
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,10 +14,10 @@ from starmart.schema import TableSpec
 from starmart.session import session_settings
 from starmart.sources import scratch
 from starmart.sources.catalog import scratch_catalog
-from starmart.sources.csv import OVERLONG, read_csv, read_csv_text
+from starmart.sources.csv import read_csv, read_csv_text
 from starmart.sources.folders import FolderStore
 from starmart.sources.jdbc import JdbcStore, embedded_database
-from starmart.sources.records import read_records
+from starmart.sources.records import FLAW, read_records
 from tests.compare import rows_of
 
 
@@ -37,10 +38,10 @@ def store(request, spark, tmp_path):
         yield FolderStore(spark, str(tmp_path))
 
 
-@pytest.fixture(params=["small files", "large files"])
-def any_file_size(request, monkeypatch):
-    if request.param == "large files":
-        monkeypatch.setattr("starmart.sources.csv.WHOLE_FILE_BYTES", 0)
+@pytest.fixture(params=["128m", "9"], ids=["whole files", "split files"])
+def any_file_size(request, spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def test_stores_append_by_name_replace_and_drop(spark, store):
@@ -81,6 +82,17 @@ def test_large_database_tables_are_read_in_parts(spark, database_url, kind):
     assert stored.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_a_zone_that_would_shift_times_is_refused(spark, database_url):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Sao_Paulo"))
+    try:
+        with pytest.raises(RuntimeError, match="Sao_Paulo"):
+            JdbcStore(spark, database_url, "trial")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_the_catalog_enforces_declared_lengths(spark):
     with scratch_catalog(spark) as catalog:
         catalog.create(TableSpec("codes", {"code": "string"}, max_lengths={"code": 2}))
@@ -138,15 +150,44 @@ def test_csv_exports_are_lossless_and_standard(spark, tmp_path):
 
 
 @pytest.mark.parametrize("quoted", ["3,,", '3,\n""\n,'])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_only_records_with_too_many_fields_are_flagged(spark, tmp_path, any_file_size, line_end, quoted):
     path = tmp_path / "source.csv"
     path.write_bytes(line_end.join(["\ufeffa,b", "1,x", "2", f'"{quoted}"', "", "4,x,", "5,x,y", ","]).encode())
     records = read_csv_text(spark, str(path))
-    assert rows_of(records.where(OVERLONG), "a") == [("4",), ("5",)]
+    assert rows_of(records.where(F.isnotnull(FLAW)), "a") == [("4",), ("5",)]
     expected = [("1", "x"), ("2", None), (quoted.replace('""', '"'), None), (None, None)]
-    assert rows_of(records.where(~F.col(OVERLONG)), "a", "b") == expected
-    assert tuple(records.agg(F.count("*"), F.count_if(OVERLONG)).first()) == (6, 2)
+    assert rows_of(records.where(F.isnull(FLAW)), "a", "b") == expected
+    assert tuple(records.agg(F.count("*"), F.count(FLAW)).first()) == (6, 2)
+
+
+def test_awkward_records_are_read_alike_however_files_are_split(spark, tmp_path, any_file_size):
+    (tmp_path / "plain.csv").write_bytes(b'id,a,b\n1,"x\ry",z\n2,32" tv,"two\nlines"\n   \n')
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'"id",a,b\n3,"""",\r4,"a"b"c\r'))
+    expected = [("   ", None, None), ("1", "x\ry", "z"), ("2", '32" tv', "two\nlines"), ("3", '"', None)]
+    assert rows_of(read_csv(spark, str(tmp_path), {})) == [*expected, ("4", 'ab"c', None)]
+
+
+@pytest.mark.parametrize("line_end, quoting", [("\r\n", csv.QUOTE_MINIMAL), ("\r", csv.QUOTE_ALL)])
+def test_what_python_writes_is_read_back_from_tiny_blocks(spark, tmp_path, line_end, quoting):
+    chance, path = random.Random(0), tmp_path / "source.csv"
+    cells = ["".join(chance.choices('a ,""\\\n\r\0😀', k=chance.choice([0, 1, 2, 5, 5, 9, 300]))) for _ in range(150)]
+    rows = list(zip(cells[::2], cells[1::2]))
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end, quoting=quoting).writerows([("a", "b"), *rows])
+    tiny = {"spark.sql.files.maxPartitionBytes": "250", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with session_settings(spark, tiny):
+        assert rows_of(read_csv(spark, str(path), {}).fillna("")) == sorted(rows)
+
+
+def test_runaway_quotes_are_reported_and_not_gathered(spark, tmp_path, any_file_size, monkeypatch):
+    monkeypatch.setattr("starmart.sources.records.MAX_RECORD_BYTES", 20)
+    (tmp_path / "source.csv").write_text('a\n"open\n' + "swallowed\n" * 4 + '32"\nfine\n"open\nagain')
+    assert rows_of(read_csv_text(spark, str(tmp_path)).select(F.length("a") < 20, F.substring(FLAW, 1, 18))) == [
+        (True, "a quote that is ne"),
+        (True, None),
+        (None, "more than 20 bytes"),
+    ]
 
 
 def test_sources_are_bound_by_header_name(spark, tmp_path):
@@ -156,12 +197,20 @@ def test_sources_are_bound_by_header_name(spark, tmp_path):
     assert rows_of(rows, "zip", "unit_price") == [(" N/A", None), ("01001", Decimal("1.50"))]
 
 
-@pytest.mark.parametrize("record, complaint", [("many,x", "count must be int"), ("1,x,y", "more fields")])
+@pytest.mark.parametrize(
+    "record, complaint",
+    [
+        ("many,1.500", "count must be int"),
+        ("1,1.005", "price must be decimal"),
+        ("1,1,x,y", "more fields"),
+        ("1,1,são", "not UTF-8"),
+    ],
+)
 def test_bad_records_fail_the_read(spark, tmp_path, record, complaint):
     path = tmp_path / "source.csv"
-    path.write_text(f"count,name\n{record}\n")
-    with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(path), {"count": "int"}).collect()
+    path.write_text(f"count,price,name\n{record}\n", "latin-1")
+    with pytest.raises(Exception, match=f"source.csv.*{complaint}"):
+        read_csv(spark, str(path), {"count": "int", "price": "decimal(14,2)"}).collect()
 
 
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, any_file_size):
@@ -174,14 +223,14 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path, any_file
 def test_files_become_records_also_when_tasks_split_them(spark, tmp_path):
     endings = ['"one\n""two""\r\n\nthree","and\nfour"', '12" pipe,', '32",black', 'x,"\n"', '"a,\nb,",y', '"p",q']
     notes = [f"{line},{ending}" for line, ending in enumerate(random.Random(0).choices(endings, k=200))]
-    files = {"notes é+1%.csv": ["id,a,b", *notes], "open.csv": ["a", '"never closed', "b"], "void.csv": []}
+    files = {"notes é+1%.csv": ["id,a,b", *notes], "void.csv": []}
     folder = tmp_path / "landing zone"
     (folder / "year=2017").mkdir(parents=True)
     for name, records in {**files, "year=2017/old.csv": ["a"], "notes.csv.bak": ["a"]}.items():
         (folder / name).write_bytes("\r\n".join(records).encode())
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        found = rows_of(read_records(spark, str(folder)))
+        found = rows_of(read_records(spark, str(folder)).drop(FLAW))
     assert [(name, text) for name, _, text in found] == [(name, text) for name in files for text in ["", *files[name]]]
 
 
@@ -190,6 +239,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch.scratch_path(spark, "trial").startswith(shared)
 
 
+def test_an_iteration_frees_only_its_own_earlier_states(spark, tmp_path):
+    given = FolderStore(spark, str(tmp_path)).replace("numbers", spark.range(3))
+    first = scratch.supersede(given, given.where("id > 0"))
+    [file, *_] = first.inputFiles()
+    second = scratch.supersede(first, first.where("id > 1"))
+    assert (given.count(), second.count()) == (3, 1) and not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
