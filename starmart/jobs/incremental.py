@@ -72,7 +72,7 @@ def merge_order_fact(store: FolderStore, feed: DataFrame, market: Marketplace, d
     newest = materialize(fact.not_outdated(feed))
     items = staging.clean_items(having_match(market.table(tables.RAW_ITEMS.name), newest, "order_id"))
     payments = staging.clean_payments(having_match(market.table(tables.RAW_PAYMENTS.name), newest, "order_id"))
-    revised = facts.summarize_sources(newest, items, payments).join(newest.select("order_id", *FEED_VERSION), "order_id")
+    revised = lookup(facts.summarize_sources(newest, items, payments), newest, "order_id", *FEED_VERSION)
 
     stored = with_optional_columns(fact.read(), dict(feed.select(*FEED_VERSION).dtypes))
     revised = conform(stamp_load_time(facts.resolve_order_keys(revised, dim_customer)), dict(stored.drop(key).dtypes))

@@ -37,7 +37,7 @@ def repeated_pairs(contents: DataFrame) -> DataFrame:
 
 
 def twins(contents: DataFrame) -> DataFrame:
-    """For each ``item``, the least ``twin`` that lies in exactly the same baskets, and the ``weight`` of all such twins.
+    """For each ``item``, the least ``twin`` that lies in exactly the same baskets, and their number as ``weight``.
 
     Twins relate to every other item alike, so one can stand for all. Sets of baskets are compared by 128-bit digests.
     """

@@ -19,7 +19,7 @@ from starmart.sources.scratch import materialize
 def with_stable_keys(table: DataFrame, changes: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """Give one row per key its surrogate key without renumbering the table, and its ``load_action``.
 
-    Known keys keep theirs and are ``updated``. New ones are ``inserted`` after the greatest, without gaps, in key order.
+    Known keys keep theirs and are ``updated``. New ones are ``inserted`` after the greatest, gapless, in key order.
     """
     changes = materialize(lookup(changes, having_match(table, changes, key), key, surrogate_key))
     greatest = table.agg(F.max(surrogate_key)).first()[0] or 0

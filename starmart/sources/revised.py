@@ -14,7 +14,7 @@ from starmart.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """The table ``name``, plus revised rows that are appended beside it. A key's row of the greatest ``version`` counts.
+    """The table ``name``, plus revised rows appended beside it. A key's row of the greatest ``version`` counts.
 
     A batch writes only its own rows, and one that is written twice does no harm. Once the revisions come to
     ``compact_at`` of the table they are folded into it, so that each revised row costs a constant share of a rewrite.
@@ -36,7 +36,7 @@ class RevisedTable:
         return lacking_match(table, revisions, self.key).unionByName(newest, allowMissingColumns=True)
 
     def not_outdated(self, changes: DataFrame) -> DataFrame:
-        """Each key's newest change, unless the stored row is newer still. Only keys and versions of the table are read."""
+        """Each key's newest change, unless the stored row is newer still. Only keys and versions are read."""
         newest = materialize(keep_latest(changes.where(F.col(self.key).isNotNull()), [self.key], self.version))
         current = self.read()
         if not set(self.version) <= set(current.columns):
