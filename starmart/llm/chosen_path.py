@@ -35,7 +35,7 @@ _PROBE_SIZE = 24
 class Forest:
     """Enough trees that a pair exactly at ``threshold`` is found with probability ``recall`` even at full depth.
 
-    Pairs that are more alike, or that reach a node of at most ``leaf_size`` documents sooner, are missed far less often.
+    Pairs that are more alike, or that reach a node of at most ``leaf_size`` documents sooner, are missed far less.
     """
 
     threshold: float = 0.75

@@ -77,7 +77,8 @@ def _confirmed_groups(members: DataFrame, compare) -> DataFrame:
     if large.isEmpty():
         return groups
 
-    parts = splittable_join(members.drop("text"), large, "cluster").join(groups.toDF("doc_id", "root"), "doc_id", "left")
+    parts = splittable_join(members.drop("text"), large, "cluster")
+    parts = parts.join(groups.toDF("doc_id", "root"), "doc_id", "left")
     parts = store(parts.withColumn("root", F.coalesce("root", "doc_id")))
     loads = parts.groupBy("cluster", "root").agg(F.sum("load").alias("load"))
     split = loads.groupBy("cluster").agg(
@@ -93,7 +94,7 @@ def _confirmed_groups(members: DataFrame, compare) -> DataFrame:
 
 
 def _meetings_with_strays() -> Column:
-    """The pairs of blocks in which a document takes part. Stray blocks are numbered first, and core blocks never meet."""
+    """The pairs of blocks in which a document takes part. Stray blocks come first, and core blocks never meet."""
     strays, cores, is_stray = F.col("stray_blocks"), F.col("core_blocks"), F.col("root") != F.col("core")
     own = F.when(is_stray, _block(strays, 3)).otherwise(strays + _block(cores, 3))
     others = F.sequence(F.lit(0), F.when(is_stray, strays + cores).otherwise(strays) - 1)

@@ -1,4 +1,4 @@
-"""Each corpus operator with production settings, applied to the tables of a folder and summarised for review."""
+"""Each corpus operator with production settings, applied to the tables of a folder."""
 
 import os
 

@@ -115,10 +115,10 @@ def _first_occurrences(min_length: int, passages: pa.RecordBatch) -> dict:
     return _stretches(passages, bounds, owners_of(stretch_bounds), starts, ends - starts)
 
 
-def _stretches(batch: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, windows: np.ndarray) -> dict:
+def _stretches(batch: pa.RecordBatch, bounds: np.ndarray, rows: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> dict:
     """Turn positions in a batch's flat bytes into positions in the documents."""
     starts = batch["start"].to_numpy()[rows] + at - bounds[rows]
-    return {"doc_id": batch["doc_id"].take(rows), "start": starts, "windows": windows}
+    return {"doc_id": batch["doc_id"].take(rows), "start": starts, "windows": sizes}
 
 
 def _locate(min_length: int, anchor_length: int, batch: pa.RecordBatch) -> dict:

@@ -83,7 +83,7 @@ def _form_lyndon_groups(groups: _Groups, bounds: np.ndarray) -> np.ndarray:
 
 
 def _emit_order(group_of: np.ndarray, next_smaller: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Members of a group differ only after their Lyndon prefix, so they are in the order of the suffixes found there."""
+    """Members of a group differ only after their Lyndon prefix, so they take the order of the suffixes there."""
     inner = ranges(bounds[:-1] + 1, np.diff(bounds) - 2)
     waiting = np.sort(next_smaller[inner] << 32 | inner) & 0xFFFFFFFF
     counts = np.bincount(next_smaller[inner], minlength=len(group_of))

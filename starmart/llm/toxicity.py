@@ -46,9 +46,10 @@ class ToxicityModel:
 
 
 def train_on_tokens(snippets: DataFrame, max_snippets: int = 30_000) -> ToxicityModel:
-    """Fit on at most ``max_snippets`` short rows of ``text`` and ``tags``, a boolean for each run of letters and digits.
+    """Fit on at most ``max_snippets`` short rows of ``text`` and ``tags``, which has a boolean for each token.
 
-    Rows with a null in either are ignored. Without any tagged token, the model finds nothing toxic.
+    A token is a run of letters and digits. Rows with a null in either column are ignored. Without any tagged token, the
+    model finds nothing toxic.
     """
     sample = hash_sample(snippets.select("text", "tags").dropna(), max_snippets, "text", "tags").toArrow()
     tags = sample["tags"].combine_chunks().flatten().fill_null(False).to_numpy(zero_copy_only=False)
@@ -58,7 +59,7 @@ def train_on_tokens(snippets: DataFrame, max_snippets: int = 30_000) -> Toxicity
 def train_on_documents(
     docs: DataFrame, labels: DataFrame, max_documents: int = 16_000, max_snippets: int = 30_000
 ) -> ToxicityModel:
-    """Fit on the ``text`` of at most ``max_documents``, half of them for each value of ``toxic`` (0 or 1) in ``labels``.
+    """Fit on the ``text`` of at most ``max_documents``, half for each value of ``toxic`` (0 or 1) in ``labels``.
 
     The tables are joined on ``doc_id``. Null ids and labels are ignored, an id labelled both ways is toxic, and
     copies count once. Without enough examples of both labels, the model finds nothing toxic.

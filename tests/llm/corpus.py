@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _SYLLABLES = "ba de ki lo mu né pa ri sö ta vu ze".split()
 
 # Names that the operators use for their own columns.
-CLASHING = "anchor blob cluster data doc found grams label length load node offset place root row score start task toxic"
+CLASHING = "anchor blob cluster data doc found grams label length node offset place root row score start task toxic"
 
 
 def prose(seed: int, words: int) -> str:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from starmart.llm import queries
+from starmart.llm.__main__ import main
 from starmart.llm.main_text import extract_main_text, main_text
 from tests.compare import rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -55,7 +56,7 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.where("page_id < 0")).collect() == []
 
 
-def test_the_sample_pages_give_exactly_their_article(spark, sample_dir):
+def test_the_sample_pages_give_exactly_their_article(spark, sample_dir, tmp_path):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
@@ -63,4 +64,5 @@ def test_the_sample_pages_give_exactly_their_article(spark, sample_dir):
 
     pages = rows_of(queries.read_table(spark, sample_dir, "pages"), "page_id", "url", "html")
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
-    assert rows_of(queries.page_main_text(spark, sample_dir)) == expected
+    main(["page_main_text", sample_dir, f"{tmp_path}/articles"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/articles")) == expected

@@ -28,7 +28,8 @@ def test_estimates_are_unbiased_and_as_precise_as_stated():
 
 def test_recall_and_exact_scores_on_the_sample(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    ids, vectors = map(np.array, zip(*rows_of(queries.read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")))
+    rows = rows_of(queries.read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    ids, vectors = map(np.array, zip(*rows))
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     asking = np.flatnonzero(ids % 20 == 0)

@@ -45,7 +45,8 @@ def test_overlapping_periodic_and_very_common_passages(spark, length, bucket_byt
     def part():
         cut = common[chance.randrange(150) :][: chance.randrange(250)]
         noise = "".join(chance.choices("ab", k=chance.randrange(90)))
-        return chance.choice([cut, cut, noise, chance.choice(["a", "ab", "é😀c", common[:41]]) * chance.randrange(60)])
+        periodic = chance.choice(["a", "ab", "é😀c", common[:41]]) * chance.randrange(60)
+        return chance.choice([cut, cut, noise, periodic])
 
     rows = [(doc_id, "".join(part() for _ in range(doc_id % 6))) for doc_id in chance.sample(range(-99, 999), 150)]
     assert rows_of(remove_repeats(documents(spark, rows), length, bucket_bytes)) == by_remembering_windows(rows, length)

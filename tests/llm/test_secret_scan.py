@@ -29,7 +29,8 @@ def base_spans(text):
 
 
 def test_counts_and_digests_of_tangled_matches(spark, tmp_path):
-    parts = ["token=", "ToKen", "API_KEY' : \"", "ſecret=", "=", ": ", " ", "\n", "😀", "abc", "AKIA", "X1" * 4, "0f" * 6]
+    parts = ["token=", "ToKen", "API_KEY' : \"", "ſecret=", "=", ": ", " ", "\n", "😀"]
+    parts += ["abc", "AKIA", "X1" * 4, "0f" * 6]
     chance = random.Random(0)
     rows = [(doc_id, "".join(chance.choices(parts, k=doc_id % 60))) for doc_id in range(400)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
