@@ -5,6 +5,8 @@ last return the columns that they were given. Null, empty and very long texts, r
 treated as the stage's operator in ``starmart.llm`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starmart.llm.near_duplicates import drop_near_duplicates
 from starmart.llm.packing import cut_pieces, pack_pieces
 from starmart.llm.secret_scan import BlobLedger, redact
 from starmart.llm.toxicity import drop_toxic, train_on_documents
+from starmart.session import build_session
 from starmart.sources.folders import scratch_store
 
 
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
