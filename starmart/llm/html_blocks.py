@@ -32,6 +32,8 @@ _FURNITURE = frozenset(
     contentinfo cookie cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Of those, the ones that are also found on an element around the whole page.
+_MAY_WRAP_ARTICLE = frozenset({"form", "sidebar", "widget"})
 # Class names that describe the page or its topic, such as "has-sidebar" and "tag-cookies", and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -78,7 +80,7 @@ class _Element:
     tag: str
     path: TagPath
     unseen: bool = False
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
 
 
 class _Reader(HTMLParser):
@@ -128,12 +130,15 @@ class _Reader(HTMLParser):
         unseen = outer.unseen or hidden or tag in _UNSEEN
         if tag not in _BLOCKS:
             return _Element(tag, outer.path, unseen, outer.furniture)
-        signs = _FURNITURE.intersection([tag, *_name_words(attributes)])
-        if outer.path.article:
+        signs = outer.furniture | _FURNITURE.intersection([tag, *_name_words(attributes)])
+        if tag in ("body", "main") or attributes.get("role") == "main":
+            signs = frozenset()
+        elif tag == "article":
+            signs -= _MAY_WRAP_ARTICLE
+        elif outer.path.article or self._open_tags["main"]:
             signs -= {"header"}
-        is_content = tag in ("body", "main") or attributes.get("role") == "main"
         path = self._path(outer.path, tag, attributes.get("class") or attributes.get("id", ""))
-        return _Element(tag, path, unseen, not is_content and (outer.furniture or bool(signs)))
+        return _Element(tag, path, unseen, signs)
 
     def _path(self, parent: TagPath, tag: str, names: str) -> TagPath:
         step = (parent, tag, names.partition(" ")[0].rstrip("0123456789"))

@@ -105,7 +105,9 @@ def pack_pieces(pieces: DataFrame, window: int, pieces_per_shard: int = 20_000)
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
+    # Pieces without an id are told apart by their place in the stored table, which a retried task finds unchanged.
+    document = F.coalesce("doc_id", F.monotonically_increasing_id())
+    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(document, "start", "length"), F.lit(shards)))
     ordered = spread(dealt, "sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -38,6 +38,7 @@ def test_declared_furniture_goes_even_if_it_outweighs_the_article():
         ("<p> a&amp;b &lt;i&gt;\n\t&#x1F600; <b>bo</b>ld<br>x <a href='a>b'>y</a></p>", "a&b <i> 😀 bold x y"),
         ("<article><p><b>open<br><p>next</i></div></article>", "open\n\nnext"),
         ("<form><main><p>inside a page-wide form</p></main></form>", "inside a page-wide form"),
+        ("<div class=sidebar-left><p>menu</p><article>wrapped</article></div>", "wrapped"),
         ("<![strange[ x ]]>bare text", "bare text"),
         ("<nav>Home</nav><article></article><footer>Legal.</footer>", ""),
         ("<div class=a><p>tie.</p></div><div class=b><p>eit.</p></div>", "tie.\n\neit."),
