@@ -39,10 +39,11 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     records = join_lines(lines, line_end, F.xxhash64("_metadata.file_path"))
     is_first, fields = F.col("record_no") == 1, split_record("record_text")
     records = records.where(F.when(is_first, ~fields.eqNullSafe(F.lit(names))).otherwise(True))
+    commas = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit(",")))
     flaw = F.coalesce(
         FLAW,
         F.when(is_first, "a header unlike that of the first part"),
-        F.when(F.array_size("fields") > len(names), "more fields than its header"),
+        F.when((commas >= len(names)) & (F.array_size("fields") > len(names)), "more fields than its header"),
     )
     values = [empty_to_null(F.get("fields", index)).alias(name or f"_c{index}") for index, name in enumerate(names)]
     return records.withColumn("fields", fields).select(*values, flaw.alias(FLAW))

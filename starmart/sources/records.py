@@ -48,10 +48,16 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         return literal_rows(spark, [], RECORDS.columns)
     lines, line_end = read_lines(spark, folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = len(re.split("/+", location.uri)) + 1
-    names = [unquote(steps[-1]) for path in lines.inputFiles() if len(steps := re.split("/+", path)) == depth]
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    records = join_lines(lines.where(F.array_size(F.split("_metadata.file_path", "/+")) == depth), line_end, name)
-    files = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
+    def is_directly_inside(uri: str) -> Column:
+        return F.array_size(F.split(uri, "/+")) == depth
+
+    def name_in(uri: str) -> Column:
+        return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+    wanted = lines.where(is_directly_inside("_metadata.file_path"))
+    records = join_lines(wanted, line_end, name_in("_metadata.file_name"))
+    files = _input_files(lines).where(is_directly_inside("value")).select(name_in("value").alias("file_name"))
     return union_all([records, files.withColumns({"record_no": F.lit(0), "record_text": F.lit("")})])
 
 
@@ -65,7 +71,7 @@ def read_lines(spark: SparkSession, path: str, **options) -> tuple[DataFrame, st
 
 def first_bytes(lines: DataFrame) -> bytes:
     """The start of the first file that holds anything but line ends, without a byte order mark."""
-    starts = (Location(lines.sparkSession, unquote(uri)).read_start(1 << 17) for uri in sorted(lines.inputFiles()))
+    starts = (Location(lines.sparkSession, unquote(uri)).read_start(1 << 17) for uri in lines._jdf.inputFiles())
     return next(filter(None, (start.removeprefix(BYTE_ORDER_MARK.encode()).lstrip(b"\r\n") for start in starts)), b"")
 
 
@@ -125,6 +131,14 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _input_files(rows: DataFrame) -> DataFrame:
+    """Spark's own listing, empty files included, as a table. ``inputFiles`` would fetch the names one by one."""
+    spark, java = rows.sparkSession, rows.sparkSession._jvm
+    uris = java.java.util.Arrays.asList(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark)
+
+
 def _states_after_blocks(measured: DataFrame) -> quoting.States:
     """Chain each file's blocks. There is one small row for each block that Spark's own scan plan lists."""
     states = {}
