@@ -134,7 +134,7 @@ def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
 def _input_files(rows: DataFrame) -> DataFrame:
     """Spark's own listing, empty files included, as a table. ``inputFiles`` would fetch the names one by one."""
     spark, java = rows.sparkSession, rows.sparkSession._jvm
-    uris = java.java.util.Arrays.asList(rows._jdf.inputFiles())
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listing.toDF(), spark)
 
