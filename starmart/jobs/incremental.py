@@ -45,10 +45,9 @@ def seed_current_orders(store: FolderStore, orders: DataFrame) -> DataFrame:
     return store.replace(CURRENT_ORDERS, with_optional_columns(rows, {"update_id": "bigint", "changed_at": TIMESTAMP}))
 
 
-def merge_order_updates(store: FolderStore, batch: DataFrame) -> DataFrame:
+def merge_order_updates(store: FolderStore, batch: DataFrame) -> None:
     """Give each order of the batch its newest message, unless the stored row came from a newer one."""
-    orders = order_table(store, CURRENT_ORDERS)
-    return orders.revise(orders.not_outdated(batch.select(*tables.RAW_ORDERS.columns, *FEED_VERSION)))
+    order_table(store).revise(batch.select(*tables.RAW_ORDERS.columns, *FEED_VERSION))
 
 
 def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -77,8 +76,8 @@ def merge_order_fact(store: FolderStore, feed: DataFrame, market: Marketplace, d
     stored = with_optional_columns(fact.read(), dict(feed.select(*FEED_VERSION).dtypes))
     revised = conform(stamp_load_time(facts.resolve_order_keys(revised, dim_customer)), dict(stored.drop(key).dtypes))
     revised = with_stable_keys(stored, materialize(revised), "order_id", key)
-    merged = fact.revise(revised.select(*stored.columns))
-    return lookup(merged, revised, "order_id", "load_action").fillna({"load_action": "kept"})
+    fact.revise(revised.select(*stored.columns))
+    return lookup(fact.read(), revised, "order_id", "load_action").fillna({"load_action": "kept"})
 
 
 def merge_merchant_updates(store: FolderStore, feed: DataFrame, country: str = staging.DEFAULT_COUNTRY) -> DataFrame:

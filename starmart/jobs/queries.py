@@ -111,17 +111,18 @@ def first_values_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The exported orders after the change feed was merged into them, in batches by time of arrival."""
     market, store = Marketplace.from_folder(spark, data_dir), scratch_store(spark, "staging")
-    orders = incremental.seed_current_orders(store, market.orders_clean)
+    incremental.seed_current_orders(store, market.orders_clean)
     for batch in split_by_time(market.table("order_updates"), "received_at", batches):
-        orders = incremental.merge_order_updates(store, batch)
-    return orders
+        incremental.merge_order_updates(store, batch)
+    return incremental.order_table(store).read()
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that merging the change feed adds or changes, with the columns that change."""
     market, store = Marketplace.from_folder(spark, data_dir), scratch_store(spark, "staging")
     before = incremental.seed_current_orders(store, market.orders_clean)
-    return incremental.order_changes(before, incremental.merge_order_updates(store, market.table("order_updates")))
+    incremental.merge_order_updates(store, market.table("order_updates"))
+    return incremental.order_changes(before, incremental.order_table(store).read())
 
 
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def read_start(self, size: int) -> bytes:
         """The first ``size`` bytes of this file's content, which is decompressed if its name says so."""
         codecs = getattr(self._spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")

@@ -58,8 +58,8 @@ def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def split_blocks(batches: Iterator[pa.RecordBatch], states: States, limit: int) -> Iterator[pa.RecordBatch]:
     """Each block's pieces with their ``record_no`` and ``kind``. The ``data`` of one over ``limit`` bytes is null."""
     for (file_name, block), chunks in groupby(_chunks(batches), itemgetter(0, 1)):
-        earlier = bisect_left(states.get(file_name.as_py(), []), (block,))
-        _, quoted, ended = states[file_name.as_py()][earlier - 1] if earlier else (0, False, 0)
+        known = states[file_name.as_py()] if block else [(-1, False, 0)]
+        _, quoted, ended = known[bisect_left(known, (block,)) - 1]
         for data, kinds in _pieces((data for *_, data in chunks), quoted, limit):
             place = {"file_name": pa.repeat(file_name, len(data)), "block": np.full(len(data), block)}
             yield pa.record_batch({**place, "record_no": ended + 1 + np.arange(len(data)), "data": data, "kind": kinds})

@@ -80,16 +80,12 @@ def join_lines(lines: DataFrame, line_end: str, file_name: Column) -> DataFrame:
 
     ``file_name`` is any expression that tells the files apart. The text of a record that is too long is null.
     """
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    lines = lines.select(
-        file_name.alias("file_name"),
-        start.alias("block"),
-        (start + length >= F.col("_metadata.file_size")).alias("is_last"),
-        F.concat(F.col("value").cast("binary"), F.lit(line_end.encode())).alias("line"),
-    )
+    line = F.concat(F.col("value").cast("binary"), F.lit(line_end.encode()))
+    columns = [file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), line.alias("line")]
+    followed, lines = _in_followed_blocks(lines).select(columns), lines.select(columns)
     file_column, limit = lines.select("file_name").schema.toDDL(), MAX_RECORD_BYTES
     measures = f"{file_column}, block bigint, ends_quoted array<boolean>, records array<bigint>"
-    states = _states_after_blocks(lines.where(~F.col("is_last")).mapInArrow(quoting.measure_blocks, measures))
+    states = _states_after_blocks(followed.mapInArrow(quoting.measure_blocks, measures))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return quoting.split_blocks(batches, states, limit)
@@ -139,6 +135,14 @@ def _input_files(rows: DataFrame) -> DataFrame:
     return DataFrame(listing.toDF(), spark)
 
 
+def _in_followed_blocks(lines: DataFrame) -> DataFrame:
+    """The lines of all but each file's last block. Files below the size at which Spark may cut are not even opened."""
+    settings, file = lines.sparkSession._jconf, F.col("_metadata")
+    never_cut = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    block_end = file["file_block_start"] + file["file_block_length"]
+    return lines.where(file["file_size"] > never_cut).where(block_end < file["file_size"])
+
+
 def _states_after_blocks(measured: DataFrame) -> quoting.States:
     """Chain each file's blocks. There is one small row for each block that Spark's own scan plan lists."""
     states = {}

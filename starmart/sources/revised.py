@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.dedupe import keep_latest
-from starmart.operators.joins import lacking_match, splittable_join
+from starmart.operators.joins import having_match, lacking_match
 from starmart.sources.folders import FolderStore
-from starmart.sources.scratch import materialize
+from starmart.sources.locations import Location
 
 
 @dataclass(frozen=True)
@@ -17,43 +20,45 @@ class RevisedTable:
     """The table ``name``, plus revised rows appended beside it. A key's row of the greatest ``version`` counts.
 
     A batch writes only its own rows, and one that is written twice does no harm. Once the revisions come to
-    ``compact_at`` of the table they are folded into it, so that each revised row costs a constant share of a rewrite.
+    ``compact_at`` of the table's bytes they are folded into it, so that rewriting costs a constant per revised row.
     """
 
     store: FolderStore
     name: str
     key: str
     version: Sequence[str]
-    compact_at: float = 0.25
+    compact_at: float = 0.5
 
     def read(self) -> DataFrame:
         """The current rows. While few keys are revised, Spark broadcasts them and the table is not shuffled."""
         table = self.store.read(self.name)
         if not self._has_revisions():
             return table
-        revisions = self.store.read(self._revisions)
-        newest = keep_latest(revisions, [self.key], self.version)
-        return lacking_match(table, revisions, self.key).unionByName(newest, allowMissingColumns=True)
+        revised = self._winning(self.store.read(self._revisions), table)
+        return lacking_match(table, revised, self.key).unionByName(revised, allowMissingColumns=True)
 
     def not_outdated(self, changes: DataFrame) -> DataFrame:
-        """Each key's newest change, unless the stored row is newer still. Only keys and versions are read."""
-        newest = materialize(keep_latest(changes.where(F.col(self.key).isNotNull()), [self.key], self.version))
-        current = self.read()
-        if not set(self.version) <= set(current.columns):
-            return newest
-        stored = current.select(self.key, F.struct(*self.version).alias("_stored"))
-        outdated = splittable_join(stored, newest, self.key).where(F.col("_stored") > F.struct(*self.version))
-        return lacking_match(newest, outdated, self.key)
+        """Each key's newest change, unless its current row is newer still."""
+        return self._winning(drop_null_rows(changes, [self.key]), self.read())
 
-    def revise(self, rows: DataFrame) -> DataFrame:
-        """Store whole rows that are not outdated, and return the table as it then is."""
+    def revise(self, rows: DataFrame) -> None:
+        """Append whole rows, without reading the table. Those without a key are ignored; outdated ones never show."""
+        rows = drop_null_rows(rows, [self.key])
         if self._has_revisions():
             self.store.append(self._revisions, rows)
         else:
             self.store.replace(self._revisions, rows, self._table_version())
-        if self.store.read(self._revisions).count() > self.compact_at * self.store.read(self.name).count():
+        revised, whole = (Location(self.store.spark, self.store.path(name)) for name in (self._revisions, self.name))
+        if revised.size() > self.compact_at * whole.size():
             self.store.replace(self.name, self.read(), self.store.label(self.name))
-        return self.read()
+
+    def _winning(self, changes: DataFrame, table: DataFrame) -> DataFrame:
+        """Of the table, this reads only keys and versions, and only where a row has ever been revised."""
+        if not set(self.version) <= set(table.columns):
+            return keep_latest(changes, [self.key], self.version)
+        versioned = table.where(reduce(or_, map(F.isnotnull, self.version))).select(self.key, *self.version)
+        contenders = union_all([changes.withColumn("_new", F.lit(True)), having_match(versioned, changes, self.key)])
+        return keep_latest(contenders, [self.key], [*self.version, "_new"]).where("_new").drop("_new")
 
     @property
     def _revisions(self) -> str:

@@ -28,8 +28,8 @@ def test_order_batches_may_come_in_any_order_and_twice(market, store, awkward_di
     incremental.seed_current_orders(store, market.orders_clean)
     older, newer = split_by_time(market.table("order_updates"), "changed_at", 2)
     for batch in (newer, older, older):
-        merged = incremental.merge_order_updates(store, batch)
-    assert_matches_sql(merged, SqlSpecs().statement("upsert_orders"), awkward_dir)
+        incremental.merge_order_updates(store, batch)
+    assert_matches_sql(incremental.order_table(store).read(), SqlSpecs().statement("upsert_orders"), awkward_dir)
 
 
 def test_a_failed_merge_leaves_the_table_readable(market, store):
@@ -76,6 +76,7 @@ def test_a_small_batch_writes_only_its_own_rows_until_compaction(spark, store, t
     assert size < spark.read.parquet(f"{tmp_path}/*/v*/*.parquet").count() <= size + 20
 
     orders = replace(incremental.order_table(store), compact_at=0.01)
-    merged = orders.revise(orders.not_outdated(feed.drop("received_at")))
-    assert rows_of(store.read(incremental.CURRENT_ORDERS)) == rows_of(merged)
-    assert_matches_sql(merged, SqlSpecs().statement("upsert_orders"), sample_dir)
+    orders.revise(feed.drop("received_at"))
+    assert rows_of(store.read(incremental.CURRENT_ORDERS)) == rows_of(orders.read())
+    incremental.merge_order_updates(store, feed.orderBy("update_id").limit(50))
+    assert_matches_sql(orders.read(), SqlSpecs().statement("upsert_orders"), sample_dir)
