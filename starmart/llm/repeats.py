@@ -26,6 +26,7 @@ from starmart.llm.frames import map_batches, map_partitions, one_row_per_id, spr
 from starmart.llm.suffix_array import suffix_arrays
 from starmart.operators.columns import union_all
 from starmart.operators.joins import splittable_join
+from starmart.sources.scratch import release
 
 _SORTED_AT_ONCE = 1 << 19
 _STRETCHES = "doc_id bigint, start int, windows int"
@@ -53,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
 
     originals = []
     for longer in [*anchor_lengths[1:], None]:
-        passages = store(_earliest_of_equal(passages))
+        passages = _earliest_of_equal(passages)
         sizes = passages.groupBy("anchor").agg(F.sum(F.col("windows") + min_length - 1).alias("size"))
         crowded = store(sizes.where(F.col("size") > bucket_bytes).select("anchor")) if longer else None
         if crowded is None or crowded.isEmpty():
@@ -74,8 +75,12 @@ def _per_document(stretches: DataFrame, name: str) -> DataFrame:
 
 
 def _earliest_of_equal(passages: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("doc_id", "start")).alias("earliest")
-    return passages.groupBy("anchor", "windows", "data").agg(earliest).select("anchor", "earliest.*", "windows", "data")
+    """Store the distinct passages. All are stored first, so that their shuffle and that of the texts never coexist."""
+    cut, earliest = store(passages), F.min(F.struct("doc_id", "start")).alias("earliest")
+    distinct = cut.groupBy("anchor", "windows", "data").agg(earliest)
+    distinct = store(distinct.select("anchor", "earliest.*", "windows", "data"))
+    release(cut)
+    return distinct
 
 
 def _originals(passages: DataFrame, min_length: int) -> DataFrame:
