@@ -106,6 +106,11 @@ def test_results_do_not_depend_on_which_orders_count_as_hot(spark, awkward_dir,
     assert_matches_sql(query(spark, awkward_dir), SqlSpecs().statement(query.__name__), awkward_dir)
 
 
+def test_lines_are_numbered_alike_when_all_orders_count_as_hot(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_LISTED_KEYS", 0)
+    assert_matches_sql(queries.fact_payments(spark, awkward_dir), SqlSpecs().statement("fact_payments"), awkward_dir)
+
+
 @pytest.mark.parametrize("query", [queries.merge_transactions, queries.transactions_clean, join_fanout_audit])
 def test_each_order_source_is_shuffled_once(spark, sample_dir, as_if_large, final_plan, query):
     assert final_plan(query(spark, sample_dir)).count("Exchange ") == 3
