@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import binary_array, bounds_of, ranges
-from starmart.llm.frames import map_partitions, spread, store, whole_text
+from starmart.llm.frames import map_partitions, store, whole_text
 from starmart.llm.tokenizing import TOKEN_TYPE, Encoder
 
 # Larger batches repeat more of their words, each of which is looked up only once.
@@ -108,18 +108,14 @@ def pack_pieces(pieces: DataFrame, window: int, pieces_per_shard: int = 20_000)
     # Pieces without an id are told apart by their place in the stored table, which a retried task finds unchanged.
     document = F.coalesce("doc_id", F.monotonically_increasing_id())
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(document, "start", "length"), F.lit(shards)))
-    ordered = spread(dealt, "sequence_id").sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "start")
+    one_per_task = dealt.repartitionById(shards, F.col("sequence_id").cast("int"))
+    ordered = one_per_task.sortWithinPartitions(F.desc("length"), "doc_id", "start")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        packer, current = None, None
+        packer = BestFit(window)
         for batch in batches:
-            sequence_ids, offsets = [], []
-            for shard, length in zip(batch["sequence_id"].to_numpy().tolist(), batch["length"].to_numpy().tolist()):
-                if shard != current:
-                    packer, current = BestFit(window), shard
-                sequence, offset = packer.place(length)
-                sequence_ids.append(sequence * shards + shard)
-                offsets.append(offset)
+            sequences, offsets = np.array([packer.place(length) for length in batch["length"].to_numpy().tolist()]).T
+            sequence_ids = sequences * shards + batch["sequence_id"].to_numpy()
             yield dict(zip(batch.column_names, batch.columns), sequence_id=sequence_ids, offset=offsets)
 
     return map_partitions(ordered, pack, f"{dealt.schema.toDDL()}, offset bigint")
