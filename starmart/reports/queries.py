@@ -6,7 +6,7 @@ from starmart.plans import tables
 from starmart.plans.dimensions import payment_labels
 from starmart.plans.marketplace import Marketplace
 from starmart.plans.staging import usable_payments
-from starmart.reports import buyers, cross_selling, logistics, sales
+from starmart.reports import buyers, cross_selling, logistics, sales, settlement
 from starmart.sources.folders import scratch_store
 
 
@@ -51,6 +51,11 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.payment_mix(market.payments, payment_labels(usable_payments(market.payments_clean)))
 
 
+def allocate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments of each type, divided among its merchants to the cent."""
+    return Marketplace.from_folder(spark, data_dir).per_order(lambda book: settlement.allocate_payments(*book))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of unit prices in each product category."""
     market = Marketplace.from_folder(spark, data_dir)
