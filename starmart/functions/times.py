@@ -10,12 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmart.functions.names import ColumnOrName, column
+from starmart.functions.text import strip_text
 
 TIMESTAMP = "timestamp_ntz"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECONDS_PER_DAY = 86_400
 
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ISO_SHAPE = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{_CLOCK}{_ZONE}?)?\z"
 
 # English names, whatever the locale.
 _MONTHS = "January February March April May June July August September October November December".split()
@@ -25,17 +29,27 @@ _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 def parse_timestamp(value: ColumnOrName, time_format: str | None = TIME_FORMAT) -> Column:
     """Parse text that is exactly a real time in ``time_format``; anything else gives null.
 
-    With ``time_format=None`` every ISO form that Spark knows is accepted, such as a date alone.
+    With ``time_format=None`` every form that ``parse_iso_timestamp`` reads is accepted.
     """
     text = column(value)
     if time_format is None:
-        return text.try_cast(TIMESTAMP)
+        return parse_iso_timestamp(text)
     if time_format == TIME_FORMAT:
         return F.when(text.rlike(_TIME_SHAPE), text.try_cast(TIMESTAMP))
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
     return timestamp_literal(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
+def parse_iso_timestamp(value: ColumnOrName) -> Column:
+    """Parse a real ``yyyy-MM-dd``, alone for midnight or with a clock time after a space or ``T``; else give null.
+
+    The clock time has minutes, and may have seconds with up to six decimals. White space around the text is ignored.
+    A zone after the clock time, ``Z`` or an offset like ``-03:00``, is dropped without moving the clock.
+    """
+    text = strip_text(value)
+    return F.when(text.rlike(_ISO_SHAPE), F.regexp_replace(text, rf"{_ZONE}\z", "").try_cast(TIMESTAMP))
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """The wall-clock reading of ``moment`` as a zoneless constant."""
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast(TIMESTAMP)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.names import column
 from starmart.functions.text import lower_text, strip_text, title_text, upper_text
-from starmart.functions.times import parse_timestamp
+from starmart.functions.times import parse_iso_timestamp, parse_timestamp
 from starmart.operators.columns import drop_null_rows, present_columns, union_all
 
 _TIME_AUDIT_SCHEMA = (
@@ -97,6 +97,17 @@ def audit_timestamps(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return measure_columns(with_times, names, measures)
 
 
+def recover_timestamps(rows: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    """Each text that strict parsing turns to null, by column and ``key``, with its rows and its reading as an ISO time.
+
+    ``recovered_at`` is null for text that stays unreadable. Only the lost values are shuffled.
+    """
+    texts = rows.unpivot(key, list(names), "column_name", "raw_text")
+    lost = texts.where(F.col("raw_text").isNotNull() & parse_timestamp("raw_text").isNull())
+    counted = lost.groupBy("column_name", key, "raw_text").agg(F.count("*").alias("row_count"))
+    return counted.withColumn("recovered_at", parse_iso_timestamp("raw_text"))
+
+
 def text_variants(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct value of a text column with its row count, and what each clean-up mode makes of it."""
     values = drop_null_rows(rows, [name]).groupBy(column(name).alias("raw_text")).agg(F.count("*").alias("row_count"))

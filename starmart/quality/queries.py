@@ -27,6 +27,8 @@ SOURCE_FOREIGN_KEYS = [
     ]
 ]
 
+TIME_COLUMNS = {tables.RAW_ORDERS.name: tables.ORDER_TIMES, tables.RAW_ITEMS.name: [tables.SHIPPING_LIMIT]}
+
 FREQUENT_KEY_SHARE = 0.005
 
 
@@ -64,8 +66,15 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each time column parsing turns into nulls, and the range of the rest."""
     market = Marketplace.from_folder(spark, data_dir)
-    columns = {tables.RAW_ORDERS.name: tables.ORDER_TIMES, tables.RAW_ITEMS.name: [tables.SHIPPING_LIMIT]}
-    return union_all(profiling.audit_timestamps(market.table(name), times) for name, times in columns.items())
+    return union_all(profiling.audit_timestamps(market.table(name), times) for name, times in TIME_COLUMNS.items())
+
+
+def recover_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's times that strict parsing loses, with what reading them as ISO times would recover, if anything."""
+    market = Marketplace.from_folder(spark, data_dir)
+    return union_all(
+        profiling.recover_timestamps(market.table(name), "order_id", times) for name, times in TIME_COLUMNS.items()
+    )
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
