@@ -45,7 +45,7 @@ class Location:
             return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
 
     def move_to(self, target: Location) -> None:
-        """Rename this folder, which the same run wrote, to a name that is still free."""
+        """Rename this folder to a name that is still free, so that nothing is overwritten."""
         self._files.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"{self.path} could not be moved to {target.path}")
