@@ -6,10 +6,10 @@ are toxic far too often for chance. A token is labelled toxic if it bears a cue
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import distinct_per_part, mix, owners_of, ranges
+from starmart.llm.arrays import mix, owners_of, ranges
 from starmart.llm.crf import Tokens
 from starmart.llm.frames import map_batches
 from starmart.llm.shingles import shingle_sets
@@ -18,8 +18,10 @@ from starmart.operators.ordering import top_per_group
 _MAX_CANDIDATES = 20_000
 _SNIPPET_TOKENS = 8
 _MINWISE_KEYS = ("first_key", "second_key", "third_key")
-# A cue needs this log likelihood ratio against chance, and this many toxic documents for each clean one.
+# A cue needs this log likelihood ratio against chance, and this many toxic votes for each clean one.
 _EVIDENCE, _ODDS = 10.0, 3.0
+# A document has at most this many votes for a stem, and beyond this many tokens each of its words counts for less.
+_MAX_VOTES, _SHORT_TEXT = 3, 300
 
 
 def without_copies(sample: DataFrame) -> DataFrame:
@@ -46,41 +48,39 @@ def find_cues(sample: DataFrame, clean_weight: float) -> np.ndarray:
     """The cues' hashes, from a bounded sample of ``text`` and ``toxic`` whose clean rows stand for ``clean_weight``.
 
     The search is repeated without the toxic documents that already have a cue. Those left are rarer, so that a word
-    which occurs in just a few of them, as in a language with few labels, now stands out.
+    which occurs in just a few of them, as in a language with few labels, now stands out. One document makes no cue.
     """
 
-    def stems_per_document(batch: pa.RecordBatch) -> dict:
-        tokens = Tokens(batch["text"])
-        stems = tokens.stems()
-        distinct, bounds = distinct_per_part(stems.T.ravel(), tokens.bounds * len(stems))
-        rows = owners_of(bounds)
-        return {"stem": distinct.view(np.int64), "doc": batch["doc"].take(rows), "toxic": batch["toxic"].take(rows)}
-
-    def stems_of(rows: DataFrame) -> DataFrame:
+    def votes_of(rows: DataFrame) -> DataFrame:
         named = rows.withColumn("doc", F.xxhash64("text"))
-        return map_batches(named, stems_per_document, "stem bigint, doc bigint, toxic boolean")
+        return map_batches(named, _votes_for_stems, "stem bigint, doc bigint, toxic boolean, votes double")
+
+    def tally(votes: Column) -> list[Column]:
+        sides = {"support": F.col("toxic"), "against": ~F.col("toxic")}
+        return [F.coalesce(F.sum(F.when(side, votes)), F.lit(0)).alias(name) for name, side in sides.items()]
 
-    counts = [F.count_if("toxic").alias("support"), F.count_if(~F.col("toxic")).alias("against")]
-    toxic_total, clean_total = sample.agg(*counts).first()
+    toxic_total, clean_total = sample.agg(*tally(F.lit(1))).first()
     needed = F.greatest(_ODDS * clean_weight * F.col("against"), F.lit(2))
-    candidates = stems_of(sample).groupBy("stem").agg(*counts).withColumn("needed", needed).where("support >= needed")
-    candidates = candidates.orderBy(F.desc("support"), "stem").limit(_MAX_CANDIDATES)
-    uses = stems_of(sample.where("toxic")).join(F.broadcast(candidates), "stem")
-    stems, docs, against, needed = map(np.asarray, uses.select("stem", "doc", "against", "needed").toArrow().columns)
+    candidates = votes_of(sample).groupBy("stem").agg(*tally(F.col("votes"))).withColumn("needed", needed)
+    candidates = candidates.where("support >= needed").orderBy(F.desc("support"), "stem").limit(_MAX_CANDIDATES)
+    uses = votes_of(sample.where("toxic")).join(F.broadcast(candidates), "stem")
+    uses = uses.select("stem", "doc", "votes", "against", "needed").toArrow()
+    stems, docs, votes, against, needed = map(np.asarray, uses.columns)
 
     numbers, is_cue = np.unique(stems, return_inverse=True)[1], np.zeros(len(stems), bool)
     while True:
         explained = np.unique(docs[is_cue])
-        support = np.bincount(numbers, ~np.isin(docs, explained))[numbers]
+        is_open = ~np.isin(docs, explained)
+        voters, support = (np.bincount(numbers, weights)[numbers] for weights in (is_open, is_open * votes))
         evidence = _evidence(support, against, toxic_total - len(explained), clean_total)
-        found = (support >= needed) & (evidence >= _EVIDENCE)
+        found = (voters > 1) & (support >= needed) & (evidence >= _EVIDENCE)
         if not found.any():
             return np.unique(stems[is_cue]).view(np.uint64)
         is_cue |= found
 
 
 def labelled_snippets(sample: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Cut documents into snippets: their ``text``, the ``tags`` of their tokens, and whether they hold a ``cue``."""
+    """Cut documents into snippets: ``text``, its tokens' ``tags``, whether it holds a ``cue``, and the ``fold``."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         tokens, joined = Tokens(batch["text"]), "".join(batch["text"].to_pylist())
@@ -92,9 +92,26 @@ def labelled_snippets(sample: DataFrame, cues: np.ndarray) -> DataFrame:
             "text": [joined[start:end] for start, end in zip(tokens.starts[firsts], tokens.ends[bounds[1:] - 1])],
             "tags": pa.ListArray.from_arrays(bounds, tags),
             "cue": np.logical_or.reduceat(cued, firsts),
+            "fold": batch["fold"].take(tokens.owners[firsts]),
         }
 
-    return map_batches(sample, cut, "text string, tags array<boolean>, cue boolean")
+    return map_batches(sample, cut, "text string, tags array<boolean>, cue boolean, fold bigint")
+
+
+def _votes_for_stems(batch: pa.RecordBatch) -> dict:
+    """Each different word of a document votes for its stems, so that a family of rare words shows in few documents.
+
+    A long text holds many words by chance, and says less about each.
+    """
+    tokens = Tokens(batch["text"])
+    stems, owners = tokens.stems(), tokens.owners.astype(np.uint64)
+    _, words = np.unique(mix(stems[0]) + owners, return_index=True)
+    stems, owners = stems[:, words].ravel(), np.tile(owners[words], len(stems))
+    _, uses, word_counts = np.unique(mix(stems) + owners, return_index=True, return_counts=True)
+    rows = owners[uses]
+    votes = np.minimum(word_counts * np.minimum(_SHORT_TEXT / np.diff(tokens.bounds)[rows], 1), _MAX_VOTES)
+    voters = {name: batch[name].take(rows) for name in ("doc", "toxic")}
+    return {"stem": stems[uses].view(np.int64), **voters, "votes": votes}
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_total: int) -> np.ndarray:

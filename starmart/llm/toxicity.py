@@ -16,7 +16,9 @@ from starmart.llm.crf import Tagger, Tokens, fit_tagger
 from starmart.llm.fitting import fit_logistic, linear_scores, sigmoid
 from starmart.llm.frames import hash_sample, map_column, spread, store, whole_text
 from starmart.llm.token_labels import find_cues, labelled_snippets, without_copies
+from starmart.operators.columns import union_all
 
+_FOLDS = 2
 _RESULT = "struct<score: double, mass: double, tokens: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -68,18 +70,16 @@ def train_on_documents(
     labels = store(labels.agg(F.max("toxic").cast("boolean").alias("toxic")))
     chosen = _half_and_half(labels, "toxic", max_documents, "doc_id")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = store(spread(without_copies(texts.drop("doc_id")), "text"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    sample = store(spread(without_copies(texts.drop("doc_id")), "text").withColumn("fold", fold))
     sizes = dict(labels.groupBy("toxic").count().collect())
     clean_stands_for, toxic_stands_for = (max(1.0, 2 * sizes.get(label, 0) / max_documents) for label in (False, True))
     clean_weight = clean_stands_for / toxic_stands_for
 
     snippets = store(labelled_snippets(sample, find_cues(sample, clean_weight)))
-    model = train_on_tokens(_half_and_half(snippets, "cue", max_snippets, "text", "tags"), max_snippets)
-
-    scored = score_toxicity(sample, model).select("toxicity.mass", "toxicity.tokens", F.col("toxic").cast("double"))
-    mass, lengths, toxic = map(np.asarray, scored.toArrow().sort_by("mass").columns)
-    *slopes, intercept = fit_logistic(_document_features(mass, lengths), toxic, 1.0, np.array(model.calibration))
-    return ToxicityModel(model.tagger, (*slopes, intercept - math.log(clean_weight)))
+    snippets = store(_half_and_half(snippets, "cue", max_snippets, "text", "tags", "fold"))
+    *slopes, intercept = _calibrate(sample, snippets, max_snippets)
+    return ToxicityModel(train_on_tokens(snippets, max_snippets).tagger, (*slopes, intercept - math.log(clean_weight)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,6 +97,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(map_column(docs.sparkSession, whole_text(), lambda: model.assess, _RESULT)["score"] < threshold)
 
 
+def _calibrate(sample: DataFrame, snippets: DataFrame, max_snippets: int) -> np.ndarray:
+    """Fit the document weights on the masses that each fold gets from a tagger trained on the other folds.
+
+    A tagger remembers the harmless uses of cues in its own training texts, so there it hardly ever errs.
+    """
+
+    def scored_unseen(fold: int) -> DataFrame:
+        model = train_on_tokens(snippets.where(F.col("fold") != fold), max_snippets)
+        return score_toxicity(sample.where(F.col("fold") == fold), model)
+
+    scored = union_all(map(scored_unseen, range(_FOLDS)))
+    scored = scored.select("toxicity.mass", "toxicity.tokens", F.col("toxic").cast("double")).toArrow()
+    mass, lengths, toxic = map(np.asarray, scored.sort_by("mass").columns)
+    return fit_logistic(_document_features(mass, lengths), toxic, 1.0, np.array(ToxicityModel.calibration))
+
+
 def _half_and_half(rows: DataFrame, flag: str, count: int, *keys: str) -> DataFrame:
     """At most ``count`` rows, no more than half of them for each value of a boolean column."""
     flagged, others = (hash_sample(rows.where(F.col(flag) == value), count // 2, *keys) for value in (True, False))

@@ -45,6 +45,16 @@ def test_labelled_tokens_teach_context(spark):
     assert rows_of(scored, "doc_id", "toxicity.spans") == [(1, [(8, 14)]), (2, [])]
 
 
+def test_a_family_of_rare_words_is_learnt_from_three_documents_but_not_from_one(spark):
+    endings = ["an eb ic", "od uf ag", "eh ij ok"]
+    toxic = [" ".join(f"zorblax{ending}" for ending in own.split()) for own in endings] + ["quixa quixe quixi quixo"]
+    texts = [f"{prose(n, 30)} {words}" for n, words in enumerate([*toxic, *[""] * 40])]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    taught = train_on_documents(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, [(1, f"{prose(90, 30)} zorblaxul zorblaxem"), (2, f"{prose(91, 30)} quixa quixe")])
+    assert rows_of(drop_toxic(unseen, taught), "doc_id") == [(2,)]
+
+
 def test_odd_rows(spark, model):
     long_text = f"😀 {prose(7, 150_000)} Grumpox, WIXNUT! ba"
     clean = [(1, None), (2, ""), (3, prose(8, 150_000)), (4, "a bystander"), (4, "a bystander"), (None, "?!")]
