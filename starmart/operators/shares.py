@@ -21,8 +21,8 @@ _CENTS = "decimal(24,0)"
 def lay_out_weights(members: DataFrame, key: str, order_by: str, weight: str, hot: bool = True) -> DataFrame:
     """Add each member's ``STRETCH``: its ``start`` and ``end`` within the ``whole`` weight of its group.
 
-    ``key`` and ``order_by`` identify a member, and ``weight`` is an amount of money. A null or negative one counts as 0,
-    and the members of a group without any weight weigh equally. Turn ``hot`` off if no group has very many members.
+    ``key`` and ``order_by`` identify a member, and ``weight`` is an amount of money. A null or negative one counts as
+    0, and the members of a group without weight weigh equally. Turn ``hot`` off if no group has very many members.
     """
     weights = {"_by_value": F.greatest(_cents(weight), F.lit(0)), "_by_head": F.lit(1).cast(_CENTS)}
     lay_out = _stretches_across_tasks if hot else _stretches_within_tasks
@@ -32,7 +32,7 @@ def lay_out_weights(members: DataFrame, key: str, order_by: str, weight: str, ho
 
 
 def share_of(amount: ColumnOrName) -> Column:
-    """The part of a group's amount that falls to a member's ``STRETCH``. A refund mirrors a payment of the same size."""
+    """The part of a group's amount that falls to a member's ``STRETCH``. A refund mirrors an equal payment."""
     stretch = F.col(STRETCH)
     start, end = (F.call_function("div", _cents(amount) * stretch[at], stretch["whole"]) for at in ("start", "end"))
     return ((end - start).cast(_CENTS) / 100).cast(MONEY_TOTAL)

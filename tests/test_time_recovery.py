@@ -18,7 +18,8 @@ READABLE = {
     "2017-01-02 03:04:05.000006": datetime(2017, 1, 2, 3, 4, 5, 6),
     "\u00a02017-01-02 03:04:05\u2003\n": datetime(2017, 1, 2, 3, 4, 5),
 }
-UNREADABLE = ["", " ", "2017", "2017-01", "2017-1-2", "2017/01/02", "2017-02-29", "0000-01-01", "２０１７-01-02"] + [
+UNREADABLE = ["", " ", "2017", "2017-01", "2017-1-2", "2017/01/02", "2017-02-29", "0000-01-01", "２０１７-01-02"]
+UNREADABLE += [
     f"2017-01-02{rest}"
     for rest in "Z T T03 t03:04 T3:04 T24:00 T03:60 T03:04:60 T03:04.5 T03:04:05. T03:04:05.1234567 T03:04+03".split()
 ]
