@@ -26,11 +26,13 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Tags, and words in a class, id or role, by which a page declares that a part is not its article.
-_FURNITURE = frozenset(
-    """ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer form header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+# Tags, and words in a class, id or role, by which a page declares that a part is not its article. Inside a block only
+# those for adverts count, since a span called "comment" is usually highlighted code.
+_ADVERTS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE = _ADVERTS | frozenset(
+    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
+    footer form header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
+    share sidebar social subscribe widget""".split()
 )
 # Of those, the ones that are also found on an element around the whole page.
 _MAY_WRAP_ARTICLE = frozenset({"form", "sidebar", "widget"})
@@ -128,9 +130,9 @@ class _Reader(HTMLParser):
         outer = self._open[-1]
         hidden = "hidden" in attributes or "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"]))
         unseen = outer.unseen or hidden or tag in _UNSEEN
+        signs = outer.furniture | _furniture_signs(tag, attributes)
         if tag not in _BLOCKS:
-            return _Element(tag, outer.path, unseen, outer.furniture)
-        signs = outer.furniture | _FURNITURE.intersection([tag, *_name_words(attributes)])
+            return _Element(tag, outer.path, unseen, signs)
         if tag in ("body", "main") or attributes.get("role") == "main":
             signs = frozenset()
         elif tag == "article":
@@ -167,6 +169,11 @@ class _Reader(HTMLParser):
         self._parts, self._link_length = [], 0
 
 
-def _name_words(attributes: dict[str, str]) -> list[str]:
-    names = [name for key in ("class", "id", "role") if key in attributes for name in attributes[key].split()]
-    return [word.lower() for name in names if not _DESCRIPTIVE_NAME.match(name) for word in _NAME_WORD.findall(name)]
+def _furniture_signs(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an element declares itself furniture. A custom one, like ``site-footer``, does by its tag."""
+    is_part = tag in _BLOCKS or "-" in tag
+    # The id of a heading or of a span is an anchor, named after the text there.
+    keys = ("class", "id", "role") if is_part and tag not in HEADINGS else ("class", "role")
+    names = [name for key in keys if key in attributes for name in attributes[key].split()]
+    words = [word.lower() for name in names if not _DESCRIPTIVE_NAME.match(name) for word in _NAME_WORD.findall(name)]
+    return (_FURNITURE if is_part else _ADVERTS).intersection(tag.split("-") + words)

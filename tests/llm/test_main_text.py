@@ -48,6 +48,17 @@ def test_markup(page, text):
     assert main_text(page) == text
 
 
+def test_a_heading_is_kept_whatever_its_anchor_is_called():
+    page = f'<article><p>{FIRST}</p><h2 id="related-work">Related work</h2><p>{SECOND}</p></article>'
+    assert main_text(page).split("\n\n") == [FIRST, "Related work", SECOND]
+
+
+def test_custom_elements_and_inline_adverts_are_furniture():
+    page = f"""<cookie-banner><p>{SECOND}</p></cookie-banner><app-story><p>{FIRST}<span class="ad"> Buy now.</span></p>
+        <pre>x = 1 <span class="comment"># one</span></pre></app-story><site-footer><p>{SECOND}</p></site-footer>"""
+    assert main_text(page).split("\n\n") == [FIRST, "x = 1 # one"]
+
+
 def test_odd_rows(spark):
     deep, long = "<div>" * 20_000 + "deep.", f"<p>{FIRST}" * 5000
     rows = [(1, None, "old"), (2, "", None), (3, deep, None), (3, deep, None), (None, long, None)]
