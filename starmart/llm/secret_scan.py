@@ -107,10 +107,14 @@ class BlobLedger:
 
 
 def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with one ``mask`` for each stretch of spans that overlap or touch. Without spans it is unchanged."""
+    """The text with one ``mask`` for each stretch of spans that overlap or touch. Without spans it is unchanged.
+
+    With spans, each malformed byte sequence becomes U+FFFD, as it did when the scan counted their offsets.
+    """
+    valid = F.make_valid_utf8(text)
     # With starts and ends sorted separately, whatever lies between an end and the next start is outside every span.
     clear_from = F.array_prepend(F.sort_array(spans["end"]), 0)
-    clear_to = F.concat(F.sort_array(spans["start"]), F.array(F.length(text)))
+    clear_to = F.concat(F.sort_array(spans["start"]), F.array(F.length(valid)))
 
     def clear_parts(wide: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
@@ -121,7 +125,7 @@ def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
         return F.array_join(F.zip_with(clear_from, clear_to, part), mask)
 
     # In UTF-32 an offset is reached without reading the text before it. The array makes Spark encode only once.
-    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), clear_parts)[0]).otherwise(text)
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(valid, "UTF-32")), clear_parts)[0]).otherwise(text)
 
 
 def _address(text: str) -> Column:

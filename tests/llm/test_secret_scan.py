@@ -74,5 +74,13 @@ def test_odd_rows_and_redaction(spark, tables):
     assert set(scanned.columns) == set(docs.columns)
 
 
+def test_malformed_bytes_neither_shift_the_mask_nor_cost_the_end_of_the_text(spark, tables):
+    # These corrupted texts are made up: lead bytes without their followers, and an encoded surrogate.
+    rows = [(start + b" token=abcdef the end",) for start in (b"\xf0a \xe9b", b"\xed\xa0\x80")]
+    docs = spark.createDataFrame(rows, "text binary").coalesce(1).select(F.col("text").cast("string"))
+    masked = BlobLedger(tables).scan(docs).select(redact(F.col("text"), F.col("secrets"), "*").alias("text"))
+    assert set(rows_of(masked)) == {(data.decode(errors="replace").replace("token=abcdef", "*"),) for (data,) in rows}
+
+
 def test_an_empty_table(spark, tables):
     assert BlobLedger(tables).scan(documents(spark, [])).collect() == []
