@@ -16,6 +16,7 @@ MISSING_SPELLINGS = (
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'((?:"{QUOTED_TEXT}")?+[^,]*+),'
+_CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 def split_record(record: ColumnOrName) -> Column:
@@ -25,6 +26,12 @@ def split_record(record: ColumnOrName) -> Column:
     return F.when(text.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
 
 
+def closes_its_quotes(line: ColumnOrName) -> Column:
+    """Whether a line that starts a record also ends it, by closing every quoted field that it opens."""
+    text = column(line)
+    return ~text.contains('"') | text.rlike(rf"\A(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\z")
+
+
 def missing_to_null(cell: ColumnOrName) -> Column:
     """Turn the spellings of a missing value into null. Case and white space matter."""
     text = column(cell)

@@ -12,7 +12,7 @@ from starmart.functions.text import empty_to_null
 from starmart.functions.times import TIME_FORMAT
 from starmart.operators.columns import normalize_columns
 from starmart.sources.quoting import find_records
-from starmart.sources.records import FLAW, first_bytes, join_lines, read_lines
+from starmart.sources.records import FLAW, first_bytes, join_lines, one_line_records, read_lines
 
 # UTF-8 with a header, doubled quotes, line breaks allowed inside quotes, and no trimming. Spark's defaults would
 # escape with backslashes, misread a NUL beside a quote, trim text on writing and put a T in timestamps.
@@ -35,18 +35,19 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     nulls. A record with more fields than the header is flawed, and so is a part's header that differs from the first.
     """
     lines, line_end = read_lines(spark, path)
-    names = _header(spark, first_bytes(lines), path)
-    records = join_lines(lines, line_end, F.xxhash64("_metadata.file_path"))
-    is_first, fields = F.col("record_no") == 1, split_record("record_text")
-    records = records.where(F.when(is_first, ~fields.eqNullSafe(F.lit(names))).otherwise(True))
+    header = _header(first_bytes(lines), path)
+    fields, flaws = split_record("record_text"), []
+    [(names,)] = spark.sql("VALUES (?) AS header(record_text)", [header]).select(fields).collect()
+    records = one_line_records(spark, path, header)
+    if records is None:
+        is_first = F.col("record_no") == 1
+        records = join_lines(lines, line_end, F.xxhash64("_metadata.file_path"))
+        records = records.where(F.when(is_first, ~fields.eqNullSafe(F.lit(names))).otherwise(True))
+        flaws = [FLAW, F.when(is_first, "a header unlike that of the first part")]
     commas = F.octet_length("record_text") - F.octet_length(F.replace("record_text", F.lit(",")))
-    flaw = F.coalesce(
-        FLAW,
-        F.when(is_first, "a header unlike that of the first part"),
-        F.when((commas >= len(names)) & (F.array_size("fields") > len(names)), "more fields than its header"),
-    )
+    flaws.append(F.when((commas >= len(names)) & (F.array_size("fields") > len(names)), "more fields than its header"))
     values = [empty_to_null(F.get("fields", index)).alias(name or f"_c{index}") for index, name in enumerate(names)]
-    return records.withColumn("fields", fields).select(*values, flaw.alias(FLAW))
+    return records.withColumn("fields", fields).select(*values, F.coalesce(*flaws).alias(FLAW))
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -61,13 +62,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     return records.where(sound).select(*(_typed(name, types.get(name, "string"), path) for name in names))
 
 
-def _header(spark: SparkSession, start: bytes, path: str) -> list[str]:
+def _header(start: bytes, path: str) -> str:
     _, ends, _ = find_records(np.frombuffer(start + b"\n", np.uint8), quoted=False)
     try:
-        text = start[: ends[0]].decode()
+        return start[: ends[0]].decode()
     except (IndexError, UnicodeDecodeError):
         raise ValueError(f"{path} has no header in UTF-8") from None
-    return spark.sql("VALUES (0)").select(split_record(F.lit(text))).collect()[0][0]
 
 
 def _typed(name: str, kind: str, path: str) -> Column:

@@ -5,7 +5,7 @@ elsewhere; inside a field it is doubled. Empty records are skipped.
 
 Spark cuts files into blocks of whole lines. A first pass finds how each block changes the quoting and how many records
 it ends, which tells every block the state that it starts in. The second pass then splits the blocks where they lie,
-and only a record that crosses the edge of a block is shuffled.
+and only a record that crosses the edge of a block is shuffled. Where every line is a whole record, neither is needed.
 """
 
 import logging
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.cells import BYTE_ORDER_MARK, split_record
+from starmart.functions.cells import BYTE_ORDER_MARK, closes_its_quotes, split_record
 from starmart.operators.columns import literal_rows, union_all
 from starmart.operators.joins import splittable_join
 from starmart.schema import TableSpec
@@ -75,6 +75,26 @@ def first_bytes(lines: DataFrame) -> bytes:
     return next(filter(None, (start.removeprefix(BYTE_ORDER_MARK.encode()).lstrip(b"\r\n") for start in starts)), b"")
 
 
+def one_line_records(spark: SparkSession, path: str, header: str) -> DataFrame | None:
+    """The ``record_text`` of the data records, if each line is a sound record and each file has ``header`` first only.
+
+    Most exports are like that. One scan proves it, after which no quote has to be followed from line to line, and the
+    rows never leave the JVM. For any other files the answer is None, and ``join_lines`` finds the records.
+    """
+    text, place = F.col("value"), F.col("place")
+    lines = spark.read.text(path).where(text != "")
+    is_sound = (F.octet_length(text) <= MAX_RECORD_BYTES) & F.is_valid_utf8(text) & closes_its_quotes(text)
+    placed = lines.select(text, "_metadata.*", F.monotonically_increasing_id().alias("place"))
+    files = placed.groupBy("file_path").agg(
+        F.bool_and(is_sound).alias("sound"),
+        F.min(F.when(F.col("file_block_start") == 0, place)).alias("first_line"),
+        F.min(F.when(text == header, place)).alias("header_line"),
+        F.count_if(text == header).alias("headers"),
+    )
+    irregular = files.where("NOT (sound AND headers = 1 AND header_line <=> first_line)")
+    return lines.where(text != header).select(text.alias("record_text")) if irregular.isEmpty() else None
+
+
 def join_lines(lines: DataFrame, line_end: str, file_name: Column) -> DataFrame:
     """Turn what ``read_lines`` returns into records, numbered from 1 in each file, with their ``FLAW``.
 

@@ -62,3 +62,13 @@ def as_if_large(spark):
 @pytest.fixture
 def tiny_delivery(spark, tmp_path) -> Delivery:
     return Delivery(spark, tiny.write_sources(tmp_path / "sources"))
+
+
+@pytest.fixture
+def final_plan(capsys):
+    def run_and_explain(frame):
+        frame.collect()
+        frame.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return run_and_explain

@@ -23,16 +23,6 @@ def skewed(spark):
     return spark.range(60_000, numPartitions=16).select(key, F.md5(F.col("id").cast("string"))).toDF("key", "load")
 
 
-@pytest.fixture
-def final_plan(capsys):
-    def run_and_explain(frame):
-        frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return run_and_explain
-
-
 def largest_share(frame, part):
     sizes = [row["count"] for row in frame.select(part.alias("part"), "*").groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)

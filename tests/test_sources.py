@@ -5,11 +5,14 @@ import gzip
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.cells import closes_its_quotes
 from starmart.schema import TableSpec
 from starmart.session import session_settings
 from starmart.sources import scratch
@@ -17,6 +20,7 @@ from starmart.sources.catalog import scratch_catalog
 from starmart.sources.csv import read_csv, read_csv_text
 from starmart.sources.folders import FolderStore
 from starmart.sources.jdbc import JdbcStore, embedded_database
+from starmart.sources.quoting import find_records
 from starmart.sources.records import FLAW, read_records
 from tests.compare import rows_of
 
@@ -180,6 +184,38 @@ def test_what_python_writes_is_read_back_from_tiny_blocks(spark, tmp_path, line_
         assert rows_of(read_csv(spark, str(path), {}).fillna("")) == sorted(rows)
 
 
+def test_a_line_is_a_whole_record_exactly_when_following_its_quotes_says_so(spark):
+    lines = ["".join(line) for size in range(1, 8) for line in product('a,"', repeat=size)]
+    lines += ['"a""b",' * 50_000 + end for end in ("", '"')]
+    cases = [(line, find_records(np.frombuffer(f"{line}\n".encode(), np.uint8), False)[2] is None) for line in lines]
+    judged = spark.createDataFrame(cases, "line string, whole boolean").coalesce(1)
+    assert judged.where(closes_its_quotes("line") != F.col("whole")).collect() == []
+
+
+def test_records_of_one_line_each_are_read_without_python(spark, tmp_path, any_file_size, final_plan):
+    (tmp_path / "one.csv").write_bytes('\ufeffid,note\r\n1,"a, ""b"""\r\n\r\n2,32" tv\r   \n3,é'.encode())
+    (tmp_path / "two.csv").write_bytes(b"\nid,note\n4,\n")
+    records = read_csv(spark, str(tmp_path), {})
+    assert rows_of(records) == [("   ", None), ("1", 'a, "b"'), ("2", '32" tv'), ("3", "é"), ("4", None)]
+    assert "Arrow" not in final_plan(records)
+
+
+@pytest.mark.parametrize(
+    "second_part, expected",
+    [
+        ("a,b\n1,2\na,b\n", [("1", False), ("a", False)]),
+        ('"a",b\n1,2\n', [("1", False)]),
+        ("b,a\na,b\n", [("a", False), ("b", True)]),
+        ("\n" * 30 + "b,a\n1,2\n", [("1", False), ("b", True)]),
+    ],
+)
+def test_only_the_first_record_is_a_header(spark, tmp_path, any_file_size, monkeypatch, second_part, expected):
+    # A listing has no fixed order, so the header of the first part is given.
+    monkeypatch.setattr("starmart.sources.csv.first_bytes", lambda lines: b"a,b\n")
+    (tmp_path / "two.csv").write_text(second_part)
+    assert rows_of(read_csv_text(spark, str(tmp_path)).select("a", F.isnotnull(FLAW))) == expected
+
+
 def test_runaway_quotes_are_reported_and_not_gathered(spark, tmp_path, any_file_size, monkeypatch):
     monkeypatch.setattr("starmart.sources.records.MAX_RECORD_BYTES", 20)
     (tmp_path / "source.csv").write_text('a\n"open\n' + "swallowed\n" * 4 + '32"\nfine\n"open\nagain')
