@@ -26,17 +26,21 @@ class Inbox:
     """A folder in which Parquet files of one table arrive, read with the table's declared schema.
 
     A backlog is worked off ``batch_bytes`` at a time, which also bounds what one key can send to one task in a batch.
+    Call a feed ``repetitive`` if a large part of it may be copies of one row. These are then thinned out before they
+    meet in one task, at the price of passing every row through Python.
     """
 
     spark: SparkSession
     folder: str
     table: TableSpec
     batch_bytes: int = 4 << 30
+    repetitive: bool = False
 
     def stream(self) -> DataFrame:
-        """Each file's rows as it arrives. Some exact repeats are dropped here already; no job counts them."""
+        """Each file's rows as it arrives. Exact repeats may be dropped here already; no job counts them."""
         reader = self.spark.readStream.schema(self.table.schema)
-        return thin_out_repeats(reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder))
+        rows = reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder)
+        return thin_out_repeats(rows) if self.repetitive else rows
 
 
 @dataclass(frozen=True)

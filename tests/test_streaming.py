@@ -17,8 +17,8 @@ from tests.compare import rows_of
 
 
 class Sender:
-    def __init__(self, spark, folder, table):
-        self._inbox = Inbox(spark, str(folder / table.name), table)
+    def __init__(self, spark, folder, table, **settings):
+        self._inbox = Inbox(spark, str(folder / table.name), table, **settings)
 
     def deliver(self, rows):
         """Add a file of these rows to the inbox, and return that."""
@@ -51,11 +51,15 @@ def feed(spark, tmp_path):
     return Sender(spark, tmp_path, tables.ORDER_UPDATES)
 
 
-def test_repeats_are_dropped_across_restarts(spark, tmp_path, run):
-    inbox, target = Sender(spark, tmp_path, tables.RAW_ITEMS), str(tmp_path / "items")
+@pytest.mark.parametrize("repetitive", [False, True])
+def test_repeats_are_dropped_across_restarts(spark, tmp_path, run, capsys, repetitive):
+    inbox, target = Sender(spark, tmp_path, tables.RAW_ITEMS, repetitive=repetitive), str(tmp_path / "items")
     for rows in ([item(1), item(1), (None,) * 7], [item(1), item(2), (None,) * 7]):
-        stream_clean_items(inbox.deliver(rows), target, run).awaitTermination()
+        stream = stream_clean_items(inbox.deliver(rows), target, run)
+        stream.awaitTermination()
     assert rows_of(spark.read.parquet(target), "order_id") == [("o1",), ("o1",), (None,)]
+    stream.explain()
+    assert ("MapInArrow" in capsys.readouterr().out) == repetitive
 
 
 def test_transactions_appear_once_their_last_part_arrives(spark, tmp_path, run, tiny_delivery):
