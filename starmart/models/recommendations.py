@@ -6,14 +6,16 @@ own. Each buyer's best products are found exactly, without scoring every product
 companion can only win if it is among the first unowned best sellers, overall or in one of the buyer's categories.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import empty_to_null
 from starmart.operators.baskets import basket_contents, both_directions, one_of_each, repeated_pairs, twins
 from starmart.operators.columns import drop_null_rows, union_all
-from starmart.operators.joins import lookup, splittable_join
+from starmart.operators.joins import having_match, join_details, lacking_match, lookup, splittable_join
 from starmart.operators.ordering import number_rows, top_per_group
+from starmart.operators.skew import separate_hot_keys
+from starmart.plans import facts, staging, tables
 from starmart.plans.marketplace import Marketplace
 from starmart.plans.tables import PURCHASED
 from starmart.session import concurrently
@@ -32,12 +34,16 @@ COMPANION_WEIGHT = 0.01
 # The ranking of all products. No category has this name, as categories are in title case.
 _ALL = "all"
 
+# A buyer of more products than this is scored by many tasks. The scores are the same either way.
+_BULK_PRODUCTS = 50
+
 
 def purchase_history(market: Marketplace) -> DataFrame:
     """Each catalogue product of each order whose buyer is known, with its category and the time of purchase."""
     accounts = market.customers.select("customer_id", empty_to_null(BUYER).alias(BUYER))
-    orders = splittable_join(market.order_headers, drop_null_rows(accounts, [BUYER]), "customer_id")
-    items = splittable_join(market.items_clean.select("order_id", "product_id").distinct(), orders, "order_id")
+    sources = [staging.checked_source(market.table(spec.name), spec) for spec in (tables.RAW_ORDERS, tables.RAW_ITEMS)]
+    ordered = union_all(_ordered_products(*part.tables, part.hot) for part in separate_hot_keys(sources, "order_id"))
+    items = splittable_join(ordered, drop_null_rows(accounts, [BUYER]), "customer_id")
     return splittable_join(items, market.products, "product_id").select(
         BUYER, "order_id", "product_id", F.col("product_category_name").alias("category"), PURCHASED
     )
@@ -47,17 +53,31 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     """Each buyer's ``count`` best unowned products, by ``position``; fewer only if no other product ever sold."""
     purchases = materialize(purchases.select(BUYER, "order_id", "product_id", "category"))
     owned = materialize(purchases.drop("order_id").distinct())
-    rankings, tastes, companions = concurrently(
-        owned.sparkSession, [lambda: _rankings(owned), lambda: _tastes(owned), lambda: _companions(purchases, count)]
+    rankings, bulk, companions = concurrently(
+        owned.sparkSession,
+        [lambda: _rankings(owned), lambda: _bulk_buyers(owned), lambda: _companions(purchases, count)],
     )
+    by_category = rankings.where(F.col("ranking") != _ALL).withColumnRenamed("product_id", "other").drop("rank")
+    companions = materialize(splittable_join(companions, by_category, "other"))
+    offers = [_offers_in_place(lacking_match(owned, bulk, BUYER), rankings, companions, count)]
+    if not bulk.isEmpty():
+        offers.append(_spread_offers(materialize(having_match(owned, bulk, BUYER)), rankings, companions, count))
+    return union_all(_best_offers(rows, count) for rows in offers)
+
+
+def _ordered_products(orders: DataFrame, items: DataFrame, hot: bool) -> DataFrame:
+    products = staging.clean_items(items).select("order_id", "product_id").distinct()
+    return join_details(facts.order_headers(staging.clean_orders(orders)), [products], "order_id", hot=hot)
+
+
+def _best_offers(offers: DataFrame, count: int) -> DataFrame:
+    """Score the offered products, leave out those that a row marks as owned, and keep each buyer's best."""
     # An overall best seller is scored here without its category's part. If that part matters, the product also comes
     # up in its category's ranking, and the greater liking counts.
-    offers = [_best_sellers(owned, tastes, rankings, count), _accompanying(owned, tastes, rankings, companions)]
     liking = F.coalesce(F.col("bought") * F.col("category_share"), F.lit(0)) + PRIOR_PURCHASES * F.col("market_share")
     companionship = COMPANION_WEIGHT * F.coalesce(F.sum("share"), F.lit(0))
     scored = (
-        union_all([*offers, owned.withColumn("is_owned", F.lit(True))])
-        .groupBy(BUYER, "product_id")
+        offers.groupBy(BUYER, "product_id")
         .agg(
             (F.max(liking / (F.col("all_bought") + PRIOR_PURCHASES)) + companionship).alias("score"),
             F.max("is_owned").alias("is_owned"),
@@ -68,6 +88,45 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     return best.select(BUYER, "position", "product_id", "score")
 
 
+def _bulk_buyers(owned: DataFrame) -> DataFrame:
+    return materialize(owned.groupBy(BUYER).count().where(F.col("count") > _BULK_PRODUCTS).select(BUYER))
+
+
+def _offers_in_place(owned: DataFrame, rankings: DataFrame, companions: DataFrame, count: int) -> DataFrame:
+    """Owned products, their companions and best sellers, partitioned by buyer, for those who buy no bulk.
+
+    Best sellers are most of these rows. They are added after the shuffle, from the few products that head a ranking.
+    """
+    listed = ["product_id", "category_share", "market_share"]
+    heads = rankings.where(F.col("rank") <= _BULK_PRODUCTS + count)
+    heads = materialize(heads.select("ranking", "rank", F.struct(*listed).alias("head")))
+    accompanying = splittable_join(owned, companions, "product_id").withColumn("product_id", F.col("other"))
+    rows = union_all([_in_both_rankings(owned).withColumn("is_owned", F.lit(True)), accompanying])
+
+    # A fixed number of partitions: their rows multiply, so they must not be merged.
+    rows = rows.repartition(int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions")), BUYER)
+    own_product, taste = F.when(F.col("is_owned"), F.col("product_id")), Window.partitionBy(BUYER, "ranking")
+    rows = rows.withColumns(
+        {
+            "bought": F.count("is_owned").over(taste),
+            "is_first": own_product == F.min(own_product).over(taste),
+            "all_bought": F.count_if(F.col("ranking") == _ALL).over(Window.partitionBy(BUYER)),
+        }
+    )
+    # Each row stays as rank 0, and a buyer's first product in a ranking brings that ranking's best sellers along.
+    deepest = F.when(F.col("is_first"), F.col("bought") + count).otherwise(0)
+    rows = rows.withColumn("rank", F.explode(F.sequence(F.lit(0), deepest))).join(heads, ["ranking", "rank"], "left")
+    offered = {name: F.coalesce(F.col("head")[name], F.col(name)) for name in listed}
+    return rows.withColumns({**offered, "is_owned": F.when(F.isnull("head"), F.col("is_owned"))})
+
+
+def _spread_offers(owned: DataFrame, rankings: DataFrame, companions: DataFrame, count: int) -> DataFrame:
+    """Owned products, their companions and best sellers, by joins that can split a buyer among tasks."""
+    tastes = _tastes(owned)
+    offers = [_best_sellers(owned, tastes, rankings, count), _accompanying(owned, tastes, companions)]
+    return union_all([*offers, owned.withColumn("is_owned", F.lit(True))])
+
+
 def _in_both_rankings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ranking", F.explode(F.array("category", F.lit(_ALL))))
 
@@ -101,7 +160,12 @@ def _companions(purchases: DataFrame, count: int) -> DataFrame:
     Twins, which are in exactly the same orders, are always owned together, so one of them carries the shares of all. As
     companions they tie within a category, where only the first ``count`` by id can be among a buyer's best.
     """
-    contents = basket_contents(purchases, "order_id", "product_id")
+    baskets, items = concurrently(
+        purchases.sparkSession,
+        [lambda: _short_ids(purchases, "order_id", "basket"), lambda: _short_ids(purchases, "product_id", "item")],
+    )
+    numbered = splittable_join(splittable_join(purchases, items, "product_id"), baskets, "order_id")
+    contents = basket_contents(numbered, "basket", "item")
     twinned = twins(contents)
     contents = one_of_each(contents, twinned)
     orders = contents.groupBy("item", "weight").count()
@@ -109,10 +173,16 @@ def _companions(purchases: DataFrame, count: int) -> DataFrame:
     confidence = F.col("shared") / F.col("count")
     rules = pairs.where(confidence >= MIN_CONFIDENCE).select("item", "other", confidence * F.col("weight"))
 
-    categories = purchases.select(F.col("product_id").alias("item"), "category").distinct()
-    eligible = top_per_group(twinned.join(categories, "item"), ["twin", "category"], ["item"], count, "place")
-    eligible = eligible.select("twin", F.col("item").alias("other"))
-    return materialize(splittable_join(rules.toDF("product_id", "twin", "share"), eligible, "twin").drop("twin"))
+    products = splittable_join(purchases.select("product_id", "category").distinct(), items, "product_id")
+    eligible = top_per_group(twinned.join(products, "item"), ["twin", "category"], ["product_id"], count, "place")
+    eligible = eligible.select("twin", F.col("product_id").alias("other"))
+    rules = splittable_join(rules.toDF("item", "twin", "share"), items, "item")
+    return materialize(splittable_join(rules, eligible, "twin").select("product_id", "share", "other"))
+
+
+def _short_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """A number for each value of the key, which is far less to shuffle. It is stored, so that it cannot change."""
+    return materialize(rows.select(key).distinct().withColumn(name, F.monotonically_increasing_id()))
 
 
 def _best_sellers(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
@@ -128,10 +198,9 @@ def _best_sellers(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, coun
     return splittable_join(wanted, rankings, ["ranking", "rank"])
 
 
-def _accompanying(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, companions: DataFrame) -> DataFrame:
+def _accompanying(owned: DataFrame, tastes: DataFrame, companions: DataFrame) -> DataFrame:
     """The companions of each owned product, with the buyer's taste for their category."""
-    by_category = rankings.where(F.col("ranking") != _ALL).withColumnRenamed("product_id", "other")
-    offers = splittable_join(owned, splittable_join(companions, by_category, "other"), "product_id")
+    offers = splittable_join(owned, companions, "product_id")
     offers = splittable_join(offers, tastes.drop("all_bought"), [BUYER, "ranking"], "left")
     offers = lookup(offers, tastes.where(F.col("ranking") == _ALL), BUYER, "all_bought")
     return offers.withColumn("product_id", F.col("other"))
