@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs import database, incremental, loads, star
-from starmart.jobs.stage import store_tables
+from starmart.jobs.stage import store_tables, write_staging
 from starmart.jobs.summaries import star_totals
 from starmart.jobs.warehouse import Warehouse
 from starmart.operators.changes import split_by_time
@@ -168,5 +168,7 @@ def items_with_merchant_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_warehouse(spark: SparkSession, data_dir: str, grain: Grain = Grain.TRANSACTION) -> Warehouse:
     """A scratch warehouse that holds the staging tables from which the star is built."""
     warehouse = Warehouse.scratch(spark)
-    store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(star_inputs(grain)))
+    load = warehouse.staging.begin()
+    write_staging(Marketplace.from_folder(spark, data_dir), load, star_inputs(grain))
+    load.commit()
     return warehouse

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import align_columns
 from starmart.schema import TableSpec
-from starmart.sources.scratch import scratch_path
+from starmart.sources.scratch import PARQUET_OPTIONS, scratch_path
 
 
 class CatalogStore:
@@ -33,17 +33,18 @@ class CatalogStore:
 
     def create(self, table: TableSpec) -> None:
         columns = ", ".join(f"`{name}` {kind}" for name, kind in table.declared_types.items())
-        self.spark.sql(f"CREATE TABLE {self._qualified(table.name)} ({columns}) USING parquet")
+        options = ", ".join(f"{name} '{value}'" for name, value in PARQUET_OPTIONS.items())
+        self.spark.sql(f"CREATE TABLE {self._qualified(table.name)} ({columns}) USING parquet OPTIONS ({options})")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite")
+        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", **PARQUET_OPTIONS)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
         if self.exists(name):
             align_columns(rows, self.read(name).schema).write.insertInto(self._qualified(name))
         else:
-            rows.write.saveAsTable(self._qualified(name), "parquet")
+            rows.write.saveAsTable(self._qualified(name), "parquet", **PARQUET_OPTIONS)
 
     def truncate(self, name: str) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self._qualified(name)}")
