@@ -25,22 +25,22 @@ class KeyPart(NamedTuple):
     hot: bool
 
 
-def find_hot_keys(tables: Sequence[DataFrame], key: str) -> dict[Any, int]:
-    """Map each key with about ``HOT_KEY_ROWS`` rows or more in a table to the index of the table where it has most."""
+def find_hot_keys(tables: Sequence[DataFrame], key: str, hot_rows: int = HOT_KEY_ROWS) -> dict[Any, int]:
+    """Map each key with about ``hot_rows`` rows or more in a table to the index of the table where it has most."""
     sampled = union_all(rows.select(key, F.lit(at).alias("_table")) for at, rows in enumerate(tables))
     counts = sampled.sample(_SAMPLED_SHARE, seed=0).groupBy(key, "_table").count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    hottest = counts.where(F.col("count") >= hot_rows * _SAMPLED_SHARE).orderBy(F.desc("count"))
     return {value: table for value, table, _ in reversed(hottest.take(_LISTED_KEYS * len(tables)))}
 
 
-def separate_hot_keys(tables: Sequence[DataFrame], key: str) -> list[KeyPart]:
+def separate_hot_keys(tables: Sequence[DataFrame], key: str, hot_rows: int = HOT_KEY_ROWS) -> list[KeyPart]:
     """Divide tables into their ordinary keys and, if there are any, their hot ones.
 
     The ordinary part comes partitioned by the key, so removing repeats, grouping and joining on it all share that one
     shuffle. The hot part comes as it is, for steps that pre-aggregate and split. If there are too many hot keys to
     list, all keys count as hot.
     """
-    hot = find_hot_keys(tables, key)
+    hot = find_hot_keys(tables, key, hot_rows)
     if len(hot) >= _LISTED_KEYS:
         return [KeyPart(list(tables), hot=True)]
     is_hot = _is_among(key, hot)

@@ -8,13 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.columns import drop_null_rows, union_all
 from starmart.operators.joins import having_match, join_details
+from starmart.operators.skew import separate_hot_keys
 from starmart.plans import staging, tables
 from starmart.sources.locations import Location
-from starmart.sources.scratch import materialize, release
+from starmart.sources.scratch import PARQUET_OPTIONS, materialize, release
 from starmart.streaming.runner import Inbox, StreamRun
 
 BATCH = "batch_id"
 
+# Every batch that touches an ordinary order forms all its combinations in one task, so orders count as hot early.
+_HOT_ORDER_ROWS = 1000
+
 
 def stream_clean_items(items: Inbox, target: str, run: StreamRun) -> StreamingQuery:
     """Append each item to the target folder the first time that it arrives."""
@@ -26,6 +30,7 @@ def stream_transactions(orders: Inbox, items: Inbox, payments: Inbox, target: st
 
     A streaming join would keep all rows of an order in one task for good. So the rows that have arrived are kept as a
     table beside the checkpoint, and each batch is joined to it by batch joins, which split whichever order is hot then.
+    The rows of all other orders are shuffled once per batch.
     """
     spark = orders.spark
     parts = [
@@ -36,17 +41,34 @@ def stream_transactions(orders: Inbox, items: Inbox, payments: Inbox, target: st
     arrivals = union_all(rows.withColumn("source", F.lit(number)) for number, rows in enumerate(parts))
     history, output = Location(spark, run.checkpoint) / "arrived", Location(spark, target)
 
+    def by_source(rows: DataFrame) -> list[DataFrame]:
+        return [rows.where(F.col("source") == at).select(*part.columns, BATCH) for at, part in enumerate(parts)]
+
     def extend(batch: DataFrame, batch_id: int) -> None:
         _write_once(batch, history, batch_id)
         arrived = spark.read.schema(batch.schema).parquet(history.path)
-        touched = materialize(having_match(arrived, arrived.where(F.col(BATCH) == batch_id), "order_id"))
-        sources = [touched.where(F.col("source") == at).select(*rows.columns, BATCH) for at, rows in enumerate(parts)]
-        _write_once(_completed_by(batch_id, sources).select(*tables.TRANSACTIONS_CLEAN.columns), output, batch_id)
-        release(touched)
+        news = arrived.where(F.col(BATCH) == batch_id).select("order_id")
+        completed, stored = [], []
+        for (rows,), hot in separate_hot_keys([arrived], "order_id", _HOT_ORDER_ROWS):
+            if hot:
+                stored.append(materialize(having_match(rows, rows.where(F.col(BATCH) == batch_id), "order_id")))
+                completed.append(_completed_by(batch_id, by_source(stored[-1])))
+            else:
+                completed.append(_completed_in_place(batch_id, by_source(rows.join(news, "order_id", "left_semi"))))
+        _write_once(union_all(completed).select(*tables.TRANSACTIONS_CLEAN.columns), output, batch_id)
+        for rows in stored:
+            release(rows)
 
     return run.on_changes(extend, drop_null_rows(arrivals, ["order_id"]))
 
 
+def _completed_in_place(batch_id: int, sources: list[DataFrame]) -> DataFrame:
+    """The combinations whose last row came with this batch, for sources that are partitioned by order."""
+    batches = [f"{BATCH}_{at}" for at in range(len(sources))]
+    parents, *details = (rows.withColumnRenamed(BATCH, name) for rows, name in zip(sources, batches))
+    return join_details(parents, details, "order_id", hot=False).where(F.greatest(*batches) == batch_id).drop(*batches)
+
+
 def _completed_by(batch_id: int, sources: list[DataFrame]) -> DataFrame:
     """The combinations that hold a row of this batch, each found once: by the first source whose row is new."""
 
@@ -67,7 +89,7 @@ def _write_once(rows: DataFrame, table: Location, batch_id: int) -> None:
     The rows are computed either way, since that is what brings the stream's own state up to date.
     """
     draft, partition = table / f"_draft-{uuid4().hex}", table / f"{BATCH}={batch_id}"
-    rows.write.parquet(draft.path)
+    rows.write.parquet(draft.path, **PARQUET_OPTIONS)
     if partition.exists():
         draft.remove()
     else:
