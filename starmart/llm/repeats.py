@@ -7,7 +7,8 @@ the suffixes are first dealt into small buckets in such a way that equal windows
 2. A window can only repeat if its anchor does, so only passages with repeated anchors are cut out of the texts.
 3. A bucket is the passages of one anchor, of which equal ones travel as their earliest. A crowded bucket is dealt anew
    by longer anchors, and at last by whole windows, so that no common line or passage can fill a task.
-4. In a bucket's suffix array equal windows are neighbours, and the earliest of them is reported as the original.
+4. In a bucket's suffix array equal windows are neighbours, and the earliest of them is reported as the original. As in
+   step 2, a passage needs no sorting if none of its longer anchors recurs: all its windows are originals.
 
 Every window of step 2 that is not reported is a repeat. Hashes only route: windows are compared byte for byte.
 """
@@ -54,13 +55,14 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_bytes: int = 2
 
     originals = []
     for longer in [*anchor_lengths[1:], None]:
+        find_originals = partial(_originals, min_length, longer or min_length)
         passages = _earliest_of_equal(passages)
         sizes = passages.groupBy("anchor").agg(F.sum(F.col("windows") + min_length - 1).alias("size"))
         crowded = store(sizes.where(F.col("size") > bucket_bytes).select("anchor")) if longer else None
         if crowded is None or crowded.isEmpty():
-            originals.append(_originals(passages, min_length))
+            originals.append(find_originals(passages))
             break
-        originals.append(_originals(splittable_join(passages, crowded, "anchor", "left_anti"), min_length))
+        originals.append(find_originals(splittable_join(passages, crowded, "anchor", "left_anti")))
         crowd = splittable_join(passages, crowded, "anchor", "left_semi")
         passages = map_batches(crowd, partial(_deal_anew, min_length, longer), _PASSAGES)
 
@@ -83,11 +85,15 @@ def _earliest_of_equal(passages: DataFrame) -> DataFrame:
     return distinct
 
 
-def _originals(passages: DataFrame, min_length: int) -> DataFrame:
+def _originals(min_length: int, anchor_length: int, passages: DataFrame) -> DataFrame:
     """The stretches of windows that occur for the first time."""
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return (_first_occurrences(min_length, buckets) for buckets in _whole_buckets(batches))
+        for buckets in _whole_buckets(batches):
+            suspect = _has_recurring_anchor(min_length, anchor_length, buckets)
+            yield {name: buckets[name].filter(~suspect) for name in ("doc_id", "start", "windows")}
+            if suspect.any():
+                yield _first_occurrences(min_length, buckets.filter(suspect))
 
     return store(map_partitions(spread(passages, "anchor").sortWithinPartitions("anchor"), sort_buckets, _STRETCHES))
 
@@ -105,6 +111,14 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pending
 
 
+def _has_recurring_anchor(min_length: int, anchor_length: int, passages: pa.RecordBatch) -> np.ndarray:
+    """For each passage, whether one of its anchors of this length is used twice among them all."""
+    places = _locate(min_length, anchor_length, passages)
+    anchors = np.unique(places["anchor"], return_inverse=True)[1]
+    recurring = places["at"][np.bincount(anchors, places["uses"])[anchors] > 1]
+    return np.diff(recurring.searchsorted(flat_bytes(passages["data"])[1])) > 0
+
+
 def _first_occurrences(min_length: int, passages: pa.RecordBatch) -> dict:
     passages = passages.sort_by([(name, "ascending") for name in ("anchor", "doc_id", "start")])
     data, bounds = flat_bytes(passages["data"])

@@ -7,7 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import queries, repeats
 from starmart.llm.arrays import flat_bytes
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.suffix_array import suffix_arrays
@@ -52,6 +52,25 @@ def test_overlapping_periodic_and_very_common_passages(spark, length, bucket_byt
     assert rows_of(remove_repeats(documents(spark, rows), length, bucket_bytes)) == by_remembering_windows(rows, length)
 
 
+def test_passages_that_share_only_a_phrase_are_not_suffix_sorted(spark, monkeypatch):
+    """The texts are random letters, made up for the test."""
+    chance, sort = random.Random(2), repeats._first_occurrences
+    sorted_bytes = spark.sparkContext.accumulator(0)
+
+    def letters(count):
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    def count_and_sort(min_length, passages):
+        sorted_bytes.add(len(flat_bytes(passages["data"])[0]))
+        return sort(min_length, passages)
+
+    shared = [letters(70) for _ in range(50)] + [letters(100)]
+    rows = list(enumerate(letters(80) + phrase + letters(80) for phrase in shared * 2))
+    monkeypatch.setattr(repeats, "_first_occurrences", count_and_sort)
+    assert rows_of(remove_repeats(documents(spark, rows))) == by_remembering_windows(rows)
+    assert 200 <= sorted_bytes.value < 1500
+
+
 def test_odd_rows(spark):
     long_text, window = prose(1, 100_000), "".join(map(str, range(10, 60)))
     texts = [None, "", window[:50], window[50:], window, window[1:], window, "z" * 101, long_text + long_text[:500]]
