@@ -82,7 +82,9 @@ def catalog_source_grain_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts for lookups by purchase month and customer. Returns each month's rows and customer key range."""
     warehouse = Warehouse.scratch(spark)
-    staged = store_tables(warehouse.staging, Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS))
+    staged = Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS)
+    # Only the transactions are read more than once.
+    staged |= store_tables(warehouse.staging, {tables.TRANSACTIONS_CLEAN.name: staged[tables.TRANSACTIONS_CLEAN.name]})
 
     def by_month(rows: DataFrame) -> DataFrame:
         return rows.groupBy("purchase_month").agg(

@@ -5,7 +5,7 @@ both, in which case adaptive execution cuts an oversized partition into many tas
 aggregate will be small, so callers store such a side first; the large side then needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_all
 
-_DIGEST = "_key_digest"
+_DIGEST, _BLOCK, _FOUND = "_key_digest", "_block", "_found"
+_BLOCK_BITS = 6
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,6 +36,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, *attributes: str) ->
     return splittable_join(rows, dimension.select(key, *attributes), key, "left")
 
 
+def replace_ids(rows: DataFrame, number: str, ids: Sequence[str], find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the ``ids`` by the columns that the lookups in ``find`` add, shuffling the other columns only once.
+
+    The lookups carry just what they need and the row's ``number``, which must be unique, never null, and the same each
+    time the rows are read. What they find returns to blocks of consecutive numbers, so neighbouring rows stay together.
+    These are often alike, and then take less room in every later shuffle and file.
+    """
+    block = F.shiftright(number, _BLOCK_BITS).alias(_BLOCK)
+    found = find(rows)
+    entry = F.struct(number, F.struct(*found.drop(*rows.columns).columns)).alias(_FOUND)
+    blocks = found.select(block, entry).repartition(_BLOCK).groupBy(_BLOCK)
+    by_number = blocks.agg(F.map_from_entries(F.collect_list(_FOUND)).alias(_FOUND))
+    others = rows.drop(*ids)
+    joined = others.select("*", block).join(by_number, _BLOCK, "left")
+    return joined.withColumn(_FOUND, F.col(_FOUND)[F.col(number)]).select(*others.columns, f"{_FOUND}.*")
+
+
 def having_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return splittable_join(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)

@@ -6,6 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from starmart.operators.columns import require_all_columns
+from starmart.operators.joins import replace_ids
 from starmart.operators.skew import find_hot_keys
 from starmart.plans import dimensions, facts, staging, tables
 from starmart.plans.facts import Grain
@@ -16,6 +17,8 @@ from starmart.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
+_ITEM_IDS = ("merchant_id", "product_id")
+
 
 def star_inputs(grain: Grain) -> tuple[TableSpec, ...]:
     """The staging tables that a star of this grain is built from."""
@@ -56,8 +59,8 @@ def build_star(
     lines = cache(lambda: gathered().lines if gathered() else _detail_lines(staged, star, grain))
     build(fact_orders=lambda: gathered().fact if gathered() else _order_fact(staged, grain, star["dim_customer"]))
     if any(spec.name not in star for spec in tables.DETAIL_FACTS):
-        item_keys = star["dim_merchant"], star["dim_product"]
-        item_lines = keep_lines(lambda: facts.with_item_keys(lines()[0], *item_keys).drop("merchant_id", "product_id"))
+        add_keys = partial(facts.with_item_keys, dim_merchant=star["dim_merchant"], dim_product=star["dim_product"])
+        item_lines = keep_lines(lambda: replace_ids(lines()[0], facts.LINE_KEY, _ITEM_IDS, add_keys))
         payment_lines = lines()[1] if grain is Grain.SOURCE else item_lines
         build(
             fact_order_items=lambda: facts.item_fact(item_lines),

@@ -2,7 +2,14 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from starmart.jobs import loads, queries
+from starmart.operators.joins import lookup, replace_ids
+from starmart.plans import star
+from starmart.session import session_settings
+from starmart.sources.folders import FolderStore
+from tests.compare import rows_of
 
 
 def test_orders_and_items_are_laid_out_without_further_joins(spark, awkward_dir, monkeypatch, final_plan):
@@ -16,3 +23,37 @@ def test_orders_and_items_are_laid_out_without_further_joins(spark, awkward_dir,
     monkeypatch.setattr(loads, "store_clustered", note_and_store)
     assert queries.clustered_fact_layout(spark, awkward_dir).count() > 0
     assert not any(re.search("Join|Exchange", final_plan(inputs[name])) for name in ("fact_orders", "fact_order_items"))
+
+
+def test_whole_lines_are_shuffled_once_and_tables_read_once_are_not_stored(spark, awkward_dir, monkeypatch, capsys):
+    draft, materialize, stored = FolderStore.draft, star.materialize, []
+
+    def note_and_draft(store, name, *rest, **options):
+        stored.append(name)
+        return draft(store, name, *rest, **options)
+
+    def explain_and_store(lines):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            lines.explain("formatted")
+        return materialize(lines)
+
+    monkeypatch.setattr(FolderStore, "draft", note_and_draft)
+    monkeypatch.setattr(star, "materialize", explain_and_store)
+    assert queries.clustered_fact_layout(spark, awkward_dir).count() > 0
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    [whole] = [columns for columns in shuffled if "order_id" in columns]
+    assert not re.search("(merchant|product)_id", whole)
+    assert sorted(stored) == ["fact_order_items", "fact_orders", "fact_payments", "transactions_clean"]
+
+
+def test_replaced_ids_equal_plain_lookups_and_neighbours_stay_together(spark, as_if_large):
+    rows = spark.range(1, 300).selectExpr("id", "nullif(id % 7, 0) AS shop", "nullif(id % 11, 3) AS good", "-id AS own")
+    names = spark.range(5).selectExpr("id AS shop", "id AS good", "id + 10 AS shop_key", "id + 20 AS good_key")
+
+    def find(lines):
+        return lookup(lookup(lines, names, "shop", "shop_key"), names, "good", "good_key")
+
+    replaced = replace_ids(rows, "id", ["shop", "good"], find)
+    assert rows_of(replaced) == rows_of(find(rows), "id", "own", "shop_key", "good_key")
+    tasks = [task for *_, task in rows_of(replaced.select("*", F.spark_partition_id()))]
+    assert sum(task != following for task, following in zip(tasks, tasks[1:])) < 5
