@@ -81,7 +81,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every not-null constraint of the star schema, with the number of rows that break it."""
     staged = Marketplace.from_folder(spark, data_dir).staged(tables.STAR_INPUTS)
     staged[tables.TRANSACTIONS_CLEAN.name] = materialize(staged[tables.TRANSACTIONS_CLEAN.name])
-    return constraints.check_not_null(build_star(staged), tables.STAR_TABLES)
+    # The check reads few of the lines' columns. Storing the lines would make Spark compute all the others too.
+    return constraints.check_not_null(build_star(staged, keep_lines=lambda plan: plan()), tables.STAR_TABLES)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
