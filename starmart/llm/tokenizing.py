@@ -1,13 +1,19 @@
 """Token ids for batches of texts, from a ``tokenizers`` file."""
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes
@@ -17,6 +23,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2_000
+_WORDS_PER_TEXT = 32
 
 
 @dataclass(frozen=True)
@@ -31,28 +38,82 @@ class Encoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(spark.sparkContext.broadcast((tokenizer, {})))
+        return cls(spark.sparkContext.broadcast((tokenizer, _WordRules(tokenizer), _WordMemory())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives each whole text without adding special tokens, and their bounds."""
-        tokenizer, known = self.shared.value
+        tokenizer, rules, memory = self.shared.value
         data, bounds = flat_bytes(texts)
-        edges = _word_edges(data, bounds) if _encodes_words_apart(tokenizer) else bounds
+        edge = rules.safe_cuts(data)
+        edge[bounds] = True
+        edges = np.flatnonzero(edge)
         words = binary_array(data, edges).view(pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(known.get, distinct))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            indexes = new[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indexes, _packed_ids(tokenizer, [distinct[index] for index in indexes])):
-                encoded[index] = ids
-                if len(distinct[index]) <= _LONGEST_REMEMBERED:
-                    known[distinct[index]] = ids
-        _forget_newest(known)
-        ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = flat_bytes(memory.ids_of(words, partial(_packed_ids, tokenizer, rules)))
         return ids.view(TOKEN_TYPE), word_bounds[np.searchsorted(edges, bounds)] // TOKEN_TYPE.itemsize
 
 
+class _WordRules:
+    """Where texts can be cut or joined without changing the ids that a tokenizer gives them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._apart = _encodes_words_apart(tokenizer)
+        self.token_widths = _token_widths(tokenizer) if self._apart else None
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        # For added tokens that match only whole words, an underscore is part of the word.
+        marks = set(string.punctuation) - {"_", *added}
+        self._ends_word = np.array([chr(byte) in marks for byte in range(256)])
+
+    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position from 0 to ``len(data)``, whether it lies between two words.
+
+        That is where a space or line feed follows a visible character of one or two bytes, and where punctuation
+        follows an ASCII letter.
+        """
+        safe = np.zeros(len(data) + 1, bool)
+        if self._apart:
+            before, after = data[:-1], data[1:]
+            visible = (before > SPACE) & (before < 0x7F)
+            visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+            safe[1:-1] = visible & ((after == SPACE) | (after == ord("\n")))
+            lower = before | 0x20
+            safe[1:-1] |= (lower >= ord("a")) & (lower <= ord("z")) & self._ends_word[after]
+        return safe
+
+
+class _WordMemory:
+    """The packed ids of the short words that were met most often."""
+
+    def __init__(self):
+        self.words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
+
+    def ids_of(self, words: pa.DictionaryArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of each word. ``encode`` is asked once for each distinct word that is not remembered."""
+        places = self._places(words.dictionary)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        encoded = [encode(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids, *(part.cast(pa.large_binary()) for part in encoded)])
+        uses = np.pad(self._uses, (0, len(new)))
+        uses[places] += np.bincount(words.indices.to_numpy())
+        self._keep_most_used(pa.concat_arrays([self.words, new]), ids, uses)
+        return ids.take(places).take(words.indices)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Each word's place in the memory, or -1. The hash table is built on the batch, which has fewer words."""
+        matches = pc.index_in(self.words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        return places
+
+    def _keep_most_used(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
+        kept = np.flatnonzero(pc.utf8_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(kept) > _REMEMBERED_WORDS:
+            kept = kept[np.argsort(-uses[kept], kind="stable")[: _REMEMBERED_WORDS * 3 // 4]]
+        self.words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
+
+
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether no token can reach from a visible character into the white space after it."""
     splitter = tokenizer.pre_tokenizer
@@ -63,26 +124,36 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     return splitter.use_regex and not splitter.add_prefix_space and not spanning
 
 
-def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where texts end, and where a space or line feed follows a visible character of one or two bytes."""
-    visible = (data > SPACE) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    edge = np.zeros(len(data) + 1, bool)
-    edge[1:-1] = visible[:-1] & ((data[1:] == SPACE) | (data[1:] == ord("\n")))
-    edge[bounds] = True
-    return np.flatnonzero(edge)
-
-
-def _packed_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id of a byte-level tokenizer stands for, or None if its tokens may not spell out a text."""
+    model = tokenizer.model
+    if not isinstance(model, BPE) or model.continuing_subword_prefix or model.end_of_word_suffix:
+        return None
+    if any(model.token_to_id(byte) is None for byte in ByteLevel.alphabet()):
+        return None
+    if any(token.lstrip or not token.content.isascii() for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    one_token_per_id = np.count_nonzero(widths) == len(vocabulary)
+    return widths if one_token_per_id else None
+
+
+def _packed_ids(tokenizer: Tokenizer, rules: _WordRules, words: pa.Array) -> pa.Array:
+    """One binary value of ids for each word. Every text costs the tokenizer extra, so words share one if they can."""
+    if rules.token_widths is None:
+        return binary_array(*_tokenize(tokenizer, words))
+    data, bounds = flat_bytes(words)
+    text_edge = ~rules.safe_cuts(data)[bounds]
+    text_edge[::_WORDS_PER_TEXT] = True
+    ids, _ = _tokenize(tokenizer, binary_array(data, bounds[text_edge]).view(pa.string()))
+    return binary_array(ids, np.searchsorted(bounds_of(rules.token_widths[ids]), bounds))
+
+
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    flat = np.array([token for word in ids for token in word], TOKEN_TYPE)
-    return binary_array(flat, bounds_of([len(word) for word in ids])).to_numpy(zero_copy_only=False).tolist()
-
-
-def _forget_newest(known: dict[str, bytes]) -> None:
-    """Make room in a full memory. Frequent words were met early, so the latest ones are the least loss."""
-    if len(known) > _REMEMBERED_WORDS:
-        while len(known) > _REMEMBERED_WORDS * 3 // 4:
-            known.popitem()
+    encodings = tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+    ids = [encoding.ids for encoding in encodings]
+    return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(list(map(len, ids)))
